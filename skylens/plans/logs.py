@@ -26,7 +26,7 @@ from skylens.sources import sinks, tables
 NOW = "2026-03-15"
 
 
-def errors_with_service(logs: DataFrame) -> DataFrame:
+def _errors_with_service(logs: DataFrame) -> DataFrame:
     return logs.where((F.col("severity_number") >= 17) & log_service().isNotNull())
 
 
@@ -85,7 +85,7 @@ def log_group_table(spark: SparkSession, base: str) -> DataFrame:
 
 def log_top_groups(spark: SparkSession, base: str) -> DataFrame:
     """Hourly error series of the five services with the most error logs."""
-    logs = errors_with_service(tables.logs(spark, base)).where(F.col("ts_ns") != 0)
+    logs = _errors_with_service(tables.logs(spark, base)).where(F.col("ts_ns") != 0)
     series = lg.count_series(logs, [log_service().alias("service")], HOUR_S).withColumnRenamed("count", "value")
     return lg.top_groups_series(series, "service", 5).select("service", "ts", "value")
 
@@ -122,7 +122,7 @@ def log_count_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _hourly_errors(spark: SparkSession, base: str) -> DataFrame:
-    logs = errors_with_service(tables.logs(spark, base))
+    logs = _errors_with_service(tables.logs(spark, base))
     return lg.count_series(logs, [log_service().alias("service")], HOUR_S).withColumnRenamed("count", "value")
 
 
@@ -148,7 +148,7 @@ def results_table(spark: SparkSession, base: str) -> DataFrame:
     """Error logs, spans and span error % per service as one rounded table."""
     from skylens.operators.series import round_for_table
 
-    logs = errors_with_service(tables.logs(spark, base))
+    logs = _errors_with_service(tables.logs(spark, base))
     spans = tables.spans(spark, base).where(F.col("service").isNotNull())
     a = logs.groupBy(log_service().alias("service")).agg(F.count(F.lit(1)).cast("double").alias("a"))
     bc = spans.groupBy("service").agg(
