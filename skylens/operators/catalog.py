@@ -124,3 +124,18 @@ def metric_labels(series: DataFrame) -> DataFrame:
         ~F.col("key").startswith("__")
     )
     return pairs.groupBy("metric", "key", "value").agg(F.count_distinct("fingerprint").alias("n_series"))
+
+
+def resource_index(df: DataFrame, signal: str, bucket_s: int = 1800) -> DataFrame:
+    """One row per resource label set and time bucket in which a signal table carries it.
+
+    Maps are grouped by their sorted entries, so equal label sets in another
+    entry order fall together.
+    """
+    secs = F.unix_seconds(F.col("event_time"))
+    bucket = (secs - F.pmod(secs, F.lit(bucket_s))).alias("bucket_s")
+    entries = F.array_sort(F.map_entries("resource")).alias("_e")
+    agg = df.groupBy("resource_fingerprint", bucket, entries).agg(F.count(F.lit(1)).alias("n_rows"))
+    return agg.select(
+        F.lit(signal).alias("signal"), "resource_fingerprint", "bucket_s", F.map_from_entries("_e").alias("labels"), "n_rows"
+    )

@@ -146,3 +146,47 @@ def format_alert_values(spark: SparkSession, base: str) -> DataFrame:
     rules = tables.alert_rules(spark, base).select("rule_id", "series_unit")
     j = h.join(F.broadcast(rules), "rule_id", "left")
     return j.select("rule_id", "fingerprint", "ts_ms", "value", "series_unit", al.format_value(F.col("value"), F.col("series_unit")).alias("text"))
+
+
+def _calls_rate_by(spark: SparkSession, base: str, group_by, filters) -> DataFrame:
+    """Hourly per-second rate of span calls (delta counter), filtered and grouped by labels."""
+    pts = mt.samples(tables.metric_points(spark, base), "span_calls_total")
+    keys = sorted(set(group_by) | set(filters))
+    per = mt.with_labels(mt.time_agg(pts, "sum", 3600), tables.metric_series(spark, base), keys)
+    for k, v in filters.items():
+        per = per.where(F.col(k) == v)
+    out = mt.space_agg(per, list(group_by), "sum")
+    return out.withColumn("value", F.col("value") / 3600.0)
+
+
+def seasonal_anomaly(spark: SparkSession, base: str) -> DataFrame:
+    """Daily-seasonal prediction, bounds and anomaly score of span call rates per service for 14 March."""
+    from skylens.operators.anomaly import seasonal_scores
+
+    s = _calls_rate_by(spark, base, ["service_name"], {})
+    return seasonal_scores(s, ["service_name"], epoch_ms("2026-03-14"), epoch_ms(END), 86_400, 3_600, z=3.0)
+
+
+def anomaly_alert(spark: SparkSession, base: str) -> DataFrame:
+    """Firing series of every enabled anomaly rule over 14 March: score against the rule's z under its match type."""
+    from skylens.operators.anomaly import SEASONS, anomaly_matches, seasonal_scores
+
+    rules = (
+        tables.alert_rules(spark, base)
+        .where(F.col("anomaly_season").isNotNull() & ~F.col("disabled") & (F.col("metric") == "span_calls_total"))
+        .select("rule_id", "filters", "group_by", "op", "match_type", "target", "anomaly_season")
+        .collect()
+    )
+    parts = []
+    for r in rules:
+        s = _calls_rate_by(spark, base, list(r["group_by"]), dict(r["filters"]))
+        scores = seasonal_scores(s, list(r["group_by"]), epoch_ms("2026-03-14"), epoch_ms(END), SEASONS[r["anomaly_season"]], 3_600)
+        hits = anomaly_matches(scores, list(r["group_by"]), r["op"], r["match_type"], float(r["target"]))
+        labels = F.create_map(*[x for k in r["group_by"] for x in (F.lit(k), F.col(k))]) if r["group_by"] else F.create_map().cast("map<string,string>")
+        parts.append(hits.select(F.lit(r["rule_id"]).alias("rule_id"), labels.alias("labels"), "ts", "score"))
+    if not parts:
+        return spark.createDataFrame([], "rule_id string, labels map<string,string>, ts bigint, score double")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

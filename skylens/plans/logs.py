@@ -362,3 +362,34 @@ def log_time_trace_rules(spark: SparkSession, base: str) -> DataFrame:
 def parse_access_logs(spark: SparkSession, base: str) -> DataFrame:
     return pl.parse_access_logs(tables.logs(spark, base))
 
+
+
+def build_resource_index(spark: SparkSession, base: str) -> DataFrame:
+    """Resource label sets per 30-minute bucket for logs and spans."""
+    from skylens.operators.catalog import resource_index
+
+    return resource_index(tables.logs(spark, base), "logs").unionByName(resource_index(tables.spans(spark, base), "spans"))
+
+
+# A dashboard panel written in SQL: error logs per service and hour for the
+# services chosen in a variable, within the dashboard's time range.
+ERRORS_BY_SERVICE_PANEL = """
+SELECT resource['service.name'] AS service,
+       (ts_ns DIV 3600000000000) * 3600000 AS ts,
+       count(*) AS errors
+FROM logs
+WHERE ts_ns >= :start_ns AND ts_ns < :end_ns
+  AND severity_number >= :min_severity
+  AND array_contains(:services, resource['service.name'])
+GROUP BY 1, 2
+"""
+
+
+def sql_query_variables(spark: SparkSession, base: str) -> DataFrame:
+    """A SQL panel with a service-list variable, a severity variable and the reserved time range."""
+    from skylens.operators.sql import sql_query
+
+    views = {"logs": tables.logs(spark, base), "spans": tables.spans(spark, base),
+             "metric_points": tables.metric_points(spark, base), "metric_series": tables.metric_series(spark, base)}
+    variables = {"services": ["checkout", "payment", "cart"], "min_severity": 17}
+    return sql_query(spark, views, ERRORS_BY_SERVICE_PANEL, variables, epoch_ms("2026-03-01"), epoch_ms("2026-03-15"))
