@@ -3,7 +3,7 @@ WITH labels AS (
 ), lat AS (
   SELECT l.labels['client_id'] AS client, avg(p.value) AS fetch_latency_ms
   FROM metric_points p JOIN labels l USING (fingerprint)
-  WHERE p.metric = 'kafka_consumer_fetch_latency_avg' AND NOT isnan(p.value)
+  WHERE p.metric = 'kafka_consumer_fetch_latency_avg' AND (isfinite(p.value) OR isinf(p.value))
   GROUP BY 1
 ), s AS (
   SELECT attrs_string['messaging.client_id'] AS client, service AS service, duration_ns / 1e6 AS ms, status_code, attrs_number['messaging.message.body.size'] AS size

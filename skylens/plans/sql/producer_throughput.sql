@@ -3,7 +3,7 @@ WITH labels AS (
 ), rate AS (
   SELECT l.labels['topic'] AS topic, l.labels['service_name'] AS service, avg(p.value) AS byte_rate
   FROM metric_points p JOIN labels l USING (fingerprint)
-  WHERE p.metric = 'kafka_producer_byte_rate' AND NOT isnan(p.value)
+  WHERE p.metric = 'kafka_producer_byte_rate' AND (isfinite(p.value) OR isinf(p.value))
   GROUP BY 1, 2
 ), s AS (
   SELECT attrs_string['messaging.destination.name'] AS topic, service AS service, duration_ns / 1e6 AS ms, status_code, attrs_number['messaging.message.body.size'] AS size
