@@ -32,9 +32,11 @@ def samples(points: DataFrame, metric: str | Sequence[str], drop_nan: bool = Tru
 
 def latest_labels(series: DataFrame) -> DataFrame:
     """Labels of each fingerprint's newest registration: fingerprint, metric, labels."""
-    return series.groupBy("fingerprint").agg(
-        F.max_by(F.struct("metric", "labels"), "ts_ms").alias("_x")
-    ).select("fingerprint", "_x.metric", "_x.labels")
+    # Newest registration; ties broken by metric, then label text, so reruns agree.
+    order = F.struct(-F.col("ts_ms"), F.col("metric"), F.to_json(F.array_sort(F.map_entries("labels"))))
+    return series.groupBy("fingerprint").agg(F.min_by(F.struct("metric", "labels"), order).alias("_x")).select(
+        "fingerprint", "_x.metric", "_x.labels"
+    )
 
 
 def series_labels(series: DataFrame, keys: Sequence[str], missing: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH labels AS (SELECT fingerprint, arg_max(labels, ts_ms) AS labels FROM metric_series GROUP BY fingerprint),
+WITH labels AS (SELECT fingerprint, arg_min(labels, (-ts_ms, metric)) AS labels FROM metric_series GROUP BY fingerprint),
 p AS (SELECT l.labels['service_name'] AS service_name, TRY_CAST(l.labels['le'] AS DOUBLE) AS le, sum(m.value) AS v
       FROM metric_points m JOIN labels l USING (fingerprint) WHERE m.metric = 'span_latency_bucket' AND (isfinite(m.value) OR isinf(m.value)) GROUP BY 1, 2),
 q AS (SELECT *, coalesce(min(le) FILTER (WHERE le >= 500) OVER (PARTITION BY service_name), 'inf'::DOUBLE) AS s_le,

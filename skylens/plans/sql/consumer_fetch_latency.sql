@@ -1,5 +1,5 @@
 WITH labels AS (
-  SELECT fingerprint, arg_max(labels, ts_ms) AS labels FROM metric_series GROUP BY fingerprint
+  SELECT fingerprint, arg_min(labels, (-ts_ms, metric)) AS labels FROM metric_series GROUP BY fingerprint
 ), lat AS (
   SELECT l.labels['client_id'] AS client, avg(p.value) AS fetch_latency_ms
   FROM metric_points p JOIN labels l USING (fingerprint)

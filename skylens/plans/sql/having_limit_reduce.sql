@@ -1,4 +1,4 @@
-WITH labels AS (SELECT fingerprint, arg_max(labels, ts_ms) AS labels FROM metric_series GROUP BY fingerprint),
+WITH labels AS (SELECT fingerprint, arg_min(labels, (-ts_ms, metric)) AS labels FROM metric_series GROUP BY fingerprint),
 b AS (SELECT fingerprint, ts_ms - ts_ms % 3600000 AS ts, avg(value) AS v FROM metric_points
       WHERE metric = 'k8s_pod_cpu_utilization' AND (isfinite(value) OR isinf(value)) GROUP BY 1, 2),
 k AS (SELECT b.* FROM b JOIN labels USING (fingerprint) WHERE v > 0.05),

@@ -1,5 +1,5 @@
 WITH labels AS (
-  SELECT fingerprint, arg_max(labels, ts_ms) AS labels FROM metric_series GROUP BY fingerprint
+  SELECT fingerprint, arg_min(labels, (-ts_ms, metric)) AS labels FROM metric_series GROUP BY fingerprint
 ), rate AS (
   SELECT l.labels['topic'] AS topic, l.labels['service_name'] AS service, avg(p.value) AS byte_rate
   FROM metric_points p JOIN labels l USING (fingerprint)

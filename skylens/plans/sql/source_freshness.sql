@@ -1,4 +1,4 @@
-WITH labels AS (SELECT fingerprint, arg_max(labels, ts_ms) AS labels FROM metric_series GROUP BY fingerprint)
+WITH labels AS (SELECT fingerprint, arg_min(labels, (-ts_ms, metric)) AS labels FROM metric_series GROUP BY fingerprint)
 SELECT 'logs' AS signal, resource['service.name'] AS source, max(observed_ns // 1000000) AS last_ms
 FROM logs WHERE resource['service.name'] IS NOT NULL GROUP BY 2
 UNION ALL
