@@ -108,6 +108,20 @@ def counter_rate(
     return out.where(ok).select(*keys, "ts", val.alias("value"))
 
 
+def counter_rate_column(
+    value: str = "value", ts: str = "ts", keys: Sequence[str] = ("fingerprint",), divide: bool = True, max_gap_s: int | None = DAY_S
+) -> Column:
+    """The counter rate of :func:`counter_rate` as a column (NULL where it gives no value)."""
+    w = Window.partitionBy(*keys).orderBy(ts)
+    prev_v, prev_ts = F.lag(value).over(w), F.lag(ts).over(w)
+    gap_s = (F.col(ts) - prev_ts) / 1000.0
+    delta = F.col(value) - prev_v
+    ok = prev_v.isNotNull() & (delta >= 0)
+    if max_gap_s is not None:
+        ok = ok & (gap_s < F.lit(float(max_gap_s)))
+    return F.when(ok, delta / gap_s if divide else delta)
+
+
 def reset_aware_rate(bucketed: DataFrame, start_ms: int, keys: Sequence[str] = ("fingerprint",), divide: bool = True) -> DataFrame:
     """Counter rate where a reset yields the new value and the first point starts from 0 at ``start_ms``."""
     w = Window.partitionBy(*keys).orderBy("ts")
