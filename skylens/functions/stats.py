@@ -1,23 +1,32 @@
-"""Aggregate expressions shared by many reports.
+"""Aggregate expressions shared by many reports, and exact percentiles at scale.
 
 Exact percentiles use linear interpolation between closest ranks (the
-``quantile_cont`` definition). Spark's ``percentile`` keeps one entry per
-distinct value of a group; :func:`exact_percentiles` first counts each
-(group, value) pair so that the hot groups are spread over many tasks by the
-first shuffle and the per-group state holds distinct values only.
+``quantile_cont`` definition: position q * (n - 1) in the sorted values).
+Spark's ``percentile`` keeps every distinct value of a group in one task,
+which a very large group cannot afford, so :func:`exact_percentiles` finds
+the same values in three distributed steps:
+
+1. count the values of each group per narrow value bin (0.5% wide on a log
+   scale): a partial aggregation, so even a group holding a third of all rows
+   is spread over every task;
+2. per group, running counts over its bins (at most a few thousand rows per
+   group) locate the bin holding each needed rank;
+3. only the rows of those bins are ranked exactly: equal values are counted
+   first, then a window per (group, bin) runs over the distinct values.
+
+The result is exact; only the distinct values of at most two bins per
+percentile and group are ever sorted together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def pct(value: Column, qs: Sequence[float]) -> Column:
-    """Array of exact percentiles of ``value`` (one aggregate)."""
-    return F.percentile(value, list(qs))
+# Bins per factor e of value: bin width is about 1 / BINS_PER_E relative.
+BINS_PER_E = 200
 
 
 def approx_pct(value: Column, qs: Sequence[float], accuracy: int = 10_000) -> Column:
@@ -34,17 +43,82 @@ def safe_div(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))
 
 
+def value_bin(v: Column) -> Column:
+    """A monotone integer bin of a double: log-spaced for both signs, 0 for zero, top bin for NaN."""
+    mag = F.floor(F.log(F.abs(v)) * F.lit(BINS_PER_E)).cast("long")
+    offset = F.lit(1 << 40)
+    return (
+        F.when(F.isnan(v), F.lit((1 << 62)))
+        .when(v > 0, offset + mag)
+        .when(v < 0, -(offset + mag))
+        .otherwise(F.lit(0))
+    )
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
-    value: str,
+    value: Column,
     qs: Sequence[float],
     names: Sequence[str],
 ) -> DataFrame:
-    """Exact percentiles per group, computed from (group, value) counts.
+    """Exact percentiles of ``value`` per group of ``keys``: one row per group, one column per name.
 
-    Returns one row per group with one DOUBLE column per name.
+    NULL values are ignored; a group whose values are all NULL gets no row.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    agg = counted.groupBy(*keys).agg(F.percentile(F.col(value), list(qs), F.col("_n")).alias("_p"))
-    return agg.select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    keys = list(keys)
+    # The group travels as one non-null struct, so NULL keys still join.
+    src = df.select(F.struct(*keys).alias("_g"), value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    src = src.withColumn("_b", value_bin(F.col("_v")))
+    bins = src.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    run = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("_g")
+    bins = bins.select("_g", "_b", "_c", (F.sum("_c").over(run) - F.col("_c")).alias("_before"), F.sum("_c").over(whole).alias("_n"))
+    # Needed ranks (0-based): floor and ceil of q * (n - 1) for every q.
+    wanted = F.array(
+        *[
+            F.struct(F.lit(i).alias("qi"), F.lit(side).alias("side"), rank.alias("rank"))
+            for i, q in enumerate(qs)
+            for side, rank in (
+                ("lo", F.floor(F.lit(float(q)) * (F.col("_n") - 1)).cast("long")),
+                ("hi", F.ceil(F.lit(float(q)) * (F.col("_n") - 1)).cast("long")),
+            )
+        ]
+    )
+    targets = (
+        bins.select("_g", "_b", "_before", "_c", "_n", F.explode(wanted).alias("w"))
+        .where((F.col("w.rank") >= F.col("_before")) & (F.col("w.rank") < F.col("_before") + F.col("_c")))
+        .select("_g", "_b", "_n", F.col("w.qi").alias("qi"), F.col("w.side").alias("side"), (F.col("w.rank") - F.col("_before")).alias("_pos"))
+    )
+    needed_bins = targets.select("_g", "_b").distinct()
+    rows = src.join(needed_bins, ["_g", "_b"], "left_semi")
+    # Equal values collapse first, so a bin of repeated values stays one row per value.
+    values = rows.groupBy("_g", "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+    order = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = values.select("_g", "_b", "_v", "_vc", (F.sum("_vc").over(order) - F.col("_vc")).alias("_first"))
+    picked = targets.join(ranked, ["_g", "_b"]).where(
+        (F.col("_pos") >= F.col("_first")) & (F.col("_pos") < F.col("_first") + F.col("_vc"))
+    )
+    per_group = picked.groupBy("_g").agg(
+        F.max("_n").alias("_n"),
+        *[
+            F.max(F.when((F.col("qi") == i) & (F.col("side") == side), F.col("_v"))).alias(f"_{side}{i}")
+            for i in range(len(qs))
+            for side in ("lo", "hi")
+        ],
+    )
+    per_group = per_group.select(*[F.col("_g")[k].alias(k) for k in keys], *[c for c in per_group.columns if c != "_g"])
+    out = []
+    for i, (q, name) in enumerate(zip(qs, names)):
+        pos = F.lit(float(q)) * (F.col("_n") - 1)
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        out.append(F.when(hi == lo, lo).otherwise(lo + (hi - lo) * frac).alias(name))
+    return per_group.select(*keys, *out)
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join two per-group frames on their keys, NULL keys matching each other."""
+    cond = [left[k].eqNullSafe(right[k]) for k in keys]
+    right_cols = [c for c in right.columns if c not in keys]
+    return left.join(right, cond, how).select(*[left[k] for k in keys], *[c for c in left.columns if c not in keys], *[right[c] for c in right_cols])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylens.functions.fields import attr_num, attr_str, has_key
-from skylens.functions.stats import count_if, pct
+from skylens.functions.stats import count_if, exact_percentiles, join_on_keys
 from skylens.operators.metrics import samples, series_labels
 from skylens.operators.traces import distinct_spans
 
@@ -52,9 +52,9 @@ def queue_stats(df: DataFrame, keys: Sequence[str], range_s: float, quantile: fl
     for k in keys:
         src = src.where(F.col(k).isNotNull())
     aggs = [F.count(F.lit(1)).alias("_n"), count_if(_error()).alias("_e"), F.avg("_ms").alias("avg_ms"), *extra]
-    if quantile is not None:
-        aggs.append(pct(F.col("_ms"), [quantile])[0].alias("_p"))
     out = src.groupBy(*keys).agg(*aggs)
+    if quantile is not None:
+        out = join_on_keys(out, exact_percentiles(src, keys, F.col("_ms"), [quantile], ["_p"]), keys)
     out = out.withColumns(
         {
             "throughput": F.col("_n") / F.lit(float(range_s)),

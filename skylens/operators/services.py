@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylens.functions.fields import attr_str, has_key
-from skylens.functions.stats import approx_pct, count_if, pct, safe_div
+from skylens.functions.stats import approx_pct, count_if, exact_percentiles, join_on_keys, safe_div
 from skylens.functions.timefn import bucket_ms_of_ns, idiv
 from skylens.operators.traces import distinct_spans, is_root
 
@@ -67,14 +67,14 @@ def service_overview(spans: DataFrame, range_s: float, ops: DataFrame | None = N
     """p99 and mean latency, calls, call rate, errors and error % per service."""
     top = top_level_spans(spans, ops)
     agg = top.groupBy("service").agg(
-        pct(duration_ms(), [0.99]).alias("_p"),
         F.avg(duration_ms()).alias("avg_ms"),
         F.count(F.lit(1)).alias("calls"),
         count_if(is_error()).alias("errors"),
     )
+    agg = join_on_keys(agg, exact_percentiles(top, ["service"], duration_ms(), [0.99], ["p99_ms"]), ["service"])
     return agg.select(
         "service",
-        F.col("_p")[0].alias("p99_ms"),
+        "p99_ms",
         "avg_ms",
         "calls",
         (F.col("calls") / F.lit(float(range_s))).alias("calls_per_s"),
@@ -85,23 +85,12 @@ def service_overview(spans: DataFrame, range_s: float, ops: DataFrame | None = N
 
 def top_operations(spans: DataFrame, service: str) -> DataFrame:
     """Latency percentiles, calls and errors per operation of one service, slowest first."""
-    agg = (
-        spans.where(F.col("service") == service)
-        .groupBy("name")
-        .agg(
-            pct(duration_ms(), [0.5, 0.95, 0.99]).alias("_p"),
-            F.count(F.lit(1)).alias("calls"),
-            count_if(is_error()).alias("errors"),
-        )
+    src = spans.where(F.col("service") == service)
+    agg = src.groupBy("name").agg(F.count(F.lit(1)).alias("calls"), count_if(is_error()).alias("errors"))
+    pcts = exact_percentiles(src, ["name"], duration_ms(), [0.5, 0.95, 0.99], ["p50_ms", "p95_ms", "p99_ms"])
+    return join_on_keys(agg, pcts, ["name"]).select("name", "p50_ms", "p95_ms", "p99_ms", "calls", "errors").orderBy(
+        F.col("p99_ms").desc(), F.col("name").asc()
     )
-    return agg.select(
-        "name",
-        F.col("_p")[0].alias("p50_ms"),
-        F.col("_p")[1].alias("p95_ms"),
-        F.col("_p")[2].alias("p99_ms"),
-        "calls",
-        "errors",
-    ).orderBy(F.col("p99_ms").desc(), F.col("name").asc())
 
 
 def dependency_graph(spans: DataFrame, range_s: float) -> DataFrame:
@@ -111,15 +100,14 @@ def dependency_graph(spans: DataFrame, range_s: float) -> DataFrame:
         & (F.col("service") != F.col("parent_service"))
     )
     qs = [0.5, 0.75, 0.9, 0.95, 0.99]
-    agg = linked.groupBy(F.col("parent_service").alias("caller"), F.col("service").alias("callee")).agg(
-        pct(duration_ms(), qs).alias("_p"),
-        F.count(F.lit(1)).alias("calls"),
-        count_if(F.col("has_error")).alias("_err"),
-    )
+    names = [f"p{int(q * 100)}_ms" for q in qs]
+    edges = linked.select(F.col("parent_service").alias("caller"), F.col("service").alias("callee"), "duration_ns", "has_error")
+    agg = edges.groupBy("caller", "callee").agg(F.count(F.lit(1)).alias("calls"), count_if(F.col("has_error")).alias("_err"))
+    agg = join_on_keys(agg, exact_percentiles(edges, ["caller", "callee"], duration_ms(), qs, names), ["caller", "callee"])
     return agg.select(
         "caller",
         "callee",
-        *[F.col("_p")[i].alias(f"p{int(q * 100)}_ms") for i, q in enumerate(qs)],
+        *names,
         "calls",
         (F.col("calls") / F.lit(float(range_s))).alias("rate"),
         (F.col("_err") * 100.0 / F.col("calls")).alias("error_pct"),
@@ -129,17 +117,16 @@ def dependency_graph(spans: DataFrame, range_s: float) -> DataFrame:
 def service_timeseries(spans: DataFrame, step_s: int, kind: int | None = 2) -> DataFrame:
     """Latency percentiles, operations per second and error % per service and bucket."""
     src = spans if kind is None else spans.where(F.col("kind") == kind)
-    agg = src.groupBy("service", bucket_ms_of_ns("ts_ns", step_s).alias("ts")).agg(
-        pct(duration_ms(), [0.5, 0.9, 0.99]).alias("_p"),
-        F.count(F.lit(1)).alias("_n"),
-        count_if(is_error()).alias("_err"),
-    )
+    src = src.withColumn("ts", bucket_ms_of_ns("ts_ns", step_s))
+    agg = src.groupBy("service", "ts").agg(F.count(F.lit(1)).alias("_n"), count_if(is_error()).alias("_err"))
+    pcts = exact_percentiles(src, ["service", "ts"], duration_ms(), [0.5, 0.9, 0.99], ["p50_ms", "p90_ms", "p99_ms"])
+    agg = join_on_keys(agg, pcts, ["service", "ts"])
     return agg.select(
         "service",
         "ts",
-        F.col("_p")[0].alias("p50_ms"),
-        F.col("_p")[1].alias("p90_ms"),
-        F.col("_p")[2].alias("p99_ms"),
+        "p50_ms",
+        "p90_ms",
+        "p99_ms",
         (F.col("_n") / F.lit(float(step_s))).alias("ops_per_s"),
         (F.col("_err") * 100.0 / F.col("_n")).alias("error_pct"),
     )

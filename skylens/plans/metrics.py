@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylens.functions.fields import log_service
+from skylens.functions.stats import exact_percentiles, join_on_keys
 from skylens.functions.timefn import HOUR_S, SIX_HOURS_S, bucket_ms_of_ns, epoch_ms
 from skylens.operators import metrics as mt
 from skylens.operators import series as sr
@@ -152,8 +153,8 @@ def metric_sample_agg(spark: SparkSession, base: str) -> DataFrame:
         F.max(v).alias("max"),
         F.count(v).cast("double").alias("count"),
         F.count_distinct(v).cast("double").alias("count_distinct"),
-        F.percentile(v, 0.9).alias("p90"),
     )
+    agg = join_on_keys(agg, exact_percentiles(pts.withColumn("ts", ts), ["topic", "ts"], v, [0.9], ["p90"]), ["topic", "ts"])
     fns = ["sum", "avg", "min", "max", "count", "count_distinct", "p90"]
     stack = ", ".join(f"'{f}', `{f}`" for f in fns)
     return agg.selectExpr("topic", "ts", f"stack({len(fns)}, {stack}) as (fn, value)")

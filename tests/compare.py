@@ -77,13 +77,42 @@ def _close(x, y, rel: float) -> bool:
     return x == y
 
 
-def _key(row):
-    return tuple(f"{v:.3g}" if isinstance(v, float) else repr(v) for v in row)
+def _exact_part(v):
+    if isinstance(v, float):
+        return "~"
+    if isinstance(v, tuple):
+        return tuple(_exact_part(x) for x in v)
+    return repr(v)
+
+
+def _float_part(v):
+    if isinstance(v, float):
+        return (v,)
+    if isinstance(v, tuple):
+        return tuple(x for e in v for x in _float_part(e))
+    return ()
 
 
 def same(a: Counter, b: Counter, rel: float = 1e-6) -> bool:
-    """Multisets equal up to a relative tolerance on floats."""
+    """Multisets equal up to a relative tolerance on floats.
+
+    Rows are paired by their non-float fields, then by their float values in
+    order, and floats compared with ``rel``.
+    """
     if a == b:
         return True
-    ra, rb = sorted(a.elements(), key=_key), sorted(b.elements(), key=_key)
-    return len(ra) == len(rb) and all(_close(x, y, rel) for x, y in zip(ra, rb))
+    if sum(a.values()) != sum(b.values()):
+        return False
+    groups: dict = {}
+    for side, rows in ((0, a), (1, b)):
+        for row, n in rows.items():
+            key = tuple(_exact_part(v) for v in row)
+            groups.setdefault(key, ([], []))[side].extend([row] * n)
+    for xs, ys in groups.values():
+        if len(xs) != len(ys):
+            return False
+        xs = sorted(xs, key=lambda r: tuple(float("inf") if isinstance(f, str) else f for f in _float_part(r)))
+        ys = sorted(ys, key=lambda r: tuple(float("inf") if isinstance(f, str) else f for f in _float_part(r)))
+        if not all(_close(x, y, rel) for x, y in zip(xs, ys)):
+            return False
+    return True
