@@ -11,8 +11,11 @@ the same values in three distributed steps:
    is spread over every task;
 2. per group, running counts over its bins (at most a few thousand rows per
    group) locate the bin holding each needed rank;
-3. only the rows of those bins are ranked exactly: equal values are counted
-   first, then a window per (group, bin) runs over the distinct values.
+3. only the values of those bins are ranked exactly, by a window per
+   (group, bin) over distinct values with their counts.
+
+Every step reads one pre-aggregation per (group, bin, value), so the input
+is read once; additive per-group totals can ride along (``sums``).
 
 The result is exact; only the distinct values of at most two bins per
 percentile and group are ever sorted together.
@@ -61,46 +64,66 @@ def exact_percentiles(
     value: Column,
     qs: Sequence[float],
     names: Sequence[str],
+    sums: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group of ``keys``: one row per group, one column per name.
 
-    NULL values are ignored; a group whose values are all NULL gets no row.
+    ``sums`` adds per-group totals (name -> column summed over the rows) from
+    the same pass, so a report needs only one read of its input. Rows with a
+    NULL value are ignored everywhere; a group with no value gets no row.
     """
     keys = list(keys)
+    sums = dict(sums or {})
     # The group travels as one non-null struct, so NULL keys still join.
-    src = df.select(F.struct(*keys).alias("_g"), value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    src = src.withColumn("_b", value_bin(F.col("_v")))
-    bins = src.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    src = df.select(
+        F.struct(*keys).alias("_g"), value.cast("double").alias("_v"), *[c.alias(f"_s_{n}") for n, c in sums.items()]
+    ).where(F.col("_v").isNotNull())
+    # One pre-aggregation per (group, bin, value): every later step reads its shuffle output.
+    values = (
+        src.withColumn("_b", value_bin(F.col("_v")))
+        .groupBy("_g", "_b", "_v")
+        .agg(F.count(F.lit(1)).alias("_vc"), *[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in sums])
+    )
+    bins = values.groupBy("_g", "_b").agg(F.sum("_vc").alias("_c"), *[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in sums])
     run = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("_g")
-    bins = bins.select("_g", "_b", "_c", (F.sum("_c").over(run) - F.col("_c")).alias("_before"), F.sum("_c").over(whole).alias("_n"))
+    bins = bins.select(
+        "_g",
+        "_b",
+        "_c",
+        (F.sum("_c").over(run) - F.col("_c")).alias("_before"),
+        F.sum("_c").over(whole).alias("_rows_total"),
+        *[F.sum(f"_s_{n}").over(whole).alias(f"_s_{n}") for n in sums],
+    )
     # Needed ranks (0-based): floor and ceil of q * (n - 1) for every q.
     wanted = F.array(
         *[
             F.struct(F.lit(i).alias("qi"), F.lit(side).alias("side"), rank.alias("rank"))
             for i, q in enumerate(qs)
             for side, rank in (
-                ("lo", F.floor(F.lit(float(q)) * (F.col("_n") - 1)).cast("long")),
-                ("hi", F.ceil(F.lit(float(q)) * (F.col("_n") - 1)).cast("long")),
+                ("lo", F.floor(F.lit(float(q)) * (F.col("_rows_total") - 1)).cast("long")),
+                ("hi", F.ceil(F.lit(float(q)) * (F.col("_rows_total") - 1)).cast("long")),
             )
         ]
     )
     targets = (
-        bins.select("_g", "_b", "_before", "_c", "_n", F.explode(wanted).alias("w"))
+        bins.select("_g", "_b", "_before", "_c", "_rows_total", *[f"_s_{n}" for n in sums], F.explode(wanted).alias("w"))
         .where((F.col("w.rank") >= F.col("_before")) & (F.col("w.rank") < F.col("_before") + F.col("_c")))
-        .select("_g", "_b", "_n", F.col("w.qi").alias("qi"), F.col("w.side").alias("side"), (F.col("w.rank") - F.col("_before")).alias("_pos"))
+        .select(
+            "_g", "_b", "_rows_total", *[f"_s_{n}" for n in sums],
+            F.col("w.qi").alias("qi"), F.col("w.side").alias("side"), (F.col("w.rank") - F.col("_before")).alias("_pos"),
+        )
     )
-    needed_bins = targets.select("_g", "_b").distinct()
-    rows = src.join(needed_bins, ["_g", "_b"], "left_semi")
-    # Equal values collapse first, so a bin of repeated values stays one row per value.
-    values = rows.groupBy("_g", "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+    # Only the distinct values of the bins holding a needed rank are ranked.
+    in_targets = values.join(targets.select("_g", "_b").distinct(), ["_g", "_b"], "left_semi")
     order = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = values.select("_g", "_b", "_v", "_vc", (F.sum("_vc").over(order) - F.col("_vc")).alias("_first"))
+    ranked = in_targets.select("_g", "_b", "_v", "_vc", (F.sum("_vc").over(order) - F.col("_vc")).alias("_first"))
     picked = targets.join(ranked, ["_g", "_b"]).where(
         (F.col("_pos") >= F.col("_first")) & (F.col("_pos") < F.col("_first") + F.col("_vc"))
     )
     per_group = picked.groupBy("_g").agg(
-        F.max("_n").alias("_n"),
+        F.max("_rows_total").alias("_rows_total"),
+        *[F.max(f"_s_{n}").alias(n) for n in sums],
         *[
             F.max(F.when((F.col("qi") == i) & (F.col("side") == side), F.col("_v"))).alias(f"_{side}{i}")
             for i in range(len(qs))
@@ -110,11 +133,11 @@ def exact_percentiles(
     per_group = per_group.select(*[F.col("_g")[k].alias(k) for k in keys], *[c for c in per_group.columns if c != "_g"])
     out = []
     for i, (q, name) in enumerate(zip(qs, names)):
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
+        pos = F.lit(float(q)) * (F.col("_rows_total") - 1)
         frac = pos - F.floor(pos)
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         out.append(F.when(hi == lo, lo).otherwise(lo + (hi - lo) * frac).alias(name))
-    return per_group.select(*keys, *out)
+    return per_group.select(*keys, *out, *list(sums))
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylens.functions.fields import attr_num, attr_str, has_key
-from skylens.functions.stats import count_if, exact_percentiles, join_on_keys
+from skylens.functions.stats import count_if, exact_percentiles
 from skylens.operators.metrics import samples, series_labels
 from skylens.operators.traces import distinct_spans
 
@@ -46,15 +46,30 @@ def _error() -> Column:
     return F.coalesce(F.col("status_code") == 2, F.lit(False))
 
 
-def queue_stats(df: DataFrame, keys: Sequence[str], range_s: float, quantile: float | None = None, extra: Sequence[Column] = ()) -> DataFrame:
-    """Throughput, error % (and a latency percentile) per group; rows lacking a key are left out."""
+def queue_stats(
+    df: DataFrame,
+    keys: Sequence[str],
+    range_s: float,
+    quantile: float | None = None,
+    extra: Sequence[Column] = (),
+    extra_sums: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Throughput, error % (and a latency percentile) per group; rows lacking a key are left out.
+
+    ``extra`` are aggregate columns (used without a percentile); ``extra_sums``
+    are per-group sums computed in the same pass as the percentile.
+    """
+    extra_sums = dict(extra_sums or {})
     src = df
     for k in keys:
         src = src.where(F.col(k).isNotNull())
-    aggs = [F.count(F.lit(1)).alias("_n"), count_if(_error()).alias("_e"), F.avg("_ms").alias("avg_ms"), *extra]
-    out = src.groupBy(*keys).agg(*aggs)
-    if quantile is not None:
-        out = join_on_keys(out, exact_percentiles(src, keys, F.col("_ms"), [quantile], ["_p"]), keys)
+    if quantile is None:
+        aggs = [F.count(F.lit(1)).alias("_n"), count_if(_error()).alias("_e"), F.avg("_ms").alias("avg_ms"), *extra]
+        out = src.groupBy(*keys).agg(*aggs)
+    else:
+        sums = {"_n": F.lit(1), "_e": _error().cast("long"), "_ms_sum": F.col("_ms"), **extra_sums}
+        out = exact_percentiles(src, keys, F.col("_ms"), [quantile], ["_p"], sums)
+        out = out.withColumn("avg_ms", F.col("_ms_sum") / F.col("_n"))
     out = out.withColumns(
         {
             "throughput": F.col("_n") / F.lit(float(range_s)),

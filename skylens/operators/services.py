@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylens.functions.fields import attr_str, has_key
-from skylens.functions.stats import approx_pct, count_if, exact_percentiles, join_on_keys, safe_div
+from skylens.functions.stats import approx_pct, count_if, exact_percentiles, safe_div
 from skylens.functions.timefn import bucket_ms_of_ns, idiv
 from skylens.operators.traces import distinct_spans, is_root
 
@@ -66,16 +66,12 @@ def top_level_spans(spans: DataFrame, ops: DataFrame | None = None) -> DataFrame
 def service_overview(spans: DataFrame, range_s: float, ops: DataFrame | None = None) -> DataFrame:
     """p99 and mean latency, calls, call rate, errors and error % per service."""
     top = top_level_spans(spans, ops)
-    agg = top.groupBy("service").agg(
-        F.avg(duration_ms()).alias("avg_ms"),
-        F.count(F.lit(1)).alias("calls"),
-        count_if(is_error()).alias("errors"),
-    )
-    agg = join_on_keys(agg, exact_percentiles(top, ["service"], duration_ms(), [0.99], ["p99_ms"]), ["service"])
+    sums = {"calls": F.lit(1), "errors": is_error().cast("long"), "_ms": duration_ms()}
+    agg = exact_percentiles(top, ["service"], duration_ms(), [0.99], ["p99_ms"], sums)
     return agg.select(
         "service",
         "p99_ms",
-        "avg_ms",
+        (F.col("_ms") / F.col("calls")).alias("avg_ms"),
         "calls",
         (F.col("calls") / F.lit(float(range_s))).alias("calls_per_s"),
         "errors",
@@ -86,9 +82,9 @@ def service_overview(spans: DataFrame, range_s: float, ops: DataFrame | None = N
 def top_operations(spans: DataFrame, service: str) -> DataFrame:
     """Latency percentiles, calls and errors per operation of one service, slowest first."""
     src = spans.where(F.col("service") == service)
-    agg = src.groupBy("name").agg(F.count(F.lit(1)).alias("calls"), count_if(is_error()).alias("errors"))
-    pcts = exact_percentiles(src, ["name"], duration_ms(), [0.5, 0.95, 0.99], ["p50_ms", "p95_ms", "p99_ms"])
-    return join_on_keys(agg, pcts, ["name"]).select("name", "p50_ms", "p95_ms", "p99_ms", "calls", "errors").orderBy(
+    sums = {"calls": F.lit(1), "errors": is_error().cast("long")}
+    pcts = exact_percentiles(src, ["name"], duration_ms(), [0.5, 0.95, 0.99], ["p50_ms", "p95_ms", "p99_ms"], sums)
+    return pcts.select("name", "p50_ms", "p95_ms", "p99_ms", "calls", "errors").orderBy(
         F.col("p99_ms").desc(), F.col("name").asc()
     )
 
@@ -102,8 +98,8 @@ def dependency_graph(spans: DataFrame, range_s: float) -> DataFrame:
     qs = [0.5, 0.75, 0.9, 0.95, 0.99]
     names = [f"p{int(q * 100)}_ms" for q in qs]
     edges = linked.select(F.col("parent_service").alias("caller"), F.col("service").alias("callee"), "duration_ns", "has_error")
-    agg = edges.groupBy("caller", "callee").agg(F.count(F.lit(1)).alias("calls"), count_if(F.col("has_error")).alias("_err"))
-    agg = join_on_keys(agg, exact_percentiles(edges, ["caller", "callee"], duration_ms(), qs, names), ["caller", "callee"])
+    sums = {"calls": F.lit(1), "_err": F.coalesce(F.col("has_error"), F.lit(False)).cast("long")}
+    agg = exact_percentiles(edges, ["caller", "callee"], duration_ms(), qs, names, sums)
     return agg.select(
         "caller",
         "callee",
@@ -118,9 +114,8 @@ def service_timeseries(spans: DataFrame, step_s: int, kind: int | None = 2) -> D
     """Latency percentiles, operations per second and error % per service and bucket."""
     src = spans if kind is None else spans.where(F.col("kind") == kind)
     src = src.withColumn("ts", bucket_ms_of_ns("ts_ns", step_s))
-    agg = src.groupBy("service", "ts").agg(F.count(F.lit(1)).alias("_n"), count_if(is_error()).alias("_err"))
-    pcts = exact_percentiles(src, ["service", "ts"], duration_ms(), [0.5, 0.9, 0.99], ["p50_ms", "p90_ms", "p99_ms"])
-    agg = join_on_keys(agg, pcts, ["service", "ts"])
+    sums = {"_n": F.lit(1), "_err": is_error().cast("long")}
+    agg = exact_percentiles(src, ["service", "ts"], duration_ms(), [0.5, 0.9, 0.99], ["p50_ms", "p90_ms", "p99_ms"], sums)
     return agg.select(
         "service",
         "ts",

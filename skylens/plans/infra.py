@@ -91,14 +91,10 @@ def partition_producers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def partition_consumers(spark: SparkSession, base: str) -> DataFrame:
-    out = mq.queue_stats(
-        _kafka(spark, base, mq.CONSUMER),
-        ["topic", "partition", "grp", "service"],
-        RANGE_S,
-        0.99,
-        extra=[F.avg("msg_size").alias("avg_msg_size")],
-    )
-    return out.select("topic", "partition", "grp", "service", "p99_ms", "error_pct", "throughput", "avg_msg_size")
+    sums = {"_size_sum": F.col("msg_size"), "_size_n": F.col("msg_size").isNotNull().cast("long")}
+    out = mq.queue_stats(_kafka(spark, base, mq.CONSUMER), ["topic", "partition", "grp", "service"], RANGE_S, 0.99, extra_sums=sums)
+    avg_size = F.try_divide(F.col("_size_sum"), F.col("_size_n"))
+    return out.select("topic", "partition", "grp", "service", "p99_ms", "error_pct", "throughput", avg_size.alias("avg_msg_size"))
 
 
 def producer_throughput(spark: SparkSession, base: str) -> DataFrame:
