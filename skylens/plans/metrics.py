@@ -123,7 +123,8 @@ def apdex_histogram(spark: SparkSession, base: str) -> DataFrame:
 def metric_range_table(spark: SparkSession, base: str) -> DataFrame:
     """Whole-range CPU-time rate per host, averaged over coarse steps."""
     start, end = epoch_ms("2026-03-01"), epoch_ms("2026-03-14T23:59:59.999")
-    d = (end - start) // 1000
+    # The range includes its last millisecond: 1,209,600 s.
+    d = (end - start + 1) // 1000
     step = max(d // 120, 60)
     if d > 1800:
         step *= 5
