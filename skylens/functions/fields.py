@@ -91,7 +91,8 @@ def compare(value: Column, op: str, literal) -> Column:
     """Comparison operators of the filter language on a resolved value.
 
     ``op`` is one of ``= != < <= > >= in nin like nlike ilike nilike contains
-    ncontains regex nregex exists nexists``. NULL results count as no match
+    ncontains startswith nstartswith regex nregex`` (``exists`` and ``nexists``
+    are handled by :func:`map_filter_item`). NULL results count as no match
     when the caller wraps them with :func:`matched`.
     """
     lit = F.lit(literal) if not isinstance(literal, (list, tuple, set)) else None
@@ -123,6 +124,10 @@ def compare(value: Column, op: str, literal) -> Column:
         return contains_ci(value, literal)
     if op == "ncontains":
         return ~contains_ci(value, literal)
+    if op == "startswith":
+        return value.startswith(literal)
+    if op == "nstartswith":
+        return ~value.startswith(literal)
     if op == "regex":
         return value.rlike(literal)
     if op == "nregex":

@@ -139,3 +139,17 @@ def resource_index(df: DataFrame, signal: str, bucket_s: int = 1800) -> DataFram
     return agg.select(
         F.lit(signal).alias("signal"), "resource_fingerprint", "bucket_s", F.map_from_entries("_e").alias("labels"), "n_rows"
     )
+
+
+def filter_by_resources(df: DataFrame, resources: DataFrame, where: Column, group_keys: Sequence[str] = ()) -> DataFrame:
+    """Rows whose resource label set matches ``where`` and carries every group key.
+
+    ``resources`` is the resource index (resource_fingerprint, labels, ...);
+    the matching fingerprints are found there and joined back with a
+    semi-join, so the filter is evaluated once per label set, not per row.
+    """
+    ok = where
+    for k in group_keys:
+        ok = ok & F.map_contains_key(F.col("labels"), F.lit(k))
+    fps = resources.where(ok).select("resource_fingerprint").distinct()
+    return df.join(fps, "resource_fingerprint", "left_semi")

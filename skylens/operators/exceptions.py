@@ -108,3 +108,19 @@ def exception_neighbours(exceptions: DataFrame) -> DataFrame:
         F.lead("span_id").over(w).alias("next_span_id"),
         F.lead("ts_ns").over(w).alias("next_ts_ns"),
     )
+
+
+def exception_group_count(exceptions: DataFrame, where: Column | None = None) -> DataFrame:
+    """Number of distinct exception groups (service, type, message) matching ``where``."""
+    src = exceptions if where is None else exceptions.where(where)
+    return src.select("group_id").distinct().agg(F.count(F.lit(1)).alias("n_groups"))
+
+
+def exception_lookup(exceptions: DataFrame, group_id: str | None = None, ts_ns: int | None = None, error_id: str | None = None) -> DataFrame:
+    """One occurrence: by error id, or by group id and time (the newest at or before ``ts_ns``)."""
+    if error_id is not None:
+        return exceptions.where(F.col("error_id") == error_id).limit(1)
+    src = exceptions.where(F.col("group_id") == group_id)
+    if ts_ns is not None:
+        src = src.where(F.col("ts_ns") <= ts_ns)
+    return src.orderBy(F.col("ts_ns").desc(), F.col("error_id").asc()).limit(1)

@@ -164,3 +164,9 @@ def workflow_runs(spark: SparkSession, base: str) -> DataFrame:
 
 def task_runs(spark: SparkSession, base: str) -> DataFrame:
     return wf.task_runs(tables.spans(spark, base), epoch_ms(SINCE))
+
+
+def consumer_group_latency(spark: SparkSession, base: str) -> DataFrame:
+    """p99 latency, error % and throughput per topic, partition, consumer group and consuming service."""
+    out = mq.queue_stats(_kafka(spark, base, mq.CONSUMER), ["topic", "partition", "grp", "service"], RANGE_S, 0.99)
+    return out.select("topic", "partition", "grp", "service", "p99_ms", "error_pct", "throughput")

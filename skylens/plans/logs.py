@@ -393,3 +393,10 @@ def sql_query_variables(spark: SparkSession, base: str) -> DataFrame:
              "metric_points": tables.metric_points(spark, base), "metric_series": tables.metric_series(spark, base)}
     variables = {"services": ["checkout", "payment", "cart"], "min_severity": 17}
     return sql_query(spark, views, ERRORS_BY_SERVICE_PANEL, variables, epoch_ms("2026-03-01"), epoch_ms("2026-03-15"))
+
+
+def log_known_formats(spark: SparkSession, base: str) -> DataFrame:
+    """nginx access and error, PostgreSQL and Redis presets applied to every log row."""
+    rules = [r for fmt in ("nginx_access", "nginx_error", "postgresql", "redis") for r in pl.known_format_rules(fmt)]
+    out = pl.run_rules(tables.logs(spark, base), rules)
+    return out.select("id", "ts_ns", "severity_text", "severity_number", "attrs_string", "attrs_number")

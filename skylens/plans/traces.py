@@ -190,3 +190,12 @@ def span_attribute_filters(spark: SparkSession, base: str) -> DataFrame:
     stack = ", ".join(f"'{n}', {n}" for n, *_ in SPAN_FILTERS)
     return wide.selectExpr(f"stack({len(SPAN_FILTERS)}, {stack}) as (filter, matches)")
 
+
+
+def exception_group_count(spark: SparkSession, base: str) -> DataFrame:
+    """Number of exception groups whose service mentions 'pay' or whose type mentions 'timeout' (a paging total)."""
+    found = exc.extract_exceptions(tables.spans(spark, base))
+    where = F.coalesce(contains_ci(F.col("service"), "pay"), F.lit(False)) | F.coalesce(
+        contains_ci(F.col("type"), "timeout"), F.lit(False)
+    )
+    return exc.exception_group_count(found, where)
