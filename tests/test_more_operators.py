@@ -83,3 +83,39 @@ def test_exception_count_and_lookup(spark):
     assert exc.exception_group_count(df).first()["n_groups"] == 2
     assert exc.exception_lookup(df, group_id="g1", ts_ns=15).first()["error_id"] == "e1"
     assert exc.exception_lookup(df, error_id="e3").first()["ts_ns"] == 30
+
+
+def test_value_histogram_default_width(spark):
+    s = spark.createDataFrame([(1, i, float(v)) for i, v in enumerate([0.0, 0.1, 0.2, 2.9, 3.0])], "fingerprint long, ts long, value double")
+    w = sr.default_bin_width(s).first()["width"]
+    assert w == pytest.approx(0.1)
+    bins = {r["bin_index"]: r["count"] for r in sr.value_histogram(s).collect()}
+    assert sum(bins.values()) == 5 and bins[0] == 1
+
+
+def test_stream_tail_sample_matches_batch(spark, tmp_path):
+    from skylens.operators import traces as tr
+    from skylens.streaming import jobs
+
+    base = 1772323200
+    rows = [(f"t{i}", f"s{j}", i % 5 == 0 and j == 1, 10 * (1 + (i % 7 == 0) * 400_000_000), base + i * 100 + j) for i in range(300) for j in range(3)]
+    df = spark.createDataFrame(rows, "trace_id string, span_id string, has_error boolean, duration_ns long, t long").withColumn(
+        "event_time", F.timestamp_seconds("t")
+    ).drop("t")
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    df.coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        decisions = jobs.tail_sample_decisions(jobs.stream_table(spark, src), wait="30 seconds", lateness="0 seconds")
+        q = decisions.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start()
+        q.awaitTermination()
+
+    run()
+    # A later span moves event time on, which closes every earlier session.
+    later = spark.createDataFrame([("heartbeat", "h", False, 1, base + 86_400)], "trace_id string, span_id string, has_error boolean, duration_ns long, t long")
+    later.withColumn("event_time", F.timestamp_seconds("t")).drop("t").coalesce(1).write.mode("append").parquet(src)
+    run()
+    run()
+    got = {r["trace_id"]: (r["kept"], r["reason"], r["kept_spans"]) for r in spark.read.parquet(out).collect()}
+    want = {r["trace_id"]: (r["kept"], r["reason"], r["kept_spans"]) for r in tr.tail_sample(df).collect()}
+    assert got == want
