@@ -57,10 +57,10 @@ def trace_list(spans: DataFrame, root_filter: Column | None = None, limit: int =
 
 
 def number_text(value: Column) -> Column:
-    """Shortest decimal text of a double; whole numbers lose '.0'."""
-    as_long = value.cast("long")
-    whole = (value == F.floor(value)) & (F.abs(value) < F.lit(1e15))
-    return F.when(value.isNull(), F.lit(None)).when(whole, as_long.cast("string")).otherwise(value.cast("string"))
+    """Shortest decimal text of a double; whole numbers print as integers ('200', not '200.0')."""
+    whole = (value == F.round(value, 0)) & (F.abs(value) < F.lit(1e38))
+    as_integer = value.cast("decimal(38,0)").cast("string")
+    return F.when(value.isNull(), F.lit(None)).when(whole, as_integer).otherwise(value.cast("string"))
 
 
 def merged_attributes() -> Column:
