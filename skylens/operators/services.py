@@ -16,6 +16,7 @@ from skylens.functions.fields import attr_str, has_key
 from skylens.functions.stats import approx_pct, count_if, exact_percentiles, safe_div
 from skylens.functions.timefn import bucket_ms_of_ns, idiv
 from skylens.operators.traces import distinct_spans, is_root
+from skylens.session import checkpoint_dir
 
 # Latency histogram bounds (ms) of derived span metrics; +Inf is implied last.
 SPAN_LATENCY_BOUNDS_MS = [0.1, 1, 2, 6, 10, 50, 100, 250, 500, 1000, 1400, 2000, 5000, 10000, 20000, 50000, 60000]
@@ -89,8 +90,13 @@ def top_operations(spans: DataFrame, service: str) -> DataFrame:
     )
 
 
-def dependency_graph(spans: DataFrame, range_s: float) -> DataFrame:
-    """Caller -> callee edges: a child span whose parent is in another service."""
+def dependency_graph(spans: DataFrame, range_s: float, store_edges: bool = False) -> DataFrame:
+    """Caller -> callee edges: a child span whose parent is in another service.
+
+    With ``store_edges`` the call rows (four narrow columns) are written once
+    under the checkpoint folder, so the statistics read them instead of
+    repeating the de-duplication and the parent self-join.
+    """
     linked = with_parent_service(spans).where(
         F.col("parent_found") & F.col("service").isNotNull() & F.col("parent_service").isNotNull()
         & (F.col("service") != F.col("parent_service"))
@@ -98,6 +104,9 @@ def dependency_graph(spans: DataFrame, range_s: float) -> DataFrame:
     qs = [0.5, 0.75, 0.9, 0.95, 0.99]
     names = [f"p{int(q * 100)}_ms" for q in qs]
     edges = linked.select(F.col("parent_service").alias("caller"), F.col("service").alias("callee"), "duration_ns", "has_error")
+    if store_edges:
+        checkpoint_dir(spans.sparkSession)
+        edges = edges.checkpoint()
     sums = {"calls": F.lit(1), "_err": F.coalesce(F.col("has_error"), F.lit(False)).cast("long")}
     agg = exact_percentiles(edges, ["caller", "callee"], duration_ms(), qs, names, sums)
     return agg.select(

@@ -17,6 +17,7 @@ from skylens.functions.timefn import DAY_S, SIX_HOURS_S, epoch_ms
 from skylens.operators import exceptions as exc
 from skylens.operators import services as svc
 from skylens.operators import traces as tr
+from skylens.session import checkpoint_dir
 from skylens.sources import tables
 
 # The standard reporting range: 14 days of data, 2026-03-01 to 2026-03-15 UTC.
@@ -79,8 +80,19 @@ def top_level_operations(spark: SparkSession, base: str) -> DataFrame:
     return svc.top_level_operations(tables.spans(spark, base))
 
 
+def _entry_operations(spark: SparkSession, spans: DataFrame) -> DataFrame:
+    """Entry operations, computed once and stored under the checkpoint folder.
+
+    The table is small (one row per service and operation) but costs a self-join
+    of all spans; storing it lets every later step read it instead.
+    """
+    checkpoint_dir(spark)
+    return svc.top_level_operations(spans).select("service", "name").checkpoint()
+
+
 def service_overview(spark: SparkSession, base: str) -> DataFrame:
-    return svc.service_overview(tables.spans(spark, base), RANGE_S)
+    spans = tables.spans(spark, base)
+    return svc.service_overview(spans, RANGE_S, _entry_operations(spark, spans))
 
 
 def top_operations(spark: SparkSession, base: str) -> DataFrame:
@@ -88,7 +100,7 @@ def top_operations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dependency_graph(spark: SparkSession, base: str) -> DataFrame:
-    return svc.dependency_graph(tables.spans(spark, base), RANGE_S)
+    return svc.dependency_graph(tables.spans(spark, base), RANGE_S, store_edges=True)
 
 
 def service_timeseries(spark: SparkSession, base: str) -> DataFrame:
@@ -97,7 +109,8 @@ def service_timeseries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apdex_spans(spark: SparkSession, base: str) -> DataFrame:
-    return svc.apdex_spans(tables.spans(spark, base), 500.0)
+    spans = tables.spans(spark, base)
+    return svc.apdex_spans(spans, 500.0, _entry_operations(spark, spans))
 
 
 def database_calls(spark: SparkSession, base: str) -> DataFrame:
