@@ -178,3 +178,8 @@ _SAFE_KEY = re.compile(r"[^A-Za-z0-9_]")
 def safe_name(text: str) -> str:
     """Column-name form of a key: non-word characters become '_'."""
     return _SAFE_KEY.sub("_", text)
+
+
+def require_keys(fields: Sequence[tuple[str, str]]) -> Column:
+    """Rows that carry every (map column, key) pair, e.g. the group-by attributes of a query."""
+    return all_of([has_key(m, k) for m, k in fields])

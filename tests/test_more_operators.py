@@ -119,3 +119,21 @@ def test_stream_tail_sample_matches_batch(spark, tmp_path):
     got = {r["trace_id"]: (r["kept"], r["reason"], r["kept_spans"]) for r in spark.read.parquet(out).collect()}
     want = {r["trace_id"]: (r["kept"], r["reason"], r["kept_spans"]) for r in tr.tail_sample(df).collect()}
     assert got == want
+
+
+def test_signal_aggregate_matches_direct_answers(spark):
+    from skylens.functions.fields import require_keys
+    from skylens.operators.aggregate import signal_aggregate
+
+    hour = 3_600_000_000_000
+    rows = [("a", i * hour // 2, float(i), {"k": "x"} if i % 2 else {}) for i in range(8)] + [("b", 0, 10.0, {"k": "y"})]
+    df = spark.createDataFrame(rows, "service string, ts_ns long, v double, attrs_string map<string,string>")
+    got = {(r["service"], r["ts"]): r["value"] for r in signal_aggregate(df, ["service"], "count", step_s=3600).collect()}
+    assert got[("a", 0)] == 2.0 and got[("b", 0)] == 1.0 and len(got) == 5
+    rate = {r["service"]: r["value"] for r in signal_aggregate(df, ["service"], "rate", step_s=60, table=True, per_minute=True).collect()}
+    assert rate == {"a": 8.0, "b": 1.0}
+    p50 = {r["service"]: r["value"] for r in signal_aggregate(df, ["service"], "p50", F.col("v"), table=True).collect()}
+    assert p50["a"] == 3.5
+    rs = {(r["service"], r["ts"]): r["value"] for r in signal_aggregate(df, ["service"], "rate_sum", F.col("v"), step_s=3600).collect()}
+    assert rs[("a", 0)] == pytest.approx(1.0 / 3600)
+    assert df.where(require_keys([("attrs_string", "k")])).count() == 5
