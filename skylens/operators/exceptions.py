@@ -93,20 +93,46 @@ def exception_latest(exceptions: DataFrame) -> DataFrame:
     return newest.select(*GROUP_KEYS, "_x.ts_ns", "_x.trace_id", "_x.span_id", "_x.stacktrace")
 
 
-def exception_neighbours(exceptions: DataFrame) -> DataFrame:
-    """Previous and next occurrence of each occurrence within its group."""
+def exception_neighbours(exceptions: DataFrame, bucket_ns: int = 3_600_000_000_000) -> DataFrame:
+    """Previous and next occurrence of each occurrence within its group.
+
+    Order within a group is (ts_ns, trace_id, span_id). The neighbours are
+    found per (group, time bucket) with a window, so even a group holding most
+    occurrences is spread over its buckets; the first and last occurrence of
+    each bucket take their outer neighbour from the adjacent non-empty bucket,
+    read from a summary with one row per group and bucket.
+    """
     occ = exceptions.select(*GROUP_KEYS, "ts_ns", "trace_id", "span_id").dropDuplicates(
         ["service", "type", "message", "ts_ns", "trace_id", "span_id"]
     )
-    w = Window.partitionBy(*GROUP_KEYS).orderBy("ts_ns", "trace_id", "span_id")
-    return occ.select(
-        "trace_id",
-        "span_id",
-        "ts_ns",
-        F.lag("span_id").over(w).alias("prev_span_id"),
-        F.lag("ts_ns").over(w).alias("prev_ts_ns"),
-        F.lead("span_id").over(w).alias("next_span_id"),
-        F.lead("ts_ns").over(w).alias("next_ts_ns"),
+    occ = occ.withColumns(
+        {
+            "_g": F.struct(*GROUP_KEYS),
+            "_tb": F.call_function("div", F.col("ts_ns"), F.lit(bucket_ns)),
+            "_k": F.struct("ts_ns", "trace_id", "span_id"),
+        }
+    )
+    w = Window.partitionBy("_g", "_tb").orderBy("_k")
+    inner = occ.select(
+        "_g", "_tb", "_k", F.lag("_k").over(w).alias("_prev"), F.lead("_k").over(w).alias("_next")
+    )
+    edges = occ.groupBy("_g", "_tb").agg(F.min("_k").alias("_first"), F.max("_k").alias("_last"))
+    # One row per group and bucket: bounded by the time range, not by the rows.
+    wb = Window.partitionBy("_g").orderBy("_tb")
+    edges = edges.select(
+        "_g", "_tb", F.lag("_last").over(wb).alias("_bucket_prev"), F.lead("_first").over(wb).alias("_bucket_next")
+    )
+    out = inner.join(edges, ["_g", "_tb"])
+    prev = F.coalesce(F.col("_prev"), F.col("_bucket_prev"))
+    nxt = F.coalesce(F.col("_next"), F.col("_bucket_next"))
+    return out.select(
+        F.col("_k.trace_id").alias("trace_id"),
+        F.col("_k.span_id").alias("span_id"),
+        F.col("_k.ts_ns").alias("ts_ns"),
+        prev["span_id"].alias("prev_span_id"),
+        prev["ts_ns"].alias("prev_ts_ns"),
+        nxt["span_id"].alias("next_span_id"),
+        nxt["ts_ns"].alias("next_ts_ns"),
     )
 
 
