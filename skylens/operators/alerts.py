@@ -187,11 +187,14 @@ def notifications(history: DataFrame, end_ms: int, resend_s: int) -> DataFrame:
     """Notifications due: 'firing' at a run start, 'resend' every resend_s within it, 'resolved' at its end."""
     h = history.select("rule_id", "fingerprint", "ts_ms", "state")
     w = Window.partitionBy("rule_id", "fingerprint").orderBy("ts_ms", "state")
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # Later rows are the preceding ones in descending order: a running frame, linear in the rows.
+    later = Window.partitionBy("rule_id", "fingerprint").orderBy(F.col("ts_ms").desc(), F.col("state").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     marked = h.select(
         "*",
         F.lag("state").over(w).alias("_prev"),
-        F.min_by(F.struct("ts_ms", "state"), F.when(F.col("state") != "firing", F.col("ts_ms"))).over(after).alias("_next"),
+        F.min(F.when(F.col("state") != "firing", F.struct("ts_ms", "state"))).over(later).alias("_next"),
     )
     starts = marked.where((F.col("state") == "firing") & (F.col("_prev").isNull() | (F.col("_prev") != "firing")))
     starts = starts.select(
@@ -242,11 +245,13 @@ def state_intervals(history: DataFrame, end_ms: int) -> DataFrame:
 def firing_resolutions(history: DataFrame) -> DataFrame:
     """Each firing time of a rule with the earliest later resolution (NULL if none)."""
     ch = overall_changes(history)
-    w = Window.partitionBy("rule_id").orderBy("ts_ms").rangeBetween(1, Window.unboundedFollowing)
     marked = ch.groupBy("rule_id", "ts_ms").agg(
         F.bool_or(F.col("overall_state") == "firing").alias("_fire"),
         F.bool_or(F.col("overall_state") == "inactive").alias("_res"),
     )
+    # One row per time, so the rows before the current one in descending order
+    # are exactly the later times: a running frame, linear in the rows.
+    w = Window.partitionBy("rule_id").orderBy(F.col("ts_ms").desc()).rowsBetween(Window.unboundedPreceding, -1)
     marked = marked.withColumn("resolved_ms", F.min(F.when(F.col("_res"), F.col("ts_ms"))).over(w))
     return marked.where(F.col("_fire")).select("rule_id", F.col("ts_ms").alias("fired_ms"), "resolved_ms")
 
