@@ -16,7 +16,7 @@ from skylens.functions.fields import attr_str, has_key
 from skylens.functions.stats import approx_pct, count_if, exact_percentiles, safe_div
 from skylens.functions.timefn import bucket_ms_of_ns, idiv
 from skylens.operators.traces import distinct_spans, is_root
-from skylens.session import checkpoint_dir
+from skylens.session import store
 
 # Latency histogram bounds (ms) of derived span metrics; +Inf is implied last.
 SPAN_LATENCY_BOUNDS_MS = [0.1, 1, 2, 6, 10, 50, 100, 250, 500, 1000, 1400, 2000, 5000, 10000, 20000, 50000, 60000]
@@ -105,8 +105,7 @@ def dependency_graph(spans: DataFrame, range_s: float, store_edges: bool = False
     names = [f"p{int(q * 100)}_ms" for q in qs]
     edges = linked.select(F.col("parent_service").alias("caller"), F.col("service").alias("callee"), "duration_ns", "has_error")
     if store_edges:
-        checkpoint_dir(spans.sparkSession)
-        edges = edges.checkpoint()
+        edges = store(edges)
     sums = {"calls": F.lit(1), "_err": F.coalesce(F.col("has_error"), F.lit(False)).cast("long")}
     agg = exact_percentiles(edges, ["caller", "callee"], duration_ms(), qs, names, sums)
     return agg.select(

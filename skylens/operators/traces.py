@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylens.functions.fields import attr_num
-from skylens.session import checkpoint_dir
+from skylens.session import store
 
 
 def is_root(parent: str = "parent_span_id") -> Column:
@@ -113,7 +113,8 @@ def trace_tree(spans: DataFrame, max_rounds: int | None = None) -> DataFrame:
     Each span starts with a pointer to its parent. Every round replaces the
     pointer by the pointer's pointer and adds up the hop counts, so a chain of
     length L resolves in ceil(log2 L) rounds of one distributed join each,
-    whatever the size of a trace. A span whose parent is absent hangs under a
+    whatever the size of a trace. Each round's table is kept in the
+    checkpoint folder, so the lineage stays one round long. A span whose parent is absent hangs under a
     placeholder (depth 0) for the missing id. Spans that never reach a root
     sit on or below a parent cycle and get NULL depth and root.
     """
@@ -133,8 +134,7 @@ def trace_tree(spans: DataFrame, max_rounds: int | None = None) -> DataFrame:
             (is_root() | F.col("_parent_present").isNull()).alias("done"),
         )
     )
-    checkpoint_dir(spark)
-    state = state.checkpoint()
+    state = store(state)
     if max_rounds is None:
         largest = state.groupBy("trace_id").count().agg(F.max("count")).first()[0] or 1
         max_rounds = int(math.ceil(math.log2(largest + 1))) + 1
@@ -158,7 +158,7 @@ def trace_tree(spans: DataFrame, max_rounds: int | None = None) -> DataFrame:
             F.when(F.col("t_done"), F.col("t_root")).alias("root"),
             F.coalesce(F.col("t_done"), F.lit(False)).alias("done"),
         )
-        state = state.where(F.col("done")).unionByName(stepped).checkpoint()
+        state = store(state.where(F.col("done")).unionByName(stepped))
     return state.select(
         "trace_id",
         "span_id",

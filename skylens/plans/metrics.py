@@ -10,6 +10,7 @@ from skylens.functions.stats import exact_percentiles, join_on_keys
 from skylens.functions.timefn import HOUR_S, SIX_HOURS_S, bucket_ms_of_ns, epoch_ms
 from skylens.operators import metrics as mt
 from skylens.operators import series as sr
+from skylens.session import store
 from skylens.sources import tables
 
 RANGE_START = "2026-03-01"
@@ -235,8 +236,15 @@ def _hourly_span_counts(spans: DataFrame, by, where=None) -> DataFrame:
 def formula_series(spark: SparkSession, base: str) -> DataFrame:
     """Error % per service and kind: hourly error spans * 100 / hourly spans of the service."""
     spans = tables.spans(spark, base).where(F.col("service").isNotNull())
-    a = _hourly_span_counts(spans, ["service", "kind"], F.col("has_error"))
-    b = _hourly_span_counts(spans, ["service"])
+    # Both operands come from one small hourly aggregate, stored once: the
+    # formula reads its operands several times and should not rescan the spans.
+    hourly = store(
+        spans.groupBy("service", "kind", bucket_ms_of_ns("ts_ns", HOUR_S).alias("ts")).agg(
+            F.count(F.lit(1)).cast("double").alias("_all"), F.count_if(F.col("has_error")).cast("double").alias("_err")
+        )
+    )
+    a = hourly.where(F.col("_err") > 0).select("service", "kind", "ts", F.col("_err").alias("value"))
+    b = hourly.groupBy("service", "ts").agg(F.sum("_all").alias("value"))
     out = sr.formula_default_zero(a, b, ["service", "kind"], ["service"], lambda x, y: F.try_divide(x * 100.0, y))
     return out.select("service", "kind", "ts", "value")
 

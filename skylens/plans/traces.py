@@ -17,7 +17,7 @@ from skylens.functions.timefn import DAY_S, SIX_HOURS_S, epoch_ms
 from skylens.operators import exceptions as exc
 from skylens.operators import services as svc
 from skylens.operators import traces as tr
-from skylens.session import checkpoint_dir
+from skylens.session import store
 from skylens.sources import tables
 
 # The standard reporting range: 14 days of data, 2026-03-01 to 2026-03-15 UTC.
@@ -86,8 +86,7 @@ def _entry_operations(spark: SparkSession, spans: DataFrame) -> DataFrame:
     The table is small (one row per service and operation) but costs a self-join
     of all spans; storing it lets every later step read it instead.
     """
-    checkpoint_dir(spark)
-    return svc.top_level_operations(spans).select("service", "name").checkpoint()
+    return store(svc.top_level_operations(spans).select("service", "name"))
 
 
 def service_overview(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results (time zone) or that every job wants (AQE).
 REQUIRED_CONF = {
@@ -67,3 +68,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("ERROR")
     return prepare(spark)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the checkpoint folder; later steps read it from there.
+
+    A plain ``checkpoint()`` computes its input twice (once for the job, once
+    to write the files); caching it for the duration of the write avoids that.
+    The result survives the loss of any executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
