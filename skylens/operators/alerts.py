@@ -427,3 +427,69 @@ def rule_evaluations(rules: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     """Evaluation times of every rule: start + k * every_s within [start, end)."""
     seq = F.sequence(F.lit(start_ms), F.lit(end_ms - 1), F.col("every_s").cast("long") * F.lit(1000))
     return rules.select("rule_id", F.explode(seq).alias("t"))
+
+
+def window_occurrences(windows: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+    """Maintenance occurrences (window_id, rule_ids, occ_start_ms, occ_end_ms) that touch [start, end).
+
+    Fixed windows give one occurrence; recurring ones one per local day that
+    their repeat rule selects, starting at the clock time of start_time and
+    lasting duration_s. Rows grow with the calendar range, not with the data.
+    """
+    tz = F.col("timezone")
+    fixed = windows.where(F.col("recurrence").isNull() & F.col("start_local").isNotNull()).select(
+        "window_id",
+        "rule_ids",
+        _utc_ms(F.to_timestamp("start_local"), tz).alias("occ_start_ms"),
+        _utc_ms(F.to_timestamp("end_local"), tz).alias("occ_end_ms"),
+    )
+    rec = windows.where(F.col("recurrence").isNotNull())
+    start = F.to_timestamp(F.col("recurrence.start_time"))
+    end = F.to_timestamp(F.col("recurrence.end_time"))
+    dur = F.col("recurrence.duration_s")
+    back_days = F.ceil(dur / F.lit(86400)).cast("int") + 1
+    lo = F.greatest(F.to_date(start), F.date_sub(F.to_date(F.timestamp_millis(F.lit(start_ms))), back_days))
+    hi = F.date_add(F.to_date(F.timestamp_millis(F.lit(end_ms))), 1)
+    days = rec.select("*", F.explode(F.sequence(lo, hi)).alias("_d"))
+    clock = F.date_format(start, "HH:mm:ss")
+    occ_local = F.to_timestamp(F.concat(F.date_format("_d", "yyyy-MM-dd"), F.lit(" "), clock))
+    weekday = F.lower(F.date_format("_d", "EEEE"))
+    repeat_on = F.transform(F.col("recurrence.repeat_on"), lambda x: F.lower(x))
+    on_day = (
+        F.when(F.col("recurrence.repeat_type") == "daily", F.lit(True))
+        .when(
+            F.col("recurrence.repeat_type") == "weekly",
+            F.when(F.size(repeat_on) > 0, F.array_contains(repeat_on, weekday)).otherwise(weekday == F.lower(F.date_format(start, "EEEE"))),
+        )
+        .when(F.col("recurrence.repeat_type") == "monthly", F.dayofmonth("_d") == F.dayofmonth(start))
+        .otherwise(F.lit(False))
+    )
+    valid = on_day & (end.isNull() | (occ_local <= end))
+    recurring = days.where(valid).select(
+        "window_id",
+        "rule_ids",
+        _utc_ms(occ_local, tz).alias("occ_start_ms"),
+        (_utc_ms(occ_local, tz) + dur * F.lit(1000)).alias("occ_end_ms"),
+    )
+    occ = fixed.unionByName(recurring)
+    return occ.where((F.col("occ_end_ms") > start_ms) & (F.col("occ_start_ms") < end_ms))
+
+
+def suppressed_counts(rules: DataFrame, windows: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+    """Per rule and window, the evaluations (start + k * every_s in [start, end)) strictly inside an occurrence.
+
+    Only the suppressed evaluation times are generated, inside each
+    occurrence, so the work is proportional to what is skipped.
+    """
+    occ = window_occurrences(windows, start_ms, end_ms)
+    pairs = window_pairs(occ, rules.select("rule_id"))
+    # Maintenance windows and rules are small configuration tables.
+    j = pairs.join(F.broadcast(rules.select("rule_id", "every_s")), "rule_id")
+    step = F.col("every_s").cast("long") * F.lit(1000)
+    base = F.lit(start_ms)
+    lo = F.greatest(F.col("occ_start_ms"), F.lit(start_ms - 1))
+    first = base + (F.floor((lo - base) / step).cast("long") + 1) * step
+    upper = F.least(F.col("occ_end_ms"), F.lit(end_ms)) - 1
+    last = base + F.floor((upper - base) / step).cast("long") * step
+    times = j.where(first <= last).select("rule_id", "window_id", F.explode(F.sequence(first, last, step)).alias("t"))
+    return times.distinct().groupBy("rule_id", "window_id").agg(F.count(F.lit(1)).alias("skipped"))

@@ -60,9 +60,8 @@ def alert_notifications(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_maintenance(spark: SparkSession, base: str) -> DataFrame:
     """Evaluations of each rule suppressed by each maintenance window over the 14 days."""
-    evals = al.rule_evaluations(tables.alert_rules(spark, base), epoch_ms(START), epoch_ms(END))
-    hits = al.suppressed_evaluations(evals, tables.maintenance_windows(spark, base))
-    return hits.groupBy("rule_id", "window_id").agg(F.count(F.lit(1)).alias("skipped"))
+    rules = tables.alert_rules(spark, base)
+    return al.suppressed_counts(rules, tables.maintenance_windows(spark, base), epoch_ms(START), epoch_ms(END))
 
 
 def _two_decimals(c):
