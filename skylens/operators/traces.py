@@ -170,25 +170,31 @@ def trace_tree(spans: DataFrame, max_rounds: int | None = None) -> DataFrame:
 def trace_neighbourhood(
     spans: DataFrame,
     targets: DataFrame,
-    tree: DataFrame,
+    tree: DataFrame | None = None,
     levels_up: int = 5,
     levels_down: int = 5,
     budget: int = 500,
 ) -> DataFrame:
     """Spans around target spans: ancestors with their children, then descendants.
 
-    ``tree`` is the output of :func:`trace_tree`. Ancestors are found by
-    walking parent links up to ``levels_up`` times; their children are the
-    siblings along the path. Descendants are found walking down up to
-    ``levels_down`` levels. Per target, rows are ranked ancestors first
+    Ancestors are found by walking parent links up to ``levels_up`` times;
+    their children are the siblings along the path. Descendants are found
+    walking down up to ``levels_down`` levels. ``level`` is relative to the
+    target (negative above it). Per target, rows are ranked ancestors first
     (nearest first), then siblings, then descendants (shallowest first), and
-    the first ``budget`` are kept.
+    the first ``budget`` are kept. Only the traces holding a target are
+    walked; their spans are stored once for the walk. With ``tree`` (the
+    output of :func:`trace_tree`) the absolute depth is added.
     """
-    nodes = distinct_spans(spans).select("trace_id", "span_id", "parent_span_id", "service", "name", "ts_ns", "duration_ns")
-    links = nodes.select("trace_id", "span_id", "parent_span_id")
     t = targets.select("trace_id", F.col("span_id").alias("target_span_id")).distinct()
+    nodes = store(
+        distinct_spans(spans.join(t.select("trace_id").distinct(), "trace_id", "left_semi")).select(
+            "trace_id", "span_id", "parent_span_id", "service", "name", "ts_ns", "duration_ns"
+        )
+    )
+    links = nodes.select("trace_id", "span_id", "parent_span_id")
 
-    # Walk up: level 1 is the parent, level k the k-th ancestor.
+    # Walk up: level -1 is the parent, level -k the k-th ancestor.
     up_frames = []
     frontier = t.join(links.withColumnRenamed("span_id", "target_span_id"), ["trace_id", "target_span_id"]).select(
         "trace_id", "target_span_id", F.col("parent_span_id").alias("span_id")
@@ -203,12 +209,15 @@ def trace_neighbourhood(
     for f in up_frames[1:]:
         ancestors = ancestors.unionByName(f)
 
+    # Children of every ancestor id, including a missing parent (the placeholder of the tree).
     siblings = (
         ancestors.select("trace_id", "target_span_id", F.col("span_id").alias("parent_span_id"), "level")
         .join(links, ["trace_id", "parent_span_id"])
         .select("trace_id", "target_span_id", "span_id", (F.col("level") + 1).alias("level"))
         .withColumn("kind", F.lit(1))
     )
+    # Only ancestors that exist in the trace are output (a missing parent is not a span).
+    ancestors = ancestors.join(links.select("trace_id", "span_id"), ["trace_id", "span_id"], "left_semi")
 
     down_frames = []
     frontier = t.select("trace_id", "target_span_id", F.col("target_span_id").alias("parent_span_id"))
@@ -232,9 +241,12 @@ def trace_neighbourhood(
     picked = picked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     order = Window.partitionBy("trace_id", "target_span_id").orderBy("kind", F.abs("level"), "span_id")
     ranked = picked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= budget)
-    return ranked.join(nodes, ["trace_id", "span_id"]).join(
-        tree.select("trace_id", "span_id", "depth"), ["trace_id", "span_id"], "left"
-    ).select("trace_id", "target_span_id", "rank", "span_id", "parent_span_id", "level", "depth", "service", "name", "ts_ns", "duration_ns")
+    out = ranked.join(nodes, ["trace_id", "span_id"])
+    cols = ["trace_id", "target_span_id", "rank", "span_id", "parent_span_id", "level", "service", "name", "ts_ns", "duration_ns"]
+    if tree is not None:
+        out = out.join(tree.select("trace_id", "span_id", "depth"), ["trace_id", "span_id"], "left")
+        cols.insert(6, "depth")
+    return out.select(*cols)
 
 
 def trace_logs(spans: DataFrame, logs: DataFrame) -> DataFrame:

@@ -51,8 +51,7 @@ def trace_neighbourhood(spark: SparkSession, base: str) -> DataFrame:
     """Neighbourhood of every error span: 5 levels up and down, 500 spans each."""
     spans = tables.spans(spark, base)
     targets = spans.where(F.col("has_error")).select("trace_id", "span_id")
-    tree = tr.trace_tree(spans)
-    return tr.trace_neighbourhood(spans, targets, tree, levels_up=5, levels_down=5, budget=500)
+    return tr.trace_neighbourhood(spans, targets, levels_up=5, levels_down=5, budget=500)
 
 
 def trace_logs(spark: SparkSession, base: str) -> DataFrame:
