@@ -8,14 +8,26 @@ from pyspark.sql import functions as F
 from skylens.session import prepare
 
 
-def write_signal(df: DataFrame, path: str, mode: str = "append", partition_by: str | None = "date", sort_by: tuple[str, ...] = ()) -> None:
+def write_signal(
+    df: DataFrame,
+    path: str,
+    mode: str = "append",
+    partition_by: str | None = "date",
+    sort_by: tuple[str, ...] = (),
+    bloom_columns: tuple[str, ...] = ("trace_id",),
+) -> None:
     """Write a signal table as Parquet, partitioned by day.
 
     Rows are sorted within each output file by ``sort_by`` so that Parquet
-    min/max statistics can skip row groups on time and id filters.
+    min/max statistics can skip row groups on time and id filters; columns in
+    ``bloom_columns`` get Parquet Bloom filters, so lookups of one trace id
+    skip the row groups that cannot hold it.
     """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     writer = out.write.mode(mode)
+    for column in bloom_columns:
+        if column in df.columns:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
