@@ -18,17 +18,26 @@ APP_LEVEL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:,\d+)? (\S+)"
 SYSLOG_LINE = r"(?s)^([A-Z][a-z]{2}) +(\d{1,2}) (\d{2}:\d{2}:\d{2}) (\S+) docker/([^\[\s]+)\[(\d+)\]: (.*)$"
 
 
-def assemble_records(lines: DataFrame, start_pattern: str) -> DataFrame:
+def assemble_records(lines: DataFrame, start_pattern: str, block_lines: int = 100_000) -> DataFrame:
     """Group file lines into records: a line matching ``start_pattern`` opens a record.
 
-    Lines before a file's first start line form one record of their own. The
-    window is per file, ordered by line number; records are rebuilt with one
-    aggregation, so a record's lines never leave the file's partition.
+    Lines before a file's first start line form one record of their own. Each
+    line's record is the latest start line at or before it. That running
+    maximum is taken within blocks of ``block_lines`` lines of a file, and a
+    block's lines before its first start take the last start of the earlier
+    blocks from a summary with one row per block, so a very large file is
+    spread over many tasks. Records are then rebuilt with one aggregation.
     """
     clean = lines.select("file_path", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
     is_start = F.coalesce(F.col("line").rlike(start_pattern), F.lit(False))
-    w = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = clean.withColumn("_start", F.max(F.when(is_start, F.col("line_no"))).over(w))
+    clean = clean.withColumns({"_is_start": is_start, "_block": F.call_function("div", F.col("line_no"), F.lit(block_lines))})
+    w = Window.partitionBy("file_path", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = clean.withColumn("_local", F.max(F.when(F.col("_is_start"), F.col("line_no"))).over(w))
+    blocks = clean.groupBy("file_path", "_block").agg(F.max(F.when(F.col("_is_start"), F.col("line_no"))).alias("_last"))
+    # One row per block of a file: the last start line of all earlier blocks.
+    wb = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_path", "_block", F.max("_last").over(wb).alias("_carry"))
+    tagged = local.join(blocks, ["file_path", "_block"]).withColumn("_start", F.coalesce(F.col("_local"), F.col("_carry")))
     rec = tagged.groupBy("file_path", "_start").agg(
         F.min("line_no").alias("first_line_no"),
         F.count(F.lit(1)).alias("n_lines"),
