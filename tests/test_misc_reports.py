@@ -118,3 +118,25 @@ def test_sketch_quantile_report_is_within_one_percent(spark, sf001, q):
         got = r["p50"] if q == 0.5 else r["p99"]
         assert abs(got - x) <= 0.01 * abs(x) + 1e-12
         assert r["n"] == len(vals)
+
+
+def test_span_metrics_as_delta_samples(spark, sf001):
+    spans = spark.read.parquet(f"{sf001}/spans.parquet")
+    metrics = svc.span_metrics(spans)
+    samples = svc.span_metrics_as_samples(metrics)
+    calls = samples.where(F.col("metric") == "span_calls_total").agg(F.sum("value")).first()[0]
+    inf = samples.where((F.col("metric") == "span_latency_bucket") & (F.col("labels")["le"] == "+Inf")).agg(F.sum("value")).first()[0]
+    assert calls == inf == spans.count()
+    les = {r[0] for r in samples.where(F.col("metric") == "span_latency_bucket").select(F.col("labels")["le"]).distinct().collect()}
+    assert les == {"0.1", "1", "2", "6", "10", "50", "100", "250", "500", "1000", "1400", "2000", "5000", "10000", "20000", "50000", "60000", "+Inf"}
+    per_fp = samples.groupBy("fingerprint").agg(F.countDistinct("metric", F.to_json("labels")).alias("n"))
+    assert per_fp.where(F.col("n") > 1).count() == 0
+
+
+def test_series_from_ingested_samples(spark, sf001):
+    from skylens.sources import otlp
+
+    rows, _ = otlp.metrics_from_batches(spark.read.parquet(f"{sf001}/otlp_batches.parquet"))
+    series = otlp.series_from_samples(rows)
+    assert series.count() == rows.select("fingerprint").distinct().count()
+    assert series.where(F.col("labels")["__name__"] != F.col("metric")).count() == 0
