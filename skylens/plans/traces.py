@@ -210,3 +210,30 @@ def exception_group_count(spark: SparkSession, base: str) -> DataFrame:
         contains_ci(F.col("type"), "timeout"), F.lit(False)
     )
     return exc.exception_group_count(found, where)
+
+
+# The older span tag filter set: starts-with and its negation besides the usual operators.
+SPAN_TAG_FILTERS = [
+    ("t1", None, "name", "startswith", "GET ", "string"),
+    ("t2", None, "name", "nstartswith", "GET ", "string"),
+    ("t3", "attrs_string", "http.route", "startswith", "/api/cart", "string"),
+    ("t4", "attrs_string", "http.route", "nstartswith", "/api/cart", "string"),
+    ("t5", "attrs_string", "peer.service", "in", ["payment", "inventory"], "string"),
+    ("t6", "attrs_number", "http.status_code", ">=", 400.0, "float64"),
+]
+
+
+def span_tag_filters(spark: SparkSession, base: str) -> DataFrame:
+    """Spans matched by each filter of the older tag filter set (a missing attribute compares as '' or 0)."""
+    from skylens.functions.fields import compare
+
+    spans = tables.spans(spark, base)
+    counts = []
+    for name, map_col, key, op, literal, dtype in SPAN_TAG_FILTERS:
+        if map_col is None:
+            pred = F.coalesce(compare(F.col(key), op, literal), F.lit(False))
+        else:
+            pred = map_filter_item(map_col, key, op, literal, dtype=dtype, missing="default")
+        counts.append(F.count_if(pred).alias(name))
+    stack = ", ".join(f"'{n}', {n}" for n, *_ in SPAN_TAG_FILTERS)
+    return spans.agg(*counts).selectExpr(f"stack({len(SPAN_TAG_FILTERS)}, {stack}) as (filter, matches)")
