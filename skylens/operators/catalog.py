@@ -153,3 +153,20 @@ def filter_by_resources(df: DataFrame, resources: DataFrame, where: Column, grou
         ok = ok & F.map_contains_key(F.col("labels"), F.lit(k))
     fps = resources.where(ok).select("resource_fingerprint").distinct()
     return df.join(fps, "resource_fingerprint", "left_semi")
+
+
+def metric_temporality(series: DataFrame) -> DataFrame:
+    """Temporality chosen per metric (Delta if any registration says so, else Cumulative, else
+    Unspecified) with the number of registrations of each kind, so disagreements are visible."""
+    agg = series.groupBy("metric").agg(
+        F.count_if(F.col("temporality") == "Delta").alias("delta_rows"),
+        F.count_if(F.col("temporality") == "Cumulative").alias("cumulative_rows"),
+        F.count_if(~F.col("temporality").isin("Delta", "Cumulative")).alias("other_rows"),
+    )
+    chosen = (
+        F.when(F.col("delta_rows") > 0, F.lit("Delta"))
+        .when(F.col("cumulative_rows") > 0, F.lit("Cumulative"))
+        .otherwise(F.lit("Unspecified"))
+    )
+    mixed = ((F.col("delta_rows") > 0).cast("int") + (F.col("cumulative_rows") > 0).cast("int") + (F.col("other_rows") > 0).cast("int")) > 1
+    return agg.select("metric", chosen.alias("temporality"), mixed.alias("conflicting"), "delta_rows", "cumulative_rows", "other_rows")

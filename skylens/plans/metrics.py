@@ -335,3 +335,10 @@ def normalize_labels(spark: SparkSession, base: str) -> DataFrame:
 
     s = _series(spark, base)
     return s.select("metric", "fingerprint", "ts_ms", normalize_label_keys(F.col("labels")).alias("labels"))
+
+
+def metric_temporality(spark: SparkSession, base: str) -> DataFrame:
+    """Temporality chosen per metric, flagging metrics whose registrations disagree."""
+    from skylens.operators.catalog import metric_temporality as temporality
+
+    return temporality(_series(spark, base))
