@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results (time zone) or that every job wants (AQE).
@@ -30,22 +29,23 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster.
+    """The shared folder for intermediate tables, as named by ``spark.checkpoint.dir``.
 
-    On a cluster ``spark.checkpoint.dir`` must point at shared storage; it is
-    read from the session. Only when it is unset (local runs and tests) a
-    fresh local folder is created and registered.
+    Only a local session may leave it unset and gets a fresh local folder. On a
+    cluster the executors couldn't read each other's files there, so a
+    ``RuntimeError`` says what to set.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir() or conf
-    local = tempfile.mkdtemp(prefix="skylens-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError(f"set spark.checkpoint.dir to a folder that all machines share (master: {master})")
+        folder = tempfile.mkdtemp(prefix="skylens-ckpt-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -54,31 +54,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + "/" + name + "-" + os.urandom(6).hex()
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for tests and the command line."""
-    spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("skylens")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
-    spark.sparkContext.setLogLevel("ERROR")
-    return prepare(spark)
+def store(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once to a table in the shared folder and return that table.
 
-
-def store(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the checkpoint folder; later steps read it from there.
-
-    A plain ``checkpoint()`` computes its input twice (once for the job, once
-    to write the files); caching it for the duration of the write avoids that.
-    The result survives the loss of any executor.
+    Later steps read the table, so that they survive the loss of any executor
+    and don't compute ``df`` again. Spark removes it when the session's JVM ends.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    folder = scratch_dir(spark, name)
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
