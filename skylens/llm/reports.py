@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylens.llm import near_duplicates
+from skylens.llm import near_duplicates, packing
 from skylens.session import prepare
 
 
@@ -15,3 +15,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, with the first one kept."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), k=3, percent=85)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences of at most 1024, in as few as best-fit finds."""
+    return packing.pack_documents(_table(spark, folder, "documents"))
