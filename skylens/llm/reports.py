@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylens.llm import near_duplicates, packing
+from skylens.llm import near_duplicates, packing, repeated_lines
 from skylens.session import prepare
 
 
@@ -20,3 +20,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences of at most 1024, in as few as best-fit finds."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document less the passages that an earlier document already has."""
+    return repeated_lines.without_repeated_lines(_table(spark, folder, "documents"))
