@@ -1,6 +1,6 @@
 """Passages that an earlier document already has, found by aligning the lines of both.
 
-A line ends at a line break, at the end of a sentence, or after ``RUN`` words.
+A line ends at a line break, at a stop or comma, or after ``RUN`` words.
 Its key is the hash of ``RUN`` words from its start on, running over into the
 lines below, so that short lines that everyone uses don't make documents partners:
 keys are rare unless a whole passage repeats. Every document is aligned with the
@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from skylens.llm import texts
 
-RUN = 16
+RUN = 12
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[10, 13]] = True
 _STOP = np.zeros(256, bool)
-_STOP[list(b".!?")] = True
+_STOP[list(b".!?,;:")] = True
 
 
 def _lines(part: texts.Slice) -> tuple[texts.Words, np.ndarray, np.ndarray]:
@@ -39,7 +39,8 @@ def _lines(part: texts.Slice) -> tuple[texts.Words, np.ndarray, np.ndarray]:
         return w, np.empty(0, np.int64), np.empty(0, np.int64)
     begins = np.zeros(n, bool)
     breaks = np.concatenate([[0], np.cumsum(_BREAK[part.data])])
-    begins[1:] = (breaks[w.start[1:]] > breaks[w.end[:-1]]) | _STOP[part.data[w.end[:-1] - 1]]
+    stop = _STOP[part.data[w.end[:-1] - 1]] & ~_STOP[part.data[np.maximum(w.end[:-1] - 2, 0)]]
+    begins[1:] = (breaks[w.start[1:]] > breaks[w.end[:-1]]) | stop
     begins |= w.hash % np.uint64(2 * RUN) == 0  # text without line breaks and stops has lines too
     begins[w.bounds[:-1][np.diff(w.bounds) > 0]] = True
     at = np.arange(n)
@@ -52,6 +53,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in texts.slices(batch.column("text")):
             w, start, keys = _lines(part)
+            # Of lines that a document repeats, the first one is aligned.
+            _, once = np.unique(keys.view(np.uint64) ^ texts.mix(w.document[start].astype(np.uint64)), return_index=True)
+            start, keys = start[once], keys[once]
             document = w.document[start]
             ids = batch.column("doc_id").slice(part.first, len(part)).take(pa.array(document))
             yield pa.record_batch([pa.array(keys), ids, pa.array((start - w.bounds[document]).astype(np.int32))], ["key", "doc_id", "word"])
@@ -82,15 +86,17 @@ def _without(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
             for d, row in enumerate(rows.tolist()):
                 a, b = int(w.bounds[d]), int(w.bounds[d + 1])
                 low, high = np.searchsorted(start, (a, b))
-                own = dict(zip((start[low:high] - a).tolist(), keys[low:high].tolist(), strict=True))
+                lines, found = start[low:high] - a, keys[low:high]
+                own, common = dict(zip(lines.tolist(), found.tolist(), strict=True)), set()
                 by_owner = defaultdict(list)
                 for line in shared[row].as_py():
                     if own.get(line["word"]) == line["key"]:
                         by_owner[line["owner"]].append((line["word"], line["at"]))
                 gone = np.zeros(b - a + 2, np.int8)
                 for pairs in by_owner.values():
-                    for word in aligned(pairs):
-                        gone[word + 1 : word + RUN + 1] = 1
+                    common.update(own[word] for word in aligned(pairs))
+                for word in lines[np.isin(found, list(common))]:
+                    gone[word + 1 : word + RUN + 1] = 1
                 edges = np.diff(gone)
                 blocks = [(x, y) for x, y in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1), strict=True) if y - x >= least]
                 if blocks:
@@ -108,16 +114,17 @@ def without_repeated_lines(docs: DataFrame, least: int = 2 * RUN) -> DataFrame:
 
     A block goes if at least ``least`` words of it repeat, in the same order, in a
     document of smaller doc_id; what an aligned line shares is known in steps of a
-    line, so up to a line may stay at a block's edge. Texts without such blocks,
+    line, so up to a line may stay at a block's edge. A line that the later document
+    repeats goes each time. Texts without such blocks,
     null texts and rows without doc_id come back as they are; a copy comes back
     empty. Rows with the same doc_id aren't compared with each other.
     """
     names = [c for c in docs.columns if c not in ("text", "words_removed")]
     keys = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_keys, "key long, doc_id long, word int")
-    first = keys.groupBy("key").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
-    shared = keys.join(first, "key").where("doc_id > first.doc_id")
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("owner"), F.min_by("word", "doc_id").alias("at"), F.max("doc_id").alias("last")).where("owner < last")
+    shared = keys.join(first, "key").where("doc_id > owner")
     by_document = shared.groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_list(F.struct("key", "word", F.col("first.doc_id").alias("owner"), F.col("first.word").alias("at"))).alias("shared"))
+        F.collect_list(F.struct("key", "word", "owner", "at")).alias("shared"))
     both = docs.join(by_document, F.col("doc_id") == F.col("_doc"), "left").select(*names, "text", "shared")
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
     return both.mapInArrow(partial(_without, least=least), f"{kinds}, text string, words_removed long").select(*docs.columns, *(["words_removed"] if "words_removed" not in docs.columns else []))
