@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skylens.llm import near_duplicates, packing, repeated_lines
+from skylens.llm import near_duplicates, packing, quality, repeated_lines
+from skylens.llm.learning import fold
 from skylens.session import prepare
 
 
@@ -25,3 +27,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document less the passages that an earlier document already has."""
     return repeated_lines.without_repeated_lines(_table(spark, folder, "documents"))
+
+
+#: A document is predicted to have a label if its score is at least this.
+LIKELY = 0.3
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from four fifths of the labelled documents."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality.learn(docs, labels.where(fold("doc_id", 5) != 0))
+    return _predictions(quality.with_quality(docs.select("doc_id", "text"), model), fold("doc_id", 5) == 0)
+
+
+def _predictions(scored: DataFrame, held_out) -> DataFrame:
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted"))
