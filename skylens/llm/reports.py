@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylens.llm import near_duplicates, packing, quality, repeated_lines
+from skylens.llm import near_duplicates, packing, quality, repeated_lines, toxicity
 from skylens.llm.learning import fold
 from skylens.session import prepare
 
@@ -42,3 +42,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _predictions(scored: DataFrame, held_out) -> DataFrame:
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= LIKELY).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned from three quarters of the labelled documents."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.learn(docs, labels.where(fold("doc_id", 4) != 2))
+    return _predictions(toxicity.with_toxicity(docs.select("doc_id", "text"), model), fold("doc_id", 4) == 2)
