@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylens.llm import near_duplicates, packing, quality, repeated_lines, toxicity
+from skylens.llm import language, near_duplicates, packing, quality, repeated_lines, toxicity
 from skylens.llm.learning import fold
 from skylens.session import prepare
 
@@ -49,3 +49,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     model = toxicity.learn(docs, labels.where(fold("doc_id", 4) != 2))
     return _predictions(toxicity.with_toxicity(docs.select("doc_id", "text"), model), fold("doc_id", 4) == 2)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the documents whose language is known."""
+    docs = _table(spark, folder, "documents")
+    model = language.learn(docs.where(fold("doc_id", 3) != 1))
+    found = language.with_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous")
