@@ -24,8 +24,10 @@ from skylens.llm.learning import labelled, logistic, probability, with_results
 #: At most so many labelled documents are learned from, half of them for the dictionaries and half for the thresholds.
 SAMPLE = 20_000
 WINDOW, ORDINARY_BYTES, TOXIC_BYTES, LEVEL = 40, 8192, 1024, 6
-#: Words with the same first letters tell the same; how sure it must be that toxic documents use them more (in units of log-likelihood).
-STEM, EVIDENCE = 5, 30
+#: Words with the same first letters tell the same. Their evidence (in units of
+#: log-likelihood) must reach a least value and a share of the strongest: copies of
+#: one toxic document make chance words look telling.
+STEM, EVIDENCE, SHARE = 5, 15, 0.05
 
 _PLAIN = str.maketrans(dict.fromkeys(string.punctuation + "\t\n\r\v\f", " "))
 
@@ -83,11 +85,13 @@ def _telling_words(known: DataFrame) -> list[str]:
     stems = words.select("label", F.explode(F.array_distinct(F.transform("words", lambda w: F.substring(w, 1, STEM)))).alias("stem")).where("stem <> ''")
     used = stems.groupBy("stem").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
     ratio = F.log((F.col("a") + 0.5) / (total[0] + 1) * (total[1] + 1) / (F.col("b") + 0.5))
-    telling = used.withColumn("evidence", F.col("a") * ratio).where((ratio > 2) & (F.col("evidence") >= EVIDENCE)).orderBy(F.desc("evidence"), "stem").limit(TOXIC_BYTES // STEM)
-    toxic = words.where("label = 1").select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    best = toxic.join(F.broadcast(telling), F.substring("word", 1, STEM) == F.col("stem")).groupBy("stem", "evidence").agg(F.max(F.struct("n", "word")).alias("x"))
+    telling = used.withColumn("evidence", F.col("a") * ratio).where((ratio > 2) & (F.col("evidence") >= EVIDENCE))
+    rows = telling.orderBy(F.desc("evidence"), "stem").limit(TOXIC_BYTES // STEM).collect()
+    kept = {r["stem"]: r["evidence"] for r in rows if r["evidence"] >= SHARE * rows[0]["evidence"]}
+    toxic = words.where("label = 1").select(F.explode("words").alias("word")).withColumn("stem", F.substring("word", 1, STEM)).where(F.col("stem").isin(list(kept)))
+    best = toxic.groupBy("stem", "word").agg(F.count("*").alias("n")).groupBy("stem").agg(F.max(F.struct("n", "word")).alias("x"))
     out, size = [], 0
-    for row in best.orderBy(F.desc("evidence"), "stem").select("x.word").collect():
+    for row in sorted(best.select("stem", "x.word").collect(), key=lambda r: (-kept[r["stem"]], r["stem"])):
         size += len(row["word"].encode()) + 2
         if size > TOXIC_BYTES:
             break
