@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylens.llm import language, near_duplicates, packing, quality, repeated_lines, toxicity
+from skylens.llm import fingerprints, language, near_duplicates, packing, quality, repeated_lines, toxicity
 from skylens.llm.learning import fold
-from skylens.session import prepare
+from skylens.session import prepare, store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,53 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn(docs.where(fold("doc_id", 3) != 1))
     found = language.with_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def _with_next(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) with next_id and next_text, the document after it by doc_id; the first follows the last.
+
+    Ranges of ids are ordered each by itself. The first document of each range is
+    also given to the range before, so that no range needs another.
+    """
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(ranges)], 100 * ranges)).first()[0]
+    first = sorted(set(cuts or []) | ({docs.agg(F.min("doc_id")).first()[0]} if cuts else set()))
+    starts = F.array(*map(F.lit, first)) if first else F.array().cast("array<bigint>")
+    own = F.size(F.filter(starts, lambda s: s <= F.col("doc_id")))
+    places = [F.struct(own.alias("range"), F.lit(False).alias("copy")), F.when(F.array_contains(starts, F.col("doc_id")), F.struct((own - 1).alias("range"), F.lit(True).alias("copy")))]
+    if first:
+        places.append(F.when(F.col("doc_id") == first[0], F.struct(F.lit(len(first)).alias("range"), F.lit(True).alias("copy"))))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(F.array_compact(F.array(*places))).alias("place")).select("doc_id", "text", "place.*")
+    order = Window.partitionBy("range").orderBy("copy", "doc_id", "text")
+    found = rows.select("doc_id", "text", "copy", F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"))
+    return found.where("not copy").drop("copy")
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy of it, and how near they are.
+
+    The edited copy has its last quarter replaced by the start of the next document.
+    ``near_documents``: for ids divisible by 50, how many documents' fingerprints
+    differ from it in three bits at most, its own included.
+    """
+    docs = _with_next(_table(spark, folder, "documents"))
+    n = F.length("text")
+    quarter = F.floor(n / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
+    docs = docs.select("doc_id", F.xxhash64("text").alias("row"), "text", edited.alias("edited"), "next_id", F.xxhash64("next_text").alias("next_row"))
+    both = docs.select("doc_id", "row", F.explode(F.array(F.struct(F.lit(0).alias("side"), "text"), F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))).alias("x")).select("doc_id", "row", "x.*")
+    found = fingerprints.fingerprints(both, ["doc_id", "row", "side"])
+    pick = lambda side, name: F.max(F.when(F.col("side") == side, F.col("fingerprint"))).alias(name)
+    found = store(found.groupBy("doc_id", "row").agg(pick(0, "fingerprint"), pick(1, "edited_fingerprint")), "fingerprints")
+    about = docs.select("doc_id", "row", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "next_id", "next_row")
+    following = found.select(F.col("doc_id").alias("next_id"), F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
+    near = fingerprints.within(found.where("doc_id % 50 = 0").select(F.col("fingerprint").alias("query")), found)
+    sizes = found.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    near = near.join(sizes, "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg(F.sum("n").alias("near_documents"))
+    found = found.alias("f").join(near.alias("n"), F.expr("f.fingerprint = n.fingerprint and doc_id % 50 = 0"), "left").select("f.*", "near_documents")
+    same = lambda a, b: (F.col(f"a.{a}").eqNullSafe(F.col(f"b.{b}")))
+    rows = about.alias("a").join(found.alias("b"), same("doc_id", "doc_id") & same("row", "row")).select("a.*", "fingerprint", "edited_fingerprint", "near_documents")
+    return rows.join(following, ["next_id", "next_row"], "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"), "near_documents")
