@@ -8,10 +8,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylens.llm import near_duplicates, packing, repeated_lines
+from skylens.llm import near_duplicates, packing, quality, repeated_lines, toxicity
 from skylens.session import prepare, store
 
 
+#: A document has a label if its score is at least this.
+LIKELY = 0.3
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps documents that are likely of good quality, as learned from the labelled ones."""
+    model = quality.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.with_quality(docs, model).where(f"score >= {LIKELY}").select(*docs.columns)
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keeps documents that aren't likely toxic, as learned from the labelled ones."""
+    model = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return toxicity.with_toxicity(docs, model).where(f"score < {LIKELY}").select(*docs.columns)
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes passages that an earlier document has, and documents of which nothing is left."""
     cleaned = repeated_lines.without_repeated_lines(docs)
@@ -30,6 +46,8 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality classifier", drop_low_quality),
+    ("toxicity", drop_toxic),
     ("line dedup", drop_repeated_lines),
     ("MinHash near-dedup", drop_near_duplicates),
     ("best-fit packing", pack),

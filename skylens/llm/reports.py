@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylens.llm import fingerprints, language, near_duplicates, packing, quality, repeated_lines, toxicity
+from skylens.llm import fingerprints, language, near_duplicates, nearest, packing, pieces, quality, repeated_lines, toxicity, web_archive
 from skylens.llm.learning import fold
-from skylens.session import prepare, store
+from skylens.session import prepare, scratch_dir, store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +107,24 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"), "near_documents")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and whether they decode to its text."""
+    return pieces.with_pieces(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to WARC files that hold each payload once, and lists every record as read back."""
+    archive = scratch_dir(spark, "warc")
+    web_archive.write_archive(_table(spark, folder, "pages"), archive)
+    records = store(web_archive.read_archive(spark, archive), "records")
+    rows = web_archive.restored(records, payload=False)
+    return rows.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, in whole steps of 1/64, the 20 others with the highest inner product."""
+    rows = _table(spark, folder, "embeddings")
+    steps = rows.select("vec_id", F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double")).otherwise(F.floor(x.cast("double") * 64).cast("double"))).alias("v"))
+    return nearest.top_products(steps, steps.where("vec_id % 20 = 0"))
