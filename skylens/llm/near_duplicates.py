@@ -9,8 +9,9 @@ documents of similarity s meet in some table with the chance
 above. Candidates are confirmed on their whole shingle sets.
 
 Groups of copies cost what they hold, not its square. Equal sets count as one
-document. In a table, each document is first held against one leader; then only
-documents that are still in different groups are held against each other.
+document. In a table, each document is first held against one leader, and where that
+leaves many groups against others; then only documents that are still in
+different groups are held against each other.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylens.llm import texts
@@ -29,7 +30,13 @@ from skylens.session import store
 
 ROWS, SIZE = 3, 11
 
-_SKETCH = "row long, n_shingles long, same string, u array<long>, v array<long>, signature array<short>"
+#: So many pairs for each row of a table are held against each other at once.
+PAIRS = 4
+
+#: Numbers of 64 bits that tell how far two sets differ at least.
+BITS = 32
+
+_SKETCH = "row long, n_shingles long, same string, u array<long>, v array<long>, bits array<long>"
 
 
 def _shingles(part: texts.Slice, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,15 +62,17 @@ def _sketch(batches: Iterator[pa.RecordBatch], k: int, rows: int, size: int) ->
                 least[:, i] = np.minimum.reduceat(hashes * factor, bounds[full])
             least = texts.mix(least)
             keys = texts.mix((least.reshape(-1, 2 * size, rows) * factors[:rows]).sum(2, dtype=np.uint64) + np.arange(2 * size, dtype=np.uint64)).view(np.int64)
-            u, v, signature, same, count = ([None] * len(part) for _ in range(5))
+            u, v, bits, same, count = ([None] * len(part) for _ in range(5))
             for j, d in enumerate(full):
                 own = np.unique(hashes[bounds[d] : bounds[d + 1]])
                 count[d] = len(own)
                 same[d] = f"{int(own.sum()):x}.{int(texts.mix(own).sum()):x}"
-                u[d], v[d], signature[d] = keys[j, :size], keys[j, size:], least[j].astype(np.uint16).view(np.int16)
+                u[d], v[d] = keys[j, :size], keys[j, size:]
+                odd = np.bincount((own % np.uint64(64 * BITS)).astype(np.int64), minlength=64 * BITS) & 1
+                bits[d] = np.packbits(odd.astype(np.uint8)).view(np.int64)
             yield pa.record_batch(
-                [batch.column("row").slice(part.first, len(part)), pa.array([c or 0 for c in count], pa.int64()), pa.array(same, pa.string()), pa.array(u, pa.list_(pa.int64())), pa.array(v, pa.list_(pa.int64())), pa.array(signature, pa.list_(pa.int16()))],
-                ["row", "n_shingles", "same", "u", "v", "signature"],
+                [batch.column("row").slice(part.first, len(part)), pa.array([c or 0 for c in count], pa.int64()), pa.array(same, pa.string()), pa.array(u, pa.list_(pa.int64())), pa.array(v, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                ["row", "n_shingles", "same", "u", "v", "bits"],
             )
 
 
@@ -99,29 +108,42 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, rows: int =
     sketch = store(keyed.mapInArrow(partial(_sketch, k=k, rows=rows, size=size), _SKETCH), "minhash")
     full = sketch.where("same is not null")
     leads = full.groupBy("same").agg(F.min("row").alias("lead"))
-    one = full.groupBy("same").agg(F.min_by(F.struct("row", "n_shingles", "u", "v", "signature"), "row").alias("x")).select("x.*")
+    one = full.groupBy("same").agg(F.min_by(F.struct("row", "n_shingles", "u", "v", "bits"), "row").alias("x")).select("x.*")
 
     # Only sub-keys that two documents have can be part of a shared table key.
-    parts = one.select("row", F.explode(F.concat("u", "v")).alias("key"), F.lit(None).cast("int").alias("side")).drop("side")
+    parts = one.select("row", F.explode(F.concat("u", "v")).alias("key"))
     shared = parts.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("key")
     own = parts.join(shared, "key").groupBy("row").agg(F.collect_set("key").alias("keys"))
-    found = one.join(own, "row").select("row", "n_shingles", "signature", F.array_intersect("u", "keys").alias("u"), F.array_intersect("v", "keys").alias("v"))
-    tables = found.select("row", "n_shingles", "signature", F.explode("u").alias("first"), "v").select("row", "n_shingles", "signature", F.explode("v").alias("second"), "first").select("row", "n_shingles", "signature", F.xxhash64("first", "second").alias("key"))
-    tables = store(tables.select("key", "row"), "tables")
-    about = store(found.select("row", "n_shingles", "signature"), "signatures")
+    found = one.join(own, "row").select("row", "n_shingles", "bits", F.array_intersect("u", "keys").alias("u"), F.array_intersect("v", "keys").alias("v"))
+    tables = found.select("row", F.explode("u").alias("first"), "v").select("row", "first", F.explode("v").alias("second"))
+    tables = store(tables.select(F.xxhash64("first", "second").alias("key"), "row"), "tables")
+    about = store(found.select("row", "n_shingles", "bits"), "sizes")
 
     leaders = tables.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("high")).where("a < high").select("key", "a")
     met = tables.join(leaders, "key").where("a < row").select("a", F.col("row").alias("b")).distinct()
     links = store(_confirmed(_alike(met, about, percent), keyed, k, percent), "links")
 
-    # Documents that share a table but not yet a group; most tables have one group.
-    group = components(links, "a", "b")
-    grouped = tables.join(group.withColumnRenamed("id", "row"), "row", "left").select("key", "row", F.coalesce("component", "row").alias("component"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    rest = grouped.join(mixed, "key")
-    across = rest.alias("x").join(rest.alias("y"), F.expr("x.key = y.key and x.row < y.row and x.component <> y.component"))
-    across = across.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct().join(met, ["a", "b"], "left_anti")
-    links = links.unionByName(_confirmed(store(_alike(across, about, percent), "pairs"), keyed, k, percent))
+    # Documents that share a table but not yet a group. While they make more pairs
+    # than a few for each row, other leaders join most of them at less cost.
+    turn, new = 0, 1
+    while True:
+        turn += 1
+        group = components(links, "a", "b")
+        grouped = tables.join(group.withColumnRenamed("id", "row"), "row", "left").select("key", "row", F.coalesce("component", "row").alias("component"))
+        mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+        rest = store(grouped.join(mixed, "key"), "tables")
+        sizes = rest.groupBy("key", "component").agg(F.count("*").cast("double").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        size, pairs = sizes.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).first()
+        if not new or (pairs or 0) <= PAIRS * (size or 0):
+            break
+        leaders = rest.groupBy("key").agg(F.min_by(F.struct("row", "component"), F.xxhash64("row", F.lit(turn))).alias("x")).select("key", F.col("x.row").alias("a"), F.col("x.component").alias("own"))
+        other = rest.join(leaders, "key").where("component <> own").select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct()
+        found = store(_confirmed(store(_alike(other, about, percent), "pairs"), keyed, k, percent), "links")
+        new, links = found.count(), links.unionByName(found)
+    rest = rest.join(about, "row")
+    across = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & F.expr("x.row < y.row and x.component <> y.component") & _near("x.n_shingles", "y.n_shingles", "x.bits", "y.bits", percent))
+    across = across.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
+    links = links.unionByName(_confirmed(store(across, "pairs"), keyed, k, percent))
 
     group = components(links, "a", "b").select(F.col("id").alias("lead"), "component")
     members = sketch.join(leads, "same", "left").join(group, "lead", "left").select(
@@ -130,15 +152,18 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, rows: int =
     return members.unionByName(none).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _alike(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose set sizes allow the similarity and whose equal minimum hashes don't rule it out.
+def _near(m: str, n: str, x: str, y: str, percent: int) -> Column:
+    """Whether two sets of ``m`` and ``n`` shingles can be as similar as asked for.
 
-    The share of equal hashes estimates the similarity; the bound lies 4.5
-    standard deviations below the one asked for.
+    Each shingle turns one bit of its set's ``bits`` over, so sets differ in as many
+    shingles as their bits at least. No similar pair is ruled out.
     """
-    side = lambda name, n, s: about.select(F.col("row").alias(name), F.col("n_shingles").alias(n), F.col("signature").alias(s))
+    differ = sum((F.bit_count(F.get(x, i).bitwiseXOR(F.get(y, i))) for i in range(1, BITS)), F.bit_count(F.get(x, 0).bitwiseXOR(F.get(y, 0))))
+    m, n = F.col(m), F.col(n)
+    return (100 * F.least(m, n) >= percent * F.greatest(m, n)) & (differ * (100 + percent) <= (m + n) * (100 - percent))
+
+
+def _alike(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    side = lambda name, n, s: about.select(F.col("row").alias(name), F.col("n_shingles").alias(n), F.col("bits").alias(s))
     both = pairs.join(side("a", "m", "x"), "a").join(side("b", "n", "y"), "b")
-    p = percent / 100
-    equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
-    least = F.size("x") * p - 4.5 * F.sqrt(F.size("x") * p * (1 - p))
-    return both.where((100 * F.least("m", "n") >= percent * F.greatest("m", "n")) & (equal >= least)).select("a", "b")
+    return both.where(_near("m", "n", "x", "y", percent)).select("a", "b")
