@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from skylens.llm.learning import with_results
 
-KEPT_WORDS = 300_000
+KEPT_WORDS = 800_000
 _SPACE = "▁"
 _UNIT = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 
@@ -48,6 +48,10 @@ class Pieces(dict):
                 self.texts.append(piece.replace(_SPACE, " ").encode())
         self.rank = {piece: -read.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        ends: dict[str, set[int]] = {}
+        for piece in self.ids:
+            ends.setdefault(piece[-1], set()).add(len(piece))
+        self.sizes = {c: sorted(sizes, reverse=True) for c, sizes in ends.items()}
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids):
             raise ValueError("a piece of the model spans the start of a word")
         self.beside: dict[tuple[str, str], bool] = {}
@@ -74,20 +78,23 @@ class Pieces(dict):
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of a text given character by character; holds a few times the longest piece."""
-        text, last, base = "", [""], 0  # last[i]: the token that ends at text[:i]
+        text, last = "", [""]  # last[i]: the token that ends at text[:i]
+        ids, beside = self.ids, self.beside
         for c in characters:
-            if c not in self.ids:  # its bytes stand alone, so all paths end before it
+            if c not in ids:  # its bytes stand alone, so all paths end before it
                 yield from self._path(text, last, len(text))
                 yield from (self.bytes[b] for b in c.encode())
                 text, last = "", [""]
                 continue
             text += c
             n = len(text)
-            for size in range(min(self.longest, n), 0, -1):
-                piece = text[n - size :]
-                if piece in self.ids and (last[n - size] or n == size) and self._stays(last[n - size], piece):
-                    last.append(piece)
-                    break
+            for size in self.sizes[c]:
+                if size <= n and (piece := text[n - size :]) in ids:
+                    before = last[n - size]
+                    stays = beside.get((before, piece))
+                    if self._stays(before, piece) if stays is None else stays:
+                        last.append(piece)
+                        break
             if n >= 4 * self.longest:
                 alive = set(range(n - self.longest + 1, n + 1))
                 while len(alive) > 1:
