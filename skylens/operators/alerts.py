@@ -108,7 +108,7 @@ def window_matches(points: DataFrame, keys: Sequence[str], window_col: Column, r
     types: 1 any point (value = first match), 2 all points (min for above,
     max for below, else first), 3 mean, 4 sum, 5 last point.
     """
-    j = points.withColumn("window", window_col).join(F.broadcast(rule), "metric")
+    j = points.withColumn("window", window_col).join(rule, "metric")
     cond = F.coalesce(compare_op(F.col("op"), F.col("value"), F.col("target")), F.lit(False))
     agg = j.groupBy("rule_id", "op", "match_type", "target", "min_points", *keys, "window").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -370,7 +370,7 @@ def window_pairs(windows: DataFrame, rule_ids: DataFrame) -> DataFrame:
     listed = windows.where(F.size("rule_ids") > 0).select("*", F.explode("rule_ids").alias("rule_id"))
     every = windows.where(F.size("rule_ids") == 0).withColumn("_k", F.lit(1))
     # Maintenance windows and rules are small configuration tables.
-    every = every.join(F.broadcast(rule_ids.select("rule_id").distinct().withColumn("_k", F.lit(1))), "_k").drop("_k")
+    every = every.join(rule_ids.select("rule_id").distinct().withColumn("_k", F.lit(1)), "_k").drop("_k")
     return listed.unionByName(every)
 
 
@@ -388,7 +388,7 @@ def suppressed_evaluations(evals: DataFrame, windows: DataFrame) -> DataFrame:
     times are read in the window's time zone.
     """
     pairs = window_pairs(windows, evals.select("rule_id").distinct())
-    j = evals.join(F.broadcast(pairs), "rule_id")
+    j = evals.join(pairs, "rule_id")
     tz = F.col("timezone")
     t = F.col("t")
     fixed = j.where(F.col("recurrence").isNull() & F.col("start_local").isNotNull()).where(
@@ -484,7 +484,7 @@ def suppressed_counts(rules: DataFrame, windows: DataFrame, start_ms: int, end_m
     occ = window_occurrences(windows, start_ms, end_ms)
     pairs = window_pairs(occ, rules.select("rule_id"))
     # Maintenance windows and rules are small configuration tables.
-    j = pairs.join(F.broadcast(rules.select("rule_id", "every_s")), "rule_id")
+    j = pairs.join(rules.select("rule_id", "every_s"), "rule_id")
     step = F.col("every_s").cast("long") * F.lit(1000)
     base = F.lit(start_ms)
     lo = F.greatest(F.col("occ_start_ms"), F.lit(start_ms - 1))

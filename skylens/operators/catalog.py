@@ -74,7 +74,7 @@ def filter_suggestions(logs: DataFrame, n_keys: int = 10, n_examples: int = 3) -
         .when(F.col("scope") == "resource", F.lit(1))
         .otherwise(F.lit(2))
     )
-    keys = counts.select("scope", "key").distinct().withColumn("_tier", tier).withColumn("_known", known)
+    keys = counts.select("scope", "key").distinct().withColumn("_tier", tier).withColumn("_known", F.when(F.col("scope") == "resource", known))
     chosen = keys.orderBy("_tier", "_known", "key").limit(n_keys)
     # ``chosen`` holds at most n_keys rows.
     rank_w = Window.orderBy("_tier", "_known", "key")

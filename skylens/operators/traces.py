@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylens.functions.numbers import number_text
 from skylens.functions.fields import attr_num
 from skylens.session import store
 
@@ -56,22 +57,6 @@ def trace_list(spans: DataFrame, root_filter: Column | None = None, limit: int =
     )
 
 
-def number_text(value: Column) -> Column:
-    """Shortest decimal text of a double in fixed notation: '200' (not '200.0'), '1.5', '0.00001'."""
-    a = F.abs(value)
-    whole = (value == F.round(value, 0)) & (a < F.lit(1e38))
-    as_integer = value.cast("decimal(38,0)").cast("string")
-    # Non-whole values in a range a DECIMAL(38,18) holds exactly: trim the trailing zeros.
-    fixed = F.regexp_replace(value.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-    in_fixed_range = (a >= F.lit(1e-15)) & (a < F.lit(1e19))
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(whole, as_integer)
-        .when(in_fixed_range, fixed)
-        .otherwise(value.cast("string"))
-    )
-
-
 def merged_attributes() -> Column:
     """All span attributes as one string map; resource, string, number, bool win in that order."""
     numbers = F.transform_values("attrs_number", lambda k, v: number_text(v))

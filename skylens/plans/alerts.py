@@ -40,7 +40,7 @@ def alert_rule_matches(spark: SparkSession, base: str) -> DataFrame:
     rules = tables.alert_rules(spark, base).where(F.col("rule_id").isin(*RULE_MATCH_IDS))
     rules = rules.select("rule_id", "metric", "op", "match_type", "target", "min_points")
     pts = tables.metric_points(spark, base).where(~F.isnan("value"))
-    pts = pts.join(F.broadcast(rules.select("metric").distinct()), "metric", "left_semi")
+    pts = pts.join(rules.select("metric").distinct(), "metric", "left_semi")
     series = mt.time_agg(pts, "avg", 300, keys=["metric", "fingerprint"])
     day = F.to_date(F.timestamp_millis(F.col("ts")))
     out = al.window_matches(series, ["fingerprint"], day, rules)
@@ -73,7 +73,7 @@ def alert_annotations(spark: SparkSession, base: str) -> DataFrame:
     """Firing alerts with rule labels added and a filled summary text."""
     h = _history(spark, base).where((F.col("state") == "firing") & F.col("state_changed"))
     rules = tables.alert_rules(spark, base).select("rule_id", F.col("labels").alias("_rl"), "target")
-    j = h.join(F.broadcast(rules), "rule_id", "left")
+    j = h.join(rules, "rule_id", "left")
     rule_labels = F.coalesce(F.col("_rl"), F.create_map().cast("map<string,string>"))
     labels = F.map_concat(F.col("labels"), F.map_filter(rule_labels, lambda k, v: ~F.map_contains_key(F.col("labels"), k)))
     summary = F.concat(
@@ -143,7 +143,7 @@ def format_alert_values(spark: SparkSession, base: str) -> DataFrame:
     """Each alert history value as text in its rule's series unit."""
     h = tables.alert_history(spark, base)
     rules = tables.alert_rules(spark, base).select("rule_id", "series_unit")
-    j = h.join(F.broadcast(rules), "rule_id", "left")
+    j = h.join(rules, "rule_id", "left")
     return j.select("rule_id", "fingerprint", "ts_ms", "value", "series_unit", al.format_value(F.col("value"), F.col("series_unit")).alias("text"))
 
 

@@ -10,6 +10,6 @@ WITH l AS (
 )
 SELECT file_path, first_line_no, n_lines, body,
        CASE WHEN st IS NOT NULL THEN try_strptime(regexp_extract(first, '^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3})', 1), '%Y-%m-%d %H:%M:%S,%g') END AS ts,
-       CASE WHEN st IS NOT NULL AND regexp_matches(first, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:,\d+)? (\S+)')
-            THEN regexp_extract(first, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:,\d+)? (\S+)', 1) END AS level
+       CASE WHEN st IS NOT NULL AND regexp_matches(first, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:,\d+)? (INFO|DEBUG|WARN|ERROR)(?:\s|$)')
+            THEN regexp_extract(first, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:,\d+)? (INFO|DEBUG|WARN|ERROR)(?:\s|$)', 1) END AS level
 FROM r

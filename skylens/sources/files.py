@@ -12,7 +12,7 @@ APP_RECORD_START = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 
 # Leading 'YYYY-MM-DD HH:MM:SS,mmm' of a record and the word after it.
 APP_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3})"
-APP_LEVEL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:,\d+)? (\S+)"
+APP_LEVEL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:,\d+)? (INFO|DEBUG|WARN|ERROR)(?!\S)"
 
 # 'Mon D HH:MM:SS HOST docker/CONTAINER[PID]: BODY', D possibly space-padded.
 SYSLOG_LINE = r"(?s)^([A-Z][a-z]{2}) +(\d{1,2}) (\d{2}:\d{2}:\d{2}) (\S+) docker/([^\[\s]+)\[(\d+)\]: (.*)$"
