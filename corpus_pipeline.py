@@ -12,20 +12,20 @@ from skylens.llm import near_duplicates, packing, quality, repeated_lines, toxic
 from skylens.session import prepare, store
 
 
-#: A document has a label if its score is at least this.
-LIKELY = 0.3
+#: A document is kept with at least this quality score, and below this toxicity score.
+QUALITY, TOXICITY = 0.3, 0.5
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that are likely of good quality, as learned from the labelled ones."""
     model = quality.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.with_quality(docs, model).where(f"score >= {LIKELY}").select(*docs.columns)
+    return quality.with_quality(docs, model).where(f"score >= {QUALITY}").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that aren't likely toxic, as learned from the labelled ones."""
     model = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model).where(f"score < {LIKELY}").select(*docs.columns)
+    return toxicity.with_toxicity(docs, model).where(f"score < {TOXICITY}").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

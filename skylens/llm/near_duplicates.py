@@ -9,9 +9,8 @@ documents of similarity s meet in some table with the chance
 above. Candidates are confirmed on their whole shingle sets.
 
 Groups of copies cost what they hold, not its square. Equal sets count as one
-document. In a table, each document is first held against one leader, and where that
-leaves many groups against others; then only documents that are still in
-different groups are held against each other.
+document. In a table, each document is first held against one leader; then only
+documents that are still in different groups are held against each other.
 """
 
 from __future__ import annotations
@@ -30,9 +29,6 @@ from skylens.session import store
 
 ROWS, SIZE = 3, 11
 
-#: So many pairs for each row of a table are held against each other at once.
-PAIRS = 4
-
 #: Numbers of 64 bits that tell how far two sets differ at least.
 BITS = 32
 
@@ -123,23 +119,11 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, rows: int =
     met = tables.join(leaders, "key").where("a < row").select("a", F.col("row").alias("b")).distinct()
     links = store(_confirmed(_alike(met, about, percent), keyed, k, percent), "links")
 
-    # Documents that share a table but not yet a group. While they make more pairs
-    # than a few for each row, other leaders join most of them at less cost.
-    turn, new = 0, 1
-    while True:
-        turn += 1
-        group = components(links, "a", "b")
-        grouped = tables.join(group.withColumnRenamed("id", "row"), "row", "left").select("key", "row", F.coalesce("component", "row").alias("component"))
-        mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-        rest = store(grouped.join(mixed, "key"), "tables")
-        sizes = rest.groupBy("key", "component").agg(F.count("*").cast("double").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        size, pairs = sizes.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).first()
-        if not new or (pairs or 0) <= PAIRS * (size or 0):
-            break
-        leaders = rest.groupBy("key").agg(F.min_by(F.struct("row", "component"), F.xxhash64("row", F.lit(turn))).alias("x")).select("key", F.col("x.row").alias("a"), F.col("x.component").alias("own"))
-        other = rest.join(leaders, "key").where("component <> own").select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct()
-        found = store(_confirmed(store(_alike(other, about, percent), "pairs"), keyed, k, percent), "links")
-        new, links = found.count(), links.unionByName(found)
+    # Documents that share a table but not yet a group; most tables have one group.
+    group = components(links, "a", "b")
+    grouped = tables.join(group.withColumnRenamed("id", "row"), "row", "left").select("key", "row", F.coalesce("component", "row").alias("component"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    rest = grouped.join(mixed, "key")
     rest = rest.join(about, "row")
     across = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & F.expr("x.row < y.row and x.component <> y.component") & _near("x.n_shingles", "y.n_shingles", "x.bits", "y.bits", percent))
     across = across.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
@@ -158,7 +142,7 @@ def _near(m: str, n: str, x: str, y: str, percent: int) -> Column:
     Each shingle turns one bit of its set's ``bits`` over, so sets differ in as many
     shingles as their bits at least. No similar pair is ruled out.
     """
-    differ = sum((F.bit_count(F.get(x, i).bitwiseXOR(F.get(y, i))) for i in range(1, BITS)), F.bit_count(F.get(x, 0).bitwiseXOR(F.get(y, 0))))
+    differ = F.aggregate(F.zip_with(x, y, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
     m, n = F.col(m), F.col(n)
     return (100 * F.least(m, n) >= percent * F.greatest(m, n)) & (differ * (100 + percent) <= (m + n) * (100 - percent))
 
