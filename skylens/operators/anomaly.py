@@ -1,13 +1,12 @@
 """Seasonal anomaly detection on series frames.
 
-For an evaluated period [start, end) and a season P (an hour, a day or a
-week), each point t gets:
+Time is cut into periods (a day, say). With a season P (an hour, a day or a
+week), each point t of a period [start, end) gets:
 
-- ``base``: the mean of the seven points of the previous season starting at
-  t - P (a forward window of the series one season back);
-- ``predicted``: base + (mean of [start - P, end)) - (mean of the means of
-  the three seasons before the period); a negative prediction falls back to
-  ``base``;
+- ``base``: the mean of the points from t - P on, seven steps long; if that
+  stretch holds none, the mean of the earlier seasons;
+- ``predicted``: base + (mean of [start - P, end)) - (mean of the means of the
+  seasons two to four back); a negative prediction falls back to ``base``;
 - ``upper`` / ``lower``: the 7-point mean of the prediction around t, plus or
   minus z times the population deviation of the evaluated period (lower at
   least 0);
@@ -15,7 +14,9 @@ week), each point t gets:
   [start - P, end), signed.
 
 Seasons are aligned by time, not by position, so gaps in a series do not
-shift the comparison. Windows are partitioned by series.
+shift the comparison, and a season without points has no part in a mean. A
+point without any earlier season has no prediction. Windows are partitioned by
+series.
 """
 
 from __future__ import annotations
@@ -36,47 +37,49 @@ def seasonal_scores(
     season_s: int,
     step_s: int,
     z: float = 3.0,
+    period_s: int | None = None,
 ) -> DataFrame:
-    if not labels:
-        one = seasonal_scores(s.withColumn("_series", F.lit(1)), ["_series"], start_ms, end_ms, season_s, step_s, z)
-        return one.drop("_series")
-    p = season_s * 1000
-    step = step_s * 1000
-    w7 = Window.partitionBy(*labels).orderBy("ts").rangeBetween(0, 6 * step)
-    hist = s.where((F.col("ts") >= start_ms - 4 * p) & (F.col("ts") < end_ms))
-    fwd = hist.withColumn("_m7", F.avg("value").over(w7))
-    base = fwd.select(*labels, (F.col("ts") + p).alias("ts"), F.col("_m7").alias("base"))
+    """Scores of the points in [start_ms, end_ms), in periods of ``period_s`` (by default one period)."""
+    p, step = season_s * 1000, step_s * 1000
+    length = period_s * 1000 if period_s else end_ms - start_ms
+    series = F.struct(*labels) if labels else F.lit(0)  # structs with null labels are equal, too
+    number = lambda ts: F.floor((ts - start_ms) / F.lit(length))
+    hist = s.where(F.col("ts") < end_ms).withColumns({"_series": series, "_period": number(F.col("ts"))})
 
-    def period_mean(lo: int, hi: int, name: str) -> DataFrame:
-        part = hist.where((F.col("ts") >= lo) & (F.col("ts") < hi))
-        return part.groupBy(*labels).agg(F.avg("value").alias(name))
-
-    stats = hist.where((F.col("ts") >= start_ms - p) & (F.col("ts") < end_ms)).groupBy(*labels).agg(
-        F.avg("value").alias("_recent_mean"), F.stddev_pop("value").alias("_recent_dev")
+    # Every point counts for its own period, for those that look back on it as recent and for up to four later seasons.
+    ts = F.col("ts")
+    roles = F.concat(
+        F.array(F.struct(F.col("_period").alias("n"), F.lit("own").alias("role"))),
+        F.transform(F.sequence("_period", number(ts + p)), lambda n: F.struct(n.alias("n"), F.lit("recent").alias("role"))),
+        F.array(*[F.struct(number(ts + k * p).alias("n"), F.lit(f"back{k}").alias("role")) for k in (1, 2, 3, 4)]),
     )
-    cur_dev = hist.where((F.col("ts") >= start_ms) & (F.col("ts") < end_ms)).groupBy(*labels).agg(
-        F.stddev_pop("value").alias("_cur_dev")
+    of = lambda role: F.when(F.col("_r.role") == role, F.col("value"))
+    stats = hist.select("_series", "value", F.explode(roles).alias("_r")).where(F.col("_r.n") >= 0).groupBy("_series", F.col("_r.n").alias("_period")).agg(
+        F.avg(of("recent")).alias("_recent_mean"), F.stddev_pop(of("recent")).alias("_recent_dev"), F.stddev_pop(of("own")).alias("_own_dev"),
+        *[F.avg(of(f"back{k}")).alias(f"_m{k}") for k in (1, 2, 3, 4)],
     )
-    seasons = [period_mean(start_ms - k * p, end_ms - k * p, f"_m{k}") for k in (2, 3, 4)]
-    cur = hist.where((F.col("ts") >= start_ms) & (F.col("ts") < end_ms))
-    j = cur.join(base, [*labels, "ts"], "left").join(stats, list(labels), "left").join(cur_dev, list(labels), "left")
-    for m in seasons:
-        j = j.join(m, list(labels), "left")
-    earlier = (F.coalesce("_m2", F.lit(0.0)) + F.coalesce("_m3", F.lit(0.0)) + F.coalesce("_m4", F.lit(0.0))) / 3.0
-    shift = F.coalesce(F.col("_recent_mean"), F.lit(0.0)) - earlier
-    raw = F.col("base") + shift
-    pred = F.when(raw < 0, F.col("base")).otherwise(raw)
-    j = j.withColumns({"predicted": pred, "_raw": raw})
-    around = Window.partitionBy(*labels).orderBy("ts").rowsBetween(-3, 3)
-    j = j.withColumn("_pm", F.avg("predicted").over(around))
-    dev = F.coalesce(F.col("_cur_dev"), F.lit(0.0))
-    return j.select(
+    mean = lambda *names: F.try_divide(
+        sum((F.coalesce(F.col(n), F.lit(0.0)) for n in names), F.lit(0.0)), sum((F.col(n).isNotNull().cast("int") for n in names), F.lit(0)))
+
+    # The season before, moved forward by one season, lies beside the points that it predicts.
+    moved = hist.select("_series", (ts + p).alias("ts"), F.col("value").alias("_before"))
+    ahead = Window.partitionBy("_series").orderBy("ts").rangeBetween(0, 6 * step)
+    both = hist.unionByName(moved, allowMissingColumns=True).withColumn("_m7", F.avg("_before").over(ahead))
+    points = both.where((ts >= start_ms) & F.col("_period").isNotNull()).join(stats, ["_series", "_period"])
+    base = F.coalesce("_m7", mean("_m1", "_m2", "_m3", "_m4"))
+    shift = F.coalesce(F.col("_recent_mean") - mean("_m2", "_m3", "_m4"), F.lit(0.0))
+    points = points.withColumn("_base", base).withColumn("_raw", F.col("_base") + shift)
+    points = points.withColumn("predicted", F.when(F.col("_raw") < 0, F.col("_base")).otherwise(F.col("_raw")))
+    around = Window.partitionBy("_series", "_period").orderBy("ts").rowsBetween(-3, 3)
+    points = points.withColumn("_pm", F.avg("predicted").over(around))
+    dev = F.coalesce(F.col("_own_dev"), F.lit(0.0))
+    return points.select(
         *labels,
         "ts",
         "value",
         "predicted",
         (F.col("_pm") + F.lit(z) * dev).alias("upper"),
-        F.greatest(F.col("_pm") - F.lit(z) * dev, F.lit(0.0)).alias("lower"),
+        F.when(F.col("_pm").isNotNull(), F.greatest(F.col("_pm") - F.lit(z) * dev, F.lit(0.0))).alias("lower"),
         F.try_divide(F.col("value") - F.col("_raw"), F.col("_recent_dev")).alias("score"),
     )
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylens.functions.timefn import MINUTE_S, epoch_ms
+from skylens.functions.timefn import DAY_S, HOUR_S, MINUTE_S, epoch_ms
 from skylens.operators import alerts as al
 from skylens.operators import metrics as mt
+from skylens.operators.anomaly import SEASONS, anomaly_matches, seasonal_scores
 from skylens.sources import tables
 
 START = "2026-03-01"
@@ -147,45 +148,46 @@ def format_alert_values(spark: SparkSession, base: str) -> DataFrame:
     return j.select("rule_id", "fingerprint", "ts_ms", "value", "series_unit", al.format_value(F.col("value"), F.col("series_unit")).alias("text"))
 
 
-def _calls_rate_by(spark: SparkSession, base: str, group_by, filters) -> DataFrame:
-    """Hourly per-second rate of span calls (delta counter), filtered and grouped by labels."""
-    pts = mt.samples(tables.metric_points(spark, base), "span_calls_total")
-    keys = sorted(set(group_by) | set(filters))
-    per = mt.with_labels(mt.time_agg(pts, "sum", 3600), tables.metric_series(spark, base), keys)
+def _hourly_series(spark: SparkSession, base: str, metric: str, group_by, filters, time_agg: str = "rate", space_agg: str = "sum") -> DataFrame:
+    """A metric per hour, filtered and grouped by labels; a rate is per second and follows the metric's temporality."""
+    pts, series = mt.samples(tables.metric_points(spark, base), metric), tables.metric_series(spark, base)
+    if time_agg in ("rate", "increase"):
+        per_second = time_agg == "rate"
+        delta = series.where(F.col("metric") == metric).agg(F.bool_or(F.col("temporality") == "Delta")).first()[0]
+        if delta:
+            per = mt.time_agg(pts, "sum", HOUR_S).withColumn("value", F.col("value") / F.lit(float(HOUR_S if per_second else 1)))
+        else:
+            per = mt.counter_rate(mt.time_agg(pts, "max", HOUR_S), HOUR_S, divide=per_second)
+    else:
+        per = mt.time_agg(pts, time_agg, HOUR_S)
+    per = mt.with_labels(per, series, sorted(set(group_by) | set(filters)))
     for k, v in filters.items():
         per = per.where(F.col(k) == v)
-    out = mt.space_agg(per, list(group_by), "sum")
-    return out.withColumn("value", F.col("value") / 3600.0)
+    return mt.space_agg(per, list(group_by), space_agg)
 
 
 def seasonal_anomaly(spark: SparkSession, base: str) -> DataFrame:
-    """Daily-seasonal prediction, bounds and anomaly score of span call rates per service for 14 March."""
-    from skylens.operators.anomaly import seasonal_scores
-
-    s = _calls_rate_by(spark, base, ["service_name"], {})
-    return seasonal_scores(s, ["service_name"], epoch_ms("2026-03-14"), epoch_ms(END), 86_400, 3_600, z=3.0)
+    """Daily-seasonal prediction, bounds and anomaly score of span call rates per service, for every day."""
+    s = _hourly_series(spark, base, "span_calls_total", ["service_name"], {})
+    return seasonal_scores(s, ["service_name"], epoch_ms(START), epoch_ms(END), SEASONS["daily"], HOUR_S, z=3.0, period_s=DAY_S)
 
 
 def anomaly_alert(spark: SparkSession, base: str) -> DataFrame:
-    """Firing series of every enabled anomaly rule over 14 March: score against the rule's z under its match type."""
-    from skylens.operators.anomaly import SEASONS, anomaly_matches, seasonal_scores
-
+    """Firing series of every enabled anomaly rule on each day: score against the rule's z under its match type."""
     rules = (
         tables.alert_rules(spark, base)
-        .where(F.col("anomaly_season").isNotNull() & ~F.col("disabled") & (F.col("metric") == "span_calls_total"))
-        .select("rule_id", "filters", "group_by", "op", "match_type", "target", "anomaly_season")
+        .where(F.col("anomaly_season").isNotNull() & ~F.coalesce("disabled", F.lit(False)) & F.col("metric").isNotNull())
+        .select("rule_id", "metric", "filters", "group_by", "time_agg", "space_agg", "op", "match_type", "target", "anomaly_season")
+        .dropDuplicates(["rule_id"])
         .collect()
     )
-    parts = []
+    out = spark.createDataFrame([], "rule_id string, labels map<string,string>, ts bigint, score double")
     for r in rules:
-        s = _calls_rate_by(spark, base, list(r["group_by"]), dict(r["filters"]))
-        scores = seasonal_scores(s, list(r["group_by"]), epoch_ms("2026-03-14"), epoch_ms(END), SEASONS[r["anomaly_season"]], 3_600)
-        hits = anomaly_matches(scores, list(r["group_by"]), r["op"], r["match_type"], float(r["target"]))
-        labels = F.create_map(*[x for k in r["group_by"] for x in (F.lit(k), F.col(k))]) if r["group_by"] else F.create_map().cast("map<string,string>")
-        parts.append(hits.select(F.lit(r["rule_id"]).alias("rule_id"), labels.alias("labels"), "ts", "score"))
-    if not parts:
-        return spark.createDataFrame([], "rule_id string, labels map<string,string>, ts bigint, score double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        by = list(r["group_by"] or [])
+        s = _hourly_series(spark, base, r["metric"], by, dict(r["filters"] or {}), r["time_agg"] or "rate", r["space_agg"] or "sum")
+        scores = seasonal_scores(s, by, epoch_ms(START), epoch_ms(END), SEASONS[r["anomaly_season"]], HOUR_S, period_s=DAY_S)
+        scores = scores.withColumn("_day", F.floor(F.col("ts") / (DAY_S * 1000)))
+        hits = anomaly_matches(scores, [*by, "_day"], r["op"], r["match_type"], float(r["target"]))
+        labels = F.create_map(*[x for k in by for x in (F.lit(k), F.col(k))]) if by else F.create_map().cast("map<string,string>")
+        out = out.unionByName(hits.select(F.lit(r["rule_id"]).alias("rule_id"), labels.alias("labels"), "ts", "score"))
     return out

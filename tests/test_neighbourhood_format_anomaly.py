@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skylens.operators import alerts as al
 from skylens.operators import traces as tr
 from skylens.operators.anomaly import anomaly_matches, seasonal_scores
+from skylens.plans.alerts import anomaly_alert
 
 SPANS = "trace_id string, span_id string, parent_span_id string, service string, name string, ts_ns long, duration_ns long"
 
@@ -51,3 +52,31 @@ def test_seasonal_scores_flag_a_spike(spark):
     assert all(r["lower"] >= 0 for r in got.values())
     fired = anomaly_matches(scores, ["service"], "1", "1", 3.0).collect()
     assert [r["ts"] for r in fired] == [start + 12 * hour]
+
+
+def test_sparse_series_are_predicted_on_every_day(spark):
+    hour, day, start = 3_600_000, 86_400_000, 1772323200000
+    # One point a day at changing hours, none on day 2, and a spike on day 5.
+    values = {0: 10.0, 1: 12.0, 3: 11.0, 4: 10.0, 5: 400.0}
+    rows = [(None, start + d * day + (7 * d % 24) * hour, v) for d, v in values.items()]
+    s = spark.createDataFrame(rows, "service string, ts long, value double")
+    scores = seasonal_scores(s, ["service"], start, start + 6 * day, 86_400, 3_600, period_s=86_400)
+    got = {(r["ts"] - start) // day: r for r in scores.collect()}
+    assert sorted(got) == [0, 1, 3, 4, 5]
+    assert got[0]["predicted"] is None and got[0]["score"] is None
+    assert got[1]["predicted"] == pytest.approx(10.0)  # the only earlier season
+    assert got[3]["predicted"] == pytest.approx(11.0)  # days 1 and 0 level at 11, as is day 3 itself
+    # Day 5: base (10 + 11 + 12) / 3, level shift 205 - 11.5, deviation of 10 and 400.
+    assert got[5]["predicted"] == pytest.approx(204.5) and got[5]["score"] == pytest.approx(195.5 / 195)
+
+
+def test_anomaly_rules_fire_on_their_own_metric(spark, tmp_path):
+    # The samples are made up: a gauge that repeats every day and jumps once on day 9.
+    hour, start, jump = 3_600_000, 1772323200000, 9 * 24 + 5
+    points = [("queue_depth", "f", start + h * hour, 10.0 + h % 24 + 90 * (h == jump)) for h in range(14 * 24)]
+    spark.createDataFrame(points, "metric string, fingerprint string, ts_ms long, value double").write.parquet(f"{tmp_path}/metric_points.parquet")
+    spark.createDataFrame([("f", "queue_depth", start, "Gauge", "Unspecified", {"queue": "orders"})], "fingerprint string, metric string, ts_ms long, type string, temporality string, labels map<string,string>").write.parquet(f"{tmp_path}/metric_series.parquet")
+    rule = ("a", "queue_depth", {"queue": "orders"}, ["queue"], "avg", "max", "1", "1", 3.0, "daily", False)
+    spark.createDataFrame([rule], "rule_id string, metric string, filters map<string,string>, group_by array<string>, time_agg string, space_agg string, op string, match_type string, target double, anomaly_season string, disabled boolean").write.parquet(f"{tmp_path}/alert_rules.parquet")
+    fired = anomaly_alert(spark, str(tmp_path)).collect()
+    assert [(r["rule_id"], r["labels"], r["ts"]) for r in fired] == [("a", {"queue": "orders"}, start + jump * hour)]
