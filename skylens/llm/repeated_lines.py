@@ -3,7 +3,8 @@
 A line ends at a line break, at a stop or comma, or after ``RUN`` words.
 Its key is the hash of ``RUN`` words from its start on, running over into the
 lines below, so that short lines that everyone uses don't make documents partners:
-keys are rare unless a whole passage repeats. Every document is aligned with the
+keys are rare unless a whole passage repeats. The last ``RUN`` words of a document
+have a key too, so that its keys cover every word. Every document is aligned with the
 first document that has the key, never with all others, so the work grows with
 the number of lines. Patience diff keeps the longest run of shared lines that lie
 in the same order in both documents, and the later document loses them.
@@ -18,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylens.llm import texts
@@ -45,6 +46,7 @@ def _lines(part: texts.Slice) -> tuple[texts.Words, np.ndarray, np.ndarray]:
     begins[w.bounds[:-1][np.diff(w.bounds) > 0]] = True
     at = np.arange(n)
     begins |= (at - np.maximum.accumulate(np.where(begins, at, 0))) % RUN == 0
+    begins[(w.bounds[1:] - RUN)[np.diff(w.bounds) >= RUN]] = True  # so that keys cover a document to its end
     start = np.flatnonzero(begins & (at + RUN <= w.bounds[w.document + 1]))
     return w, start, texts.run_hashes(w.hash, start, start + RUN).view(np.int64)
 
@@ -116,13 +118,13 @@ def without_repeated_lines(docs: DataFrame, least: int = 2 * RUN) -> DataFrame:
     document of smaller doc_id; what an aligned line shares is known in steps of a
     line, so up to a line may stay at a block's edge. A line that the later document
     repeats goes each time. Texts without such blocks,
-    null texts and rows without doc_id come back as they are; a copy comes back
-    empty. Rows with the same doc_id aren't compared with each other.
+    null texts and rows without doc_id come back as they are; a copy of ``least``
+    words or more comes back empty. Rows with the same doc_id aren't compared with each other.
     """
     names = [c for c in docs.columns if c not in ("text", "words_removed")]
     keys = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_keys, "key long, doc_id long, word int")
-    first = keys.groupBy("key").agg(F.min("doc_id").alias("owner"), F.min_by("word", "doc_id").alias("at"), F.max("doc_id").alias("last")).where("owner < last")
-    shared = keys.join(first, "key").where("doc_id > owner")
+    first = lambda name: F.first(name).over(Window.partitionBy("key").orderBy("doc_id", "word"))
+    shared = keys.select("*", first("doc_id").alias("owner"), first("word").alias("at")).where("doc_id > owner")
     by_document = shared.groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("key", "word", "owner", "at")).alias("shared"))
     both = docs.join(by_document, F.col("doc_id") == F.col("_doc"), "left").select(*names, "text", "shared")

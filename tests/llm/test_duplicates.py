@@ -1,6 +1,7 @@
 import random
 import re
 
+import corpus_pipeline
 from skylens.llm import fingerprints, near_duplicates, repeated_lines
 
 
@@ -49,11 +50,20 @@ def test_repeated_passages_leave_the_later_document(spark, odd_docs, no_docs):
     kept = rows[2]["text"].split()
     assert len(set(kept) & set(passage.split())) < 20 and rows[2]["words_removed"] > 45
     assert [w for w in kept if w in docs[1][1].split()] == kept
-    assert len(rows[6]["text"].split()) < 12 and rows[6]["extra"] == 6
+    assert rows[6]["text"] == "" and rows[6]["words_removed"] == 130 and rows[6]["extra"] == 6
     assert repeated_lines.without_repeated_lines(odd_docs).count() == odd_docs.count()
     assert repeated_lines.without_repeated_lines(no_docs).count() == 0
 
 
+def test_copies_leave_the_corpus(spark):
+    """Made-up texts whose last lines are of every length."""
+    rng = random.Random(8)
+    docs = [prose(rng, 30)[0] + ".\n" + prose(rng, n)[0] for n in range(1, 25)]
+    table = spark.createDataFrame(list(enumerate(docs + docs)), "doc_id long, text string")
+    rows = corpus_pipeline.drop_repeated_lines(spark, table, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == list(enumerate(docs))
+
+
 def test_alignment_keeps_the_longest_ordered_run():
     assert repeated_lines.aligned([(0, 5), (1, 1), (2, 2), (3, 9), (4, 3)]) == [1, 2, 4]
     assert repeated_lines.aligned([]) == []
