@@ -396,7 +396,7 @@ def sql_query_variables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_known_formats(spark: SparkSession, base: str) -> DataFrame:
-    """nginx access and error, PostgreSQL and Redis presets applied to every log row."""
+    """nginx access and error, PostgreSQL and Redis presets applied to every log row, those of third-party servers included."""
     rules = [r for fmt in ("nginx_access", "nginx_error", "postgresql", "redis") for r in pl.known_format_rules(fmt)]
-    out = pl.run_rules(tables.logs(spark, base), rules)
+    out = pl.run_rules(tables.logs(spark, base).unionByName(tables.server_logs(spark, base)), rules)
     return out.select("id", "ts_ns", "severity_text", "severity_number", "attrs_string", "attrs_number")

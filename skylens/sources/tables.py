@@ -38,6 +38,10 @@ def logs(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "logs")
 
 
+def server_logs(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "server_logs")
+
+
 def spans(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "spans")
 

@@ -63,6 +63,17 @@ def test_nginx_access_preset(spark):
     assert out["0"]["severity_text"] == "ERROR" and out["1"]["attrs_string"] == {}
 
 
+def test_server_lines_get_their_fields(spark, sf001):
+    from skylens.plans.logs import log_known_formats
+    from skylens.sources import tables
+
+    # Lines that begin with a time or a process; others are banners, blank or cut off.
+    lines = tables.server_logs(spark, sf001).where(r"body rlike '^[0-9]+[-/:.][0-9A-Z]+.*[0-9]:[0-9]{2}'").select("id", F.col("resource")["service.name"].alias("service")).distinct()
+    fields = log_known_formats(spark, sf001).select("id", F.expr("coalesce(attrs_string['message'], attrs_string['url.path']) is not null").alias("parsed")).distinct()
+    shares = dict(lines.join(fields, "id").groupBy("service").agg(F.avg(F.col("parsed").cast("int"))).collect())
+    assert all(shares[s] > 0.98 for s in ("nginx", "postgresql", "redis"))
+
+
 def test_having_and_paging(spark):
     s = spark.createDataFrame([(1, i, float(i)) for i in range(10)], "fingerprint long, ts long, value double")
     kept = sr.having(s, [(">", 2.0), ("NOT_IN", [5.0, 6.0])])
