@@ -25,8 +25,8 @@ from skylens.llm.learning import labelled, logistic, probability, with_results
 SAMPLE = 20_000
 WINDOW, ORDINARY_BYTES, TOXIC_BYTES, LEVEL = 40, 8192, 1024, 6
 #: Words with the same first letters tell the same. Their evidence (in units of
-#: log-likelihood) must reach a least value and a share of the strongest: copies of
-#: one toxic document make chance words look telling.
+#: log-likelihood) must reach a least value and a share of the strongest: near copies
+#: of one toxic document make chance words look telling.
 STEM, EVIDENCE, SHARE = 5, 15, 0.05
 
 _PLAIN = str.maketrans(dict.fromkeys(string.punctuation + "\t\n\r\v\f", " "))
@@ -78,10 +78,13 @@ class Distances(NamedTuple):
 
 
 def _telling_words(known: DataFrame) -> list[str]:
-    """Words that toxic documents use far more than others, the most telling last, up to ``TOXIC_BYTES``."""
+    """Words that toxic documents use far more than others, the most telling last, up to ``TOXIC_BYTES``.
+
+    Copies of a text count once, or the chance words of a toxic one would displace the telling words.
+    """
     plain = F.translate(F.lower("text"), string.punctuation + "\t\n\r\v\f", " " * (len(string.punctuation) + 5))
-    words = known.select("label", F.array_distinct(F.split(plain, " +")).alias("words"))
-    total = known.agg(F.coalesce(F.sum("label"), F.lit(0)), F.coalesce(F.sum(1 - F.col("label")), F.lit(0))).first()
+    words = known.select("label", F.array_distinct(F.split(plain, " +")).alias("words")).distinct()
+    total = words.agg(F.coalesce(F.sum("label"), F.lit(0)), F.coalesce(F.sum(1 - F.col("label")), F.lit(0))).first()
     stems = words.select("label", F.explode(F.array_distinct(F.transform("words", lambda w: F.substring(w, 1, STEM)))).alias("stem")).where("stem <> ''")
     used = stems.groupBy("stem").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
     ratio = F.log((F.col("a") + 0.5) / (total[0] + 1) * (total[1] + 1) / (F.col("b") + 0.5))

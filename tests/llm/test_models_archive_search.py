@@ -31,6 +31,15 @@ def test_scores_of_documents_that_were_held_out(labelled_docs, odd_docs, no_docs
     assert {round(r["score"], 6) for r in score(odd_docs, unlearned).collect()} == {0.5}
 
 
+def test_copies_of_a_toxic_document_leave_the_telling_words(spark, labelled_docs):
+    """A made-up toxic document of chance words, copied more often than there are others."""
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choice("bcdfghklmpqvwxyz") for _ in range(8)) for _ in range(300))
+    copies = spark.createDataFrame([(1000 + i, text, 1) for i in range(400)], "doc_id long, text string, toxic int")
+    docs = labelled_docs.select("doc_id", "text", "toxic").unionByName(copies)
+    assert b"blockhead" in toxicity.learn(docs, docs.select("doc_id", "toxic")).toxic
+
+
 def test_languages(spark, odd_docs, no_docs):
     """Made-up languages, each with letters of its own preference."""
     rng = random.Random(2)
