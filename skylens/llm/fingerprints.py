@@ -11,8 +11,6 @@ A sum covers at most ``RUN`` terms, which can't overflow; longer texts have seve
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,13 +63,18 @@ def within(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> Data
     """(query, fingerprint, distance) for all pairs that differ in ``radius`` bits at most.
 
     ``queries`` has a column ``query``, ``fingerprints`` a column ``fingerprint``;
-    both are taken distinct. The digits are cut into ``radius`` + 2 blocks. Near
-    pairs agree on at least two of them, so each choice of two blocks is a table,
-    with those blocks permuted to the front as its key.
+    both are taken distinct. The digits are cut into more than ``radius`` / 2 blocks,
+    so near pairs have a block in which they differ in one bit at most. Each block is
+    a table with that block as its key, in which a query looks up its own block and
+    all that are one bit away. The first such block of a pair gives its row.
     """
-    digits, n = BITS // 4, radius + 2
+    digits, n = BITS // 4, max(3, radius // 2 + 1)  # a third of the digits fits a long
     edges = [round(digits * i / n) for i in range(n + 1)]
-    key = lambda c: F.explode(F.array(*(F.concat(F.lit(f"{a}.{b}:"), *(F.substring(c, edges[i] + 1, edges[i + 1] - edges[i]) for i in (a, b))) for a, b in combinations(range(n), 2))))
-    left = queries.select("query").distinct().select("query", key("query").alias("key"))
-    right = fingerprints.select("fingerprint").distinct().select("fingerprint", key("fingerprint").alias("key"))
-    return left.join(right, "key").where(distance("query", "fingerprint") <= radius).select("query", "fingerprint", distance("query", "fingerprint").alias("distance")).distinct()
+    block = lambda c, i: F.conv(F.substring(c, edges[i] + 1, edges[i + 1] - edges[i]), 16, 10).cast("long")
+    near = lambda i: F.array(F.lit(0).cast("long"), *(F.lit(1 << b).cast("long") for b in range(4 * (edges[i + 1] - edges[i]))))
+    keys = lambda i: F.transform(near(i), lambda bit: block("query", i).bitwiseXOR(bit) * n + i)
+    left = queries.select("query").distinct().select("query", F.explode(F.concat(*map(keys, range(n)))).alias("key"))
+    right = fingerprints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*(block("fingerprint", i) * n + i for i in range(n)))).alias("key"))
+    first = F.coalesce(*(F.when(F.bit_count(block("query", i).bitwiseXOR(block("fingerprint", i))) <= 1, i) for i in range(n)))
+    found = left.join(right, "key").where((distance("query", "fingerprint") <= radius) & (F.col("key") % n == first))
+    return found.select("query", "fingerprint", distance("query", "fingerprint").alias("distance"))

@@ -79,12 +79,17 @@ def _with_next(docs: DataFrame) -> DataFrame:
     return found.where("not copy").drop("copy")
 
 
+#: Of texts of 200 to 300 words with one word changed, 95 % of fingerprints move by so many bits at most;
+#: those of unrelated texts hardly ever come so near.
+NEAR_BITS = 11
+
+
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy of it, and how near they are.
 
     The edited copy has its last quarter replaced by the start of the next document.
     ``near_documents``: for ids divisible by 50, how many documents' fingerprints
-    differ from it in three bits at most, its own included.
+    differ from it in ``NEAR_BITS`` bits at most, its own included.
     """
     docs = _with_next(_table(spark, folder, "documents"))
     n = F.length("text")
@@ -97,7 +102,7 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = store(found.groupBy("doc_id", "row").agg(pick(0, "fingerprint"), pick(1, "edited_fingerprint")), "fingerprints")
     about = docs.select("doc_id", "row", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "next_id", "next_row")
     following = found.select(F.col("doc_id").alias("next_id"), F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
-    near = fingerprints.within(found.where("doc_id % 50 = 0").select(F.col("fingerprint").alias("query")), found)
+    near = fingerprints.within(found.where("doc_id % 50 = 0").select(F.col("fingerprint").alias("query")), found, NEAR_BITS)
     sizes = found.groupBy("fingerprint").agg(F.count("*").alias("n"))
     near = near.join(sizes, "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg(F.sum("n").alias("near_documents"))
     found = found.alias("f").join(near.alias("n"), F.expr("f.fingerprint = n.fingerprint and doc_id % 50 = 0"), "left").select("f.*", "near_documents")

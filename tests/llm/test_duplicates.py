@@ -1,8 +1,10 @@
 import random
 import re
 
+import pytest
+
 import corpus_pipeline
-from skylens.llm import fingerprints, near_duplicates, repeated_lines
+from skylens.llm import fingerprints, near_duplicates, repeated_lines, reports
 
 
 def prose(rng, n):
@@ -83,14 +85,28 @@ def test_fingerprints_tell_similarity(spark, odd_docs, no_docs):
     assert fingerprints.fingerprints(no_docs, ["doc_id"]).count() == 0
 
 
-def test_block_tables_find_all_within_the_radius(spark):
+@pytest.mark.parametrize("radius", [3, 11])
+def test_block_tables_find_all_within_the_radius(spark, radius):
     rng = random.Random(11)
     codes = []
     for _ in range(40):
         code = rng.getrandbits(128)
         codes.append(code)
         for _ in range(3):
-            codes.append(code ^ sum(1 << b for b in rng.sample(range(128), rng.randint(1, 5))))
+            codes.append(code ^ sum(1 << b for b in rng.sample(range(128), rng.randint(1, radius + 2))))
     table = spark.createDataFrame([(f"{c:032x}",) for c in codes], "fingerprint string")
-    found = {(r["query"], r["fingerprint"]) for r in fingerprints.within(table.withColumnRenamed("fingerprint", "query"), table, 3).collect()}
-    assert found == {(f"{a:032x}", f"{b:032x}") for a in codes for b in codes if (a ^ b).bit_count() <= 3}
+    found = {(r["query"], r["fingerprint"]) for r in fingerprints.within(table.withColumnRenamed("fingerprint", "query"), table, radius).collect()}
+    assert found == {(f"{a:032x}", f"{b:032x}") for a in codes for b in codes if (a ^ b).bit_count() <= radius}
+
+
+def test_copies_with_a_changed_word_are_near(spark, tmp_path):
+    """Made-up texts of 250 words, each with a copy in which one word is another."""
+    rng, docs = random.Random(12), []
+    for i in range(0, 1000, 50):
+        words = prose(rng, 250)[0].split()
+        docs.append((i, " ".join(words)))
+        words[rng.randrange(250)] = "changed"
+        docs.append((i + 1, " ".join(words)))
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    near = [r["near_documents"] for r in reports.text_fingerprints(spark, str(tmp_path)).where("doc_id % 50 = 0").collect()]
+    assert set(near) <= {1, 2} and near.count(2) >= 17
