@@ -13,7 +13,7 @@ from skylens.session import prepare, store
 
 
 #: A document is kept with at least this quality score, and below this toxicity score.
-QUALITY, TOXICITY = 0.3, 0.5
+QUALITY, TOXICITY = 0.3, 0.3
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from skylens.llm import language, nearest, quality, toxicity, web_archive
 
 
@@ -40,6 +41,15 @@ def test_copies_of_a_toxic_document_leave_the_telling_words(spark, labelled_docs
     assert b"blockhead" in toxicity.learn(docs, docs.select("doc_id", "toxic")).toxic
 
 
+def test_likely_toxic_documents_leave_the_corpus(spark, tmp_path, monkeypatch):
+    """The scores are made up."""
+    docs = spark.createDataFrame([(1, "a", 0.2), (2, "b", 0.4), (3, "c", 0.6)], "doc_id long, text string, score double")
+    docs.write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(toxicity, "learn", lambda docs, labels: None)
+    monkeypatch.setattr(toxicity, "with_toxicity", lambda docs, model: docs)
+    assert [r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_languages(spark, odd_docs, no_docs):
     """Made-up languages, each with letters of its own preference."""
     rng = random.Random(2)
