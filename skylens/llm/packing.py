@@ -54,7 +54,7 @@ def token_pieces(docs: DataFrame, max_tokens: int = 1024, end_id: int = 2, ranks
 
 def best_fit(
     counts: dict[int, int], max_tokens: int, max_documents: int | None = None, max_attention: int | None = None,
-    weights: tuple[float, float, float] = (1, 0, 0), score: str = "residual",
+    weights: tuple[float, float, float] = (1, 1, 1), score: str = "residual",
 ) -> list[tuple[int, int, int, int, int, int]]:
     """Places for ``counts[length]`` pieces of each length, longest first.
 

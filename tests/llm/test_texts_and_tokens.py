@@ -93,3 +93,9 @@ def test_piece_columns_replace_equal_names(odd_docs, no_docs):
     assert rows[3]["n_pieces"] == 0 and rows[3]["restored"] and rows[5]["restored"]
     assert rows[1]["piece_ids"] == rows[2]["piece_ids"] and rows[1]["score"] == 0.5
     assert pieces.with_pieces(no_docs).count() == 0
+
+
+def test_documents_and_attention_count_in_the_choice_of_sequences():
+    # By tokens alone the short piece would join the two of 465, which leave the least room.
+    places = {length: sequence for length, _, _, sequence, _, _ in packing.best_fit({898: 1, 465: 2, 4: 1}, 1024)}
+    assert places[4] == places[898] != places[465]
