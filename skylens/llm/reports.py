@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylens.llm import fingerprints, language, near_duplicates, nearest, packing, pieces, quality, repeated_lines, toxicity, web_archive
+from skylens.llm import fingerprints, language, near_duplicates, nearest, packing, pieces, quality, ranked_search, repeated_lines, similar_vectors, toxicity, web_archive
 from skylens.llm.learning import fold
 from skylens.session import prepare, scratch_dir, store
 
@@ -133,3 +133,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "embeddings")
     steps = rows.select("vec_id", F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double")).otherwise(F.floor(x.cast("double") * 64).cast("double"))).alias("v"))
     return nearest.top_products(steps, steps.where("vec_id % 20 = 0"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the 20 documents whose terms match it best."""
+    return ranked_search.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more, with the first one kept."""
+    return similar_vectors.similar_vectors(_table(spark, folder, "embeddings"), least=0.95)

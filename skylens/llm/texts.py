@@ -97,9 +97,9 @@ def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, step: np.
     return mix((total[end] - total[start]) * down[start])
 
 
-def words(part: Slice, fold: bool = False) -> Words:
-    """The words (runs without white space) of all documents of a slice; ``fold`` hashes A-Z like a-z."""
-    solid = ~SPACE[part.data]
+def words(part: Slice, fold: bool = False, between: np.ndarray = SPACE) -> Words:
+    """The words (runs without bytes of ``between``) of all documents of a slice; ``fold`` hashes A-Z like a-z."""
+    solid = ~between[part.data]
     edge = np.zeros(len(part.data) + 1, bool)
     edge[part.bounds] = True
     before, after = np.empty_like(solid), np.empty_like(solid)
