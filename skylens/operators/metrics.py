@@ -314,6 +314,14 @@ def series_index(points: DataFrame, series: DataFrame, grain: str, grain_s: int)
     )
 
 
+def coarser_index(index: DataFrame, grain: str, grain_s: int) -> DataFrame:
+    """The index of a longer grain, added up from that of a grain which divides it."""
+    bucket = bucket_ms_of_ms("bucket_ms", grain_s).alias("bucket_ms")
+    return index.groupBy("fingerprint", bucket).agg(F.first("metric").alias("metric"), F.first("labels").alias("labels"), F.sum("n_samples").alias("n_samples")).select(
+        F.lit(grain).alias("grain"), "fingerprint", "bucket_ms", "metric", "labels", "n_samples"
+    )
+
+
 def labels_fingerprint(metric: Column, labels: Column) -> Column:
     """Stable 64-bit id of a metric and label set (entry order ignored)."""
     return F.xxhash64(metric, F.array_sort(F.map_entries(labels)))

@@ -245,6 +245,11 @@ def trace_logs(spans: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def sampled(trace_id: str, percent: float, salt: str = "") -> Column:
+    """Whether a trace is among a stable pseudo-random ``percent`` of all, chosen by its id."""
+    return F.pmod(F.xxhash64(F.concat(F.lit(salt), F.col(trace_id))), F.lit(10_000)) < F.lit(int(round(percent * 100)))
+
+
 def tail_sample(
     spans: DataFrame,
     latency_ns: int = 2_000_000_000,
@@ -257,13 +262,10 @@ def tail_sample(
         F.bool_or(F.col("duration_ns") > F.lit(latency_ns)).alias("_slow"),
         F.count(F.lit(1)).alias("_n"),
     )
-    # xxhash64 of the trace id gives a stable pseudo-random draw per trace.
-    draw = F.pmod(F.xxhash64(F.concat(F.lit(salt), F.col("trace_id"))), F.lit(10_000))
-    sampled = draw < F.lit(int(round(percent * 100)))
     reason = (
         F.when(F.col("_err"), F.lit("error"))
         .when(F.coalesce(F.col("_slow"), F.lit(False)), F.lit("latency"))
-        .when(sampled, F.lit("probabilistic"))
+        .when(sampled("trace_id", percent, salt), F.lit("probabilistic"))
         .otherwise(F.lit("dropped"))
     )
     return per_trace.select(

@@ -10,6 +10,7 @@ from skylens.operators import alerts as al
 from skylens.operators import metrics as mt
 from skylens.operators.anomaly import SEASONS, anomaly_matches, seasonal_scores
 from skylens.sources import tables
+from skylens.sources.stored import publish
 
 START = "2026-03-01"
 END = "2026-03-15"
@@ -19,18 +20,21 @@ def _history(spark: SparkSession, base: str) -> DataFrame:
     return al.dedupe_history(tables.alert_history(spark, base))
 
 
-def alert_replay(spark: SparkSession, base: str) -> DataFrame:
-    """Replay of rule r-01 (pod CPU above 0.9, any point in 5 minutes, 2 minutes behind) every minute."""
+def alert_replay(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replay of rule r-01 (pod CPU above 0.9, any point in 5 minutes, 2 minutes behind) every minute.
+
+    Evaluations inside a maintenance window of the rule are skipped. The state changes
+    are written to the alert history.
+    """
     pts = mt.samples(tables.metric_points(spark, base), "k8s_pod_cpu_utilization")
     per_fp = mt.time_agg(pts, "avg", MINUTE_S)
     per_pod = mt.space_agg(mt.with_labels(per_fp, tables.metric_series(spark, base), ["k8s_pod_name"]), ["k8s_pod_name"], "max")
     grid = al.evaluation_grid(spark, epoch_ms("2026-03-01T00:07:00"), epoch_ms(END), 60).withColumn("rule_id", F.lit("r-01"))
-    windows = tables.maintenance_windows(spark, base).where(F.col("window_id") == "mw-1")
-    skipped = al.suppressed_evaluations(grid, windows).select("t")
+    skipped = al.suppressed_evaluations(grid, tables.maintenance_windows(spark, base)).select("t")
     evals = grid.join(skipped, "t", "left_anti").select("t")
-    return al.replay_any_above(per_pod, ["k8s_pod_name"], evals, 0.9, window_s=300, delay_s=120, step_s=60).select(
-        "eval_ts", "k8s_pod_name", "state", "value"
-    )
+    changes = al.replay_any_above(per_pod, ["k8s_pod_name"], evals, 0.9, window_s=300, delay_s=120, step_s=60)
+    changes = changes.select("eval_ts", "k8s_pod_name", "state", "value")
+    return publish(changes, "alert_history", out, "r-01", day=F.to_date(F.timestamp_millis("eval_ts")))
 
 
 RULE_MATCH_IDS = [f"r-{i:02d}" for i in range(1, 13)]

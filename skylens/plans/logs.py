@@ -16,12 +16,13 @@ from skylens.functions.fields import (
     log_service,
     map_get,
 )
-from skylens.functions.timefn import DAY_S, HOUR_S, SIX_HOURS_S, bucket_ms_of_ns, epoch_ms, epoch_ns, idiv
+from skylens.functions.timefn import DAY_S, HOUR_S, SIX_HOURS_S, bucket_ms_of_ns, epoch_ms, idiv
 from skylens.operators import logs as lg
 from skylens.operators import pipelines as pl
 from skylens.operators import tables_ops as to
 from skylens.session import scratch_dir
 from skylens.sources import sinks, tables
+from skylens.sources.stored import in_range, publish
 
 NOW = "2026-03-15"
 
@@ -32,10 +33,9 @@ def _errors_with_service(logs: DataFrame) -> DataFrame:
 
 def log_search(spark: SparkSession, base: str) -> DataFrame:
     """Checkout logs mentioning 'timeout' with a non-GET method, 3-5 March, newest first."""
-    logs = tables.logs(spark, base)
+    logs = in_range(tables.logs(spark, base), "ts_ns", epoch_ms("2026-03-03"), epoch_ms("2026-03-05"), inclusive_end=True)
     where = (
-        lg.in_range_ns(epoch_ns("2026-03-03"), epoch_ns("2026-03-05"), inclusive_end=True)
-        & (F.coalesce(log_service(), F.lit("")) == "checkout")
+        (F.coalesce(log_service(), F.lit("")) == "checkout")
         & F.coalesce(contains_ci(F.col("body"), "timeout"), F.lit(False))
         & has_key("attrs_string", "http.method")
         & F.coalesce(map_get("attrs_string", "http.method") != "GET", F.lit(False))
@@ -114,7 +114,7 @@ def log_any_attribute_search(spark: SparkSession, base: str) -> DataFrame:
 def log_count_series(spark: SparkSession, base: str) -> DataFrame:
     """Log counts and rates per service and severity text every six hours."""
     logs = tables.logs(spark, base)
-    src = logs.where(lg.in_range_ns(epoch_ns("2026-03-01"), epoch_ns("2026-03-15"), inclusive_end=False))
+    src = in_range(logs, "ts_ns", epoch_ms("2026-03-01"), epoch_ms("2026-03-15"))
     out = lg.count_series(
         src, [log_service().alias("service"), "severity_text"], SIX_HOURS_S, require=[log_service().isNotNull()]
     )
@@ -278,10 +278,11 @@ def source_freshness(spark: SparkSession, base: str) -> DataFrame:
     return a.unionByName(b).select("signal", "source", "last_ms")
 
 
-def promote_attribute(spark: SparkSession, base: str) -> DataFrame:
-    """Logs with ``http.method`` and ``http.status_code`` promoted to columns."""
+def promote_attribute(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rewrites the log table with ``http.method`` and ``http.status_code`` promoted to columns."""
     logs = tables.logs(spark, base)
     promoted = to.promote_attributes(logs, [("string", "http.method"), ("number", "http.status_code")])
+    promoted = publish(promoted, "logs", out, balance=False)
     return promoted.select(
         "id",
         "ts_ns",
@@ -294,12 +295,14 @@ def promote_attribute(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def apply_retention(spark: SparkSession, base: str) -> DataFrame:
-    """Rows per signal and tier under a 10-day delete and 3-day cold policy."""
+def apply_retention(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rows per signal and tier under a 10-day delete and 3-day cold policy; writes the hot and the cold rows by day."""
+    out = out or scratch_dir(spark, "tables")
     now_ms = epoch_ms(NOW)
     parts = []
     for signal, df in (("logs", tables.logs(spark, base)), ("spans", tables.spans(spark, base))):
         tiered = to.retention_tier(df, now_ms, delete_after_s=10 * DAY_S, cold_after_s=3 * DAY_S)
+        publish(tiered.where("tier <> 'deleted'"), signal, out, partition_by=("tier", "date"), balance=False)
         parts.append(to.tier_counts(tiered, signal))
     return parts[0].unionByName(parts[1])
 
@@ -335,11 +338,11 @@ def refresh_series(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(store + "/run2")
 
 
-def log_rules_run(spark: SparkSession, base: str) -> DataFrame:
-    """The standard processing rules applied to every log row."""
+def log_rules_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the log table with the standard processing rules applied to every row."""
     logs = tables.logs(spark, base)
-    out = pl.run_rules(logs, pl.standard_rules())
-    return out.select(
+    processed = publish(pl.run_rules(logs, pl.standard_rules()), "logs", out, balance=False)
+    return processed.select(
         "id", "ts_ns", "severity_text", "severity_number", "body", "attrs_string", "attrs_number", "attrs_bool", "resource"
     )
 
@@ -364,11 +367,12 @@ def parse_access_logs(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-def build_resource_index(spark: SparkSession, base: str) -> DataFrame:
-    """Resource label sets per 30-minute bucket for logs and spans."""
+def build_resource_index(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the resource index: label sets per 30-minute bucket for logs and spans."""
     from skylens.operators.catalog import resource_index
 
-    return resource_index(tables.logs(spark, base), "logs").unionByName(resource_index(tables.spans(spark, base), "spans"))
+    found = resource_index(tables.logs(spark, base), "logs").unionByName(resource_index(tables.spans(spark, base), "spans"))
+    return publish(found, "resource_index", out, day=F.to_date(F.timestamp_seconds("bucket_s")))
 
 
 # A dashboard panel written in SQL: error logs per service and hour for the

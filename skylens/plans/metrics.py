@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from skylens.functions.stats import exact_percentiles, join_on_keys
 from skylens.functions.timefn import HOUR_S, SIX_HOURS_S, bucket_ms_of_ns, epoch_ms
 from skylens.operators import metrics as mt
 from skylens.operators import series as sr
-from skylens.session import store
+from skylens.operators.rollups import range_aggregates, roll_up, rolled_up
+from skylens.session import scratch_dir, store
 from skylens.sources import tables
+from skylens.sources.stored import publish
 
 RANGE_START = "2026-03-01"
 NOW = "2026-03-15"
@@ -274,41 +278,38 @@ def formula_functions(spark: SparkSession, base: str) -> DataFrame:
     return out.where(sr.finite(F.col("value")))
 
 
-def build_series_index(spark: SparkSession, base: str) -> DataFrame:
-    pts = tables.metric_points(spark, base)
-    series = _series(spark, base)
-    parts = [mt.series_index(pts, series, g, s) for g, s in mt.INDEX_GRAINS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def build_series_index(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes one index table for each grain; the coarser ones are added up from the hourly one."""
+    out = out or scratch_dir(spark, "tables")
+    (first, hour), *coarser = mt.INDEX_GRAINS
+    hourly = publish(mt.series_index(tables.metric_points(spark, base), _series(spark, base), first, hour), f"series_index_{first}", out)
+    found = [publish(mt.coarser_index(hourly, grain, length), f"series_index_{grain}", out) for grain, length in coarser]
+    return reduce(DataFrame.unionByName, found, hourly)
 
 
-def build_rollups(spark: SparkSession, base: str) -> DataFrame:
-    """5-minute rollups from samples and 30-minute rollups merged from them."""
-    pts = tables.metric_points(spark, base).where(~F.isnan("value"))
-    five = mt.rollup(pts, 300)
-    thirty = mt.merge_rollups(five, 1800)
+def build_rollups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes 5-minute rollups of all samples and 30-minute rollups merged from them."""
+    points = tables.metric_points(spark, base)
+    first, last = points.agg(F.min("ts_ms"), F.max("ts_ms")).first()
+    half_hour = 1_800_000
+    start = (first or 0) // half_hour * half_hour
+    five, thirty = roll_up(points, out or scratch_dir(spark, "tables"), start, ((last or 0) // half_hour + 1) * half_hour)
     return five.unionByName(thirty)
 
 
-def query_rollups(spark: SparkSession, base: str) -> DataFrame:
-    """avg, sum, min, max and count of pod CPU every six hours, answered from 30-minute rollups."""
-    start, end = epoch_ms("2026-03-01"), epoch_ms("2026-03-15")
-    pts = _points(spark, base, "k8s_pod_cpu_utilization").where((F.col("ts_ms") >= start) & (F.col("ts_ms") < end))
-    out = []
-    for fn in ("avg", "sum", "min", "max", "count"):
-        grain = mt.choose_rollup_grain((end - start) // 1000, SIX_HOURS_S, fn)
-        if grain:
-            rows = mt.rollup(pts, 300) if grain == 300 else mt.merge_rollups(mt.rollup(pts, 300), grain)
-            agg = mt.time_agg_from_rollup(rows, fn, SIX_HOURS_S)
-        else:
-            agg = mt.time_agg(pts, fn, SIX_HOURS_S)
-        out.append(agg.withColumn("fn", F.lit(fn)))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res.select("fingerprint", "ts", "fn", "value")
+def query_rollups(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """avg, sum, min, max and count of pod CPU every six hours, from stored rollups and the samples of the last day.
+
+    The last day isn't rolled up yet, as late samples still arrive.
+    """
+    out = out or scratch_dir(spark, "tables")
+    start, last_day, end = epoch_ms("2026-03-01"), epoch_ms("2026-03-14"), epoch_ms("2026-03-15")
+    points = _points(spark, base, "k8s_pod_cpu_utilization")
+    if not any(a < last_day and start < b for a, b in rolled_up(spark, out)):
+        roll_up(points, out, start, last_day)
+    found = range_aggregates(points, out, start, end, SIX_HOURS_S).where(F.col("metric") == "k8s_pod_cpu_utilization")
+    functions = [F.struct(F.lit(fn).alias("fn"), F.col(fn).cast("double").alias("value")) for fn in ("avg", "sum", "min", "max", "count")]
+    return found.select("fingerprint", "ts", F.inline(F.array(*functions)))
 
 
 def drop_metrics(spark: SparkSession, base: str) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylens.functions.fields import contains_ci, map_filter_item
-from skylens.functions.timefn import DAY_S, SIX_HOURS_S, epoch_ms
+from skylens.functions.timefn import DAY_S, SIX_HOURS_S, epoch_ms, ns_to_timestamp
 from skylens.operators import exceptions as exc
 from skylens.operators import services as svc
 from skylens.operators import traces as tr
-from skylens.session import store
+from skylens.session import scratch_dir, store
 from skylens.sources import tables
+from skylens.sources.stored import in_range, publish
 
 # The standard reporting range: 14 days of data, 2026-03-01 to 2026-03-15 UTC.
 RANGE_START = "2026-03-01"
@@ -58,21 +59,20 @@ def trace_logs(spark: SparkSession, base: str) -> DataFrame:
     return tr.trace_logs(tables.spans(spark, base), tables.logs(spark, base))
 
 
-def tail_sample(spark: SparkSession, base: str) -> DataFrame:
-    """Keep error traces, traces with a span over 2 s, and 10% of the rest."""
-    return tr.tail_sample(tables.spans(spark, base), latency_ns=2_000_000_000, percent=10.0)
+def tail_sample(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Keep error traces, traces with a span over 2 s, and 10% of the rest; writes the spans of kept traces."""
+    spans, out = tables.spans(spark, base), out or scratch_dir(spark, "tables")
+    decisions = publish(tr.tail_sample(spans, latency_ns=2_000_000_000, percent=10.0), "trace_decisions", out)
+    publish(tr.kept_spans(spans, decisions), "sampled_spans", out)
+    return decisions
 
 
 def service_list(spark: SparkSession, base: str) -> DataFrame:
     """Services with spans in the last day before ``NOW``."""
     now_ms = epoch_ms(NOW)
     spans = tables.spans(spark, base)
-    recent = spans.where(
-        (F.col("event_time") >= F.timestamp_millis(F.lit(now_ms - DAY_S * 1000)))
-        & (F.col("event_time") < F.timestamp_millis(F.lit(now_ms)))
-        & F.col("service").isNotNull()
-    )
-    return recent.select("service").distinct()
+    recent = in_range(spans, "event_time", now_ms - DAY_S * 1000, now_ms)
+    return recent.where(F.col("service").isNotNull()).select("service").distinct()
 
 
 def top_level_operations(spark: SparkSession, base: str) -> DataFrame:
@@ -123,8 +123,12 @@ def span_usage(spark: SparkSession, base: str) -> DataFrame:
     return svc.span_usage(tables.spans(spark, base), SIX_HOURS_S)
 
 
-def span_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return svc.span_metrics(tables.spans(spark, base))
+def span_metrics(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Per-minute calls and latency histograms, also written as delta samples."""
+    out = out or scratch_dir(spark, "tables")
+    found = publish(svc.span_metrics(tables.spans(spark, base)), "span_metrics", out, day=F.to_date(F.timestamp_millis("minute_ms")))
+    publish(svc.span_metrics_as_samples(found), "metric_points", out, "span-metrics", day=F.to_date(F.timestamp_millis("ts_ms")))
+    return found
 
 
 def span_latency_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -135,8 +139,10 @@ def distinct_users_approx(spark: SparkSession, base: str) -> DataFrame:
     return svc.distinct_users_approx(tables.spans(spark, base))
 
 
-def extract_exceptions(spark: SparkSession, base: str) -> DataFrame:
-    return exc.extract_exceptions(tables.spans(spark, base))
+def extract_exceptions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the table of exceptions: one row for each exception event of a span."""
+    found = exc.extract_exceptions(tables.spans(spark, base))
+    return publish(found, "exceptions", out, day=F.to_date(ns_to_timestamp("ts_ns")))
 
 
 def exception_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -51,6 +51,21 @@ def assemble_records(lines: DataFrame, start_pattern: str, block_lines: int = 10
     return rec.select("file_path", "first_line_no", "n_lines", body.alias("body"), ts.alias("ts"), level.alias("level"))
 
 
+def records_as_logs(records: DataFrame) -> DataFrame:
+    """Assembled records as rows of the log table, with their file in the attribute ``log.file.path``.
+
+    A record without a readable time has ``ts_ns`` 0 and no day.
+    """
+    return records.select(
+        F.coalesce(F.unix_micros("ts") * 1000, F.lit(0)).alias("ts_ns"),
+        F.coalesce("level", F.lit("")).alias("severity_text"),
+        "body",
+        F.create_map(F.lit("log.file.path"), F.col("file_path")).alias("attrs_string"),
+        F.col("ts").alias("event_time"),
+        F.to_date("ts").alias("date"),
+    )
+
+
 def parse_syslog(lines: DataFrame, year: int, tz: str, exclude: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(parsed lines, rejected-line count) of container syslog lines."""
     line = F.col("line")

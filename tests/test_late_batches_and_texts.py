@@ -36,11 +36,11 @@ def test_alert_set_that_stays_quiet_for_days(spark, tmp_path):
     """Made-up evaluations: one firing, then four days below the target in hourly steps."""
     base = 1772323200000
     rows = [(base + i * 60_000, 2000.0) for i in range(4)] + [(base + 240_000 + h * 3_600_000, 1.0) for h in range(96)]
-    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    src, clock, out, ck = (str(tmp_path / n) for n in ("src", "clock", "out", "ck"))
     for low in range(0, 100, 20):
         part = spark.createDataFrame(rows[low : low + 20], "t long, value double")
         part.select(F.timestamp_millis("t").alias("eval_ts"), F.lit("g").alias("consumer_group"), F.lit("0").alias("partition"), "value").coalesce(1).write.mode("append").parquet(src)
-        jobs.start_alert_states(spark, src, out, ck, target=1500.0, hold_s=120).awaitTermination()
+        jobs.start_alert_states(spark, src, clock, out, ck, target=1500.0, hold_s=120).awaitTermination()
     assert [r["state"] for r in spark.read.parquet(out).orderBy("eval_ts").collect()] == ["pending", "firing", "inactive"]
 
 

@@ -113,22 +113,18 @@ def test_stream_tail_sample_matches_batch(spark, tmp_path):
     df = spark.createDataFrame(rows, "trace_id string, span_id string, has_error boolean, duration_ns long, t long").withColumn(
         "event_time", F.timestamp_seconds("t")
     ).drop("t")
-    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    src, clock, out, ck = (str(tmp_path / x) for x in ("src", "clock", "out", "ck"))
     df.coalesce(1).write.mode("append").parquet(src)
 
     def run():
-        decisions = jobs.tail_sample_decisions(jobs.stream_table(spark, src), wait="30 seconds", lateness="0 seconds")
-        q = decisions.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start()
-        q.awaitTermination()
+        jobs.start_trace_sessions(spark, src, clock, out, ck, wait="30 seconds", lateness="0 seconds").awaitTermination()
 
     run()
-    # A later span moves event time on, which closes every earlier session.
-    later = spark.createDataFrame([("heartbeat", "h", False, 1, base + 86_400)], "trace_id string, span_id string, has_error boolean, duration_ns long, t long")
-    later.withColumn("event_time", F.timestamp_seconds("t")).drop("t").coalesce(1).write.mode("append").parquet(src)
+    jobs.advance_clock(df.agg(F.max("event_time").alias("event_time")), clock, "0 seconds", "1 day")
     run()
     run()
-    got = {r["trace_id"]: (r["kept"], r["reason"], r["kept_spans"]) for r in spark.read.parquet(out).collect()}
-    want = {r["trace_id"]: (r["kept"], r["reason"], r["kept_spans"]) for r in tr.tail_sample(df).collect()}
+    got = {r["trace_id"]: (r["kept"], r["spans"]) for r in jobs.trace_decisions(spark.read.parquet(out)).collect()}
+    want = {r["trace_id"]: (r["kept"], 3) for r in tr.tail_sample(df).collect()}
     assert got == want
 
 
