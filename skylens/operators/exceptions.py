@@ -149,4 +149,5 @@ def exception_lookup(exceptions: DataFrame, group_id: str | None = None, ts_ns:
     src = exceptions.where(F.col("group_id") == group_id)
     if ts_ns is not None:
         src = src.where(F.col("ts_ns") <= ts_ns)
-    return src.orderBy(F.col("ts_ns").desc(), F.col("error_id").asc()).limit(1)
+    ties = [c for c in ("trace_id", "span_id", "stacktrace", "escaped", "error_id") if c in src.columns]
+    return src.orderBy(F.col("ts_ns").desc(), *ties).limit(1)

@@ -11,7 +11,7 @@ so no window ever holds more than one series' buckets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -140,13 +140,19 @@ def parse_le(le: Column) -> Column:
 
 
 def bucket_quantile(buckets: DataFrame, group: Sequence[str], q: float, le: str = "le", count: str = "value") -> DataFrame:
-    """Quantile from cumulative histogram buckets, per group.
+    """One quantile of :func:`bucket_quantiles`, as ``value``."""
+    return bucket_quantiles(buckets, group, {"value": q}, le, count).select(*group, "value")
+
+
+def bucket_quantiles(buckets: DataFrame, group: Sequence[str], qs: Mapping[str, float], le: str = "le", count: str = "value", slack: float = 0.0) -> DataFrame:
+    """Quantiles from cumulative histogram buckets, per group, in a column for each name in ``qs``.
 
     Bounds are parsed and sorted, equal bounds merged, counts made
     non-decreasing; the quantile interpolates linearly inside the first bucket
     whose count reaches q * total (the +Inf count). A hit in +Inf returns the
     previous bound. Groups without +Inf, with under two buckets or with total
-    0 give no row.
+    0 give no row. A count that lacks no more than the share ``slack`` reaches
+    q * total, so that sums of rates aren't judged by their last digits.
     """
     merged = buckets.select(*group, parse_le(F.col(le)).alias("_le"), F.col(count).alias("_c")).where(
         F.col("_le").isNotNull()
@@ -159,24 +165,25 @@ def bucket_quantile(buckets: DataFrame, group: Sequence[str], q: float, le: str
     n = F.size(a)
     last = F.element_at(a, -1)
     total = last["_cm"]
-    rank = F.lit(float(q)) * total
-    idx = F.array_position(F.transform(a, lambda x: x["_cm"] >= rank), True).cast("int")
-    cur = F.element_at(a, F.greatest(idx, F.lit(1)))
-    prev = F.element_at(a, F.greatest(idx - 1, F.lit(1)))
-    start_le = F.when(idx == 1, F.lit(0.0)).otherwise(prev["_le"])
-    start_c = F.when(idx == 1, F.lit(0.0)).otherwise(prev["_cm"])
-    interp = start_le + (cur["_le"] - start_le) * F.try_divide(rank - start_c, cur["_cm"] - start_c)
-    value = (
-        F.when(idx == n, F.element_at(a, F.greatest(n - 1, F.lit(1)))["_le"])
-        .when((idx == 1) & (cur["_le"] <= 0), cur["_le"])
-        .otherwise(interp)
-    )
-    valid = (n >= 2) & (last["_le"] == F.lit(float("inf"))) & (total > 0) & (idx > 0)
-    if q < 0:
-        value = F.lit(float("-inf"))
-    elif q > 1:
-        value = F.lit(float("inf"))
-    return arr.where(valid).select(*group, value.alias("value"))
+    bounded = (n >= 2) & (last["_le"] == F.lit(float("inf"))) & (total > 0)
+
+    def quantile(q: float) -> Column:
+        if not 0 <= q <= 1:
+            return F.lit(float("-inf" if q < 0 else "inf"))
+        rank = F.lit(float(q)) * total
+        idx = F.array_position(F.transform(a, lambda x: x["_cm"] >= rank * (1 - slack)), True).cast("int")
+        cur = F.element_at(a, F.greatest(idx, F.lit(1)))
+        prev = F.element_at(a, F.greatest(idx - 1, F.lit(1)))
+        start_le = F.when(idx == 1, F.lit(0.0)).otherwise(prev["_le"])
+        start_c = F.when(idx == 1, F.lit(0.0)).otherwise(prev["_cm"])
+        interp = start_le + (cur["_le"] - start_le) * F.least(F.try_divide(rank - start_c, cur["_cm"] - start_c), F.lit(1.0))
+        return (
+            F.when(idx == n, F.element_at(a, F.greatest(n - 1, F.lit(1)))["_le"])
+            .when((idx == 1) & (cur["_le"] <= 0), cur["_le"])
+            .otherwise(interp)
+        )
+
+    return arr.where(bounded).select(*group, *(quantile(q).alias(name) for name, q in qs.items()))
 
 
 # Exponential-histogram bin ratio: bin i covers (G^(i-1), G^i].

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylens.functions import json_fields as js
 from skylens.functions.dates import parse_iso_datetime
 from skylens.functions.fields import (
     any_string_attribute_equals,
@@ -101,6 +102,25 @@ def log_context(spark: SparkSession, base: str) -> DataFrame:
     return lg.log_context(logs, anchor, 10)
 
 
+def json_log_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly counts per service of JSON log bodies that meet each of some named conditions."""
+    logs = tables.logs(spark, base).where((F.col("ts_ns") != 0) & log_service().isNotNull())
+    rows = logs.select(log_service().alias("service"), bucket_ms_of_ns("ts_ns", HOUR_S).alias("ts"), lg.json_body().alias("doc")).where("doc is not null")
+    doc = F.col("doc")
+    conditions = {
+        "error": js.compare_json(doc, "level", "=", "error"),
+        "flagged": js.compare_json(doc, "flags[*]", "=", True),
+        "anonymous": ~js.has(doc, "user"),
+        "not_eu": js.lacks(doc, "user.tags[*]", "eu"),
+        "scored": js.compare_json(doc, "user.scores[*][*]", "=", 2.25),
+        "bad_status": js.compare_json(doc, "status", "!=", 200.0),
+        "text_status": js.is_text(doc, "status"),
+        "no_timeout": js.compare_json(doc, "msg", "ncontains", "timeout"),
+    }
+    met = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in conditions.items()]))
+    return rows.select("service", "ts", F.explode(met).alias("condition")).groupBy("condition", "service", "ts").agg(F.count(F.lit(1)).cast("double").alias("value"))
+
+
 def log_any_attribute_search(spark: SparkSession, base: str) -> DataFrame:
     logs = tables.logs(spark, base)
     where = (

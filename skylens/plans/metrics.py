@@ -94,6 +94,16 @@ def histogram_quantile(spark: SparkSession, base: str) -> DataFrame:
     return mt.bucket_quantile(rates, ["service_name", "ts"], 0.99).select("service_name", "ts", "value")
 
 
+def http_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """p50 to p99 request latency per service every five minutes from cumulative buckets, counter resets left out."""
+    counts = mt.time_agg(_points(spark, base, "http_server_duration_bucket"), "max", 300)
+    per = mt.with_labels(mt.counter_rate(counts, 300), _series(spark, base), ["service_name", "le"])
+    rates = per.groupBy("service_name", "ts", "le").agg(F.sum("value").alias("value"))
+    qs = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
+    found = mt.bucket_quantiles(rates, ["service_name", "ts"], qs, slack=1e-9)
+    return found.select("service_name", "ts", F.inline(F.array(*[F.struct(F.lit(q).alias("quantile"), F.col(q).alias("value")) for q in qs])))
+
+
 def sketch_quantile(spark: SparkSession, base: str) -> DataFrame:
     """Median and p99 outbound call duration per service and hour from sketch bins."""
     bins = tables.sketch_bins(spark, base)
@@ -253,6 +263,23 @@ def formula_series(spark: SparkSession, base: str) -> DataFrame:
     return out.select("service", "kind", "ts", "value")
 
 
+def formula_failed_calls(spark: SparkSession, base: str) -> DataFrame:
+    """Per service and hour, how many ms longer failed calls take, and the share of calls that fails.
+
+    Without failed calls their share is 0, but there is no latency to compare.
+    """
+    failed, ms = F.coalesce("has_error", F.lit(False)), F.col("duration_ns") / 1e6
+    hourly = store(tables.spans(spark, base).groupBy("service", bucket_ms_of_ns("ts_ns", HOUR_S).alias("ts")).agg(
+        F.avg(F.when(failed, ms)).alias("failed_ms"), F.avg(F.when(~failed, ms)).alias("other_ms"),
+        F.count_if(failed).cast("double").alias("failed"), F.count(F.lit(1)).cast("double").alias("all")), "hourly")
+    operand = lambda c: hourly.where(F.col(c) > 0 if c == "failed" else F.col(c).isNotNull()).select("service", "ts", F.col(c).alias("value"))
+    by = ["service"]
+    extra = sr.formula_default_zero(operand("failed_ms"), operand("other_ms"), by, by, lambda a, b: a - b, missing=(None, None))
+    share = sr.formula_default_zero(operand("failed"), operand("all"), by, by, lambda c, d: F.try_divide(c * 100, d))
+    named = lambda name, rows: rows.select(F.lit(name).alias("formula"), "service", "ts", "value")
+    return named("extra_ms", extra).unionByName(named("error_pct", share))
+
+
 def formula_inner(spark: SparkSession, base: str) -> DataFrame:
     """Server spans per error log, per service and hour, where both exist."""
     spans = tables.spans(spark, base)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skylens.functions.fields import contains_ci, map_filter_item
 from skylens.functions.timefn import DAY_S, SIX_HOURS_S, epoch_ms, ns_to_timestamp
 from skylens.operators import exceptions as exc
+from skylens.operators import hotspots
 from skylens.operators import services as svc
 from skylens.operators import traces as tr
 from skylens.session import scratch_dir, store
@@ -145,6 +146,9 @@ def extract_exceptions(spark: SparkSession, base: str, out: str | None = None) -
     return publish(found, "exceptions", out, day=F.to_date(ns_to_timestamp("ts_ns")))
 
 
+EXCEPTION_COLUMNS = ["error_id", "group_id", "ts_ns", "trace_id", "span_id", "service", "type", "message", "stacktrace", "escaped"]
+
+
 def exception_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups whose service mentions 'pay' or whose type mentions 'timeout'."""
     found = exc.extract_exceptions(tables.spans(spark, base))
@@ -158,6 +162,19 @@ def exception_latest(spark: SparkSession, base: str) -> DataFrame:
     return exc.exception_latest(exc.extract_exceptions(tables.spans(spark, base)))
 
 
+def exception_lookup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Opens the newest exception of the most frequent group, by group and time and again by its error id."""
+    found = extract_exceptions(spark, base, out)
+    group = ["service", "type", "message"]
+    newest = F.max(F.struct("ts_ns", "group_id")).alias("newest")
+    top = found.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), newest).orderBy(F.desc("n"), *group).select("newest.*").first()
+    if top is None:
+        return found.select(F.lit("group_time").alias("lookup"), *EXCEPTION_COLUMNS)
+    by_time = exc.exception_lookup(found, group_id=top["group_id"], ts_ns=top["ts_ns"])
+    by_id = exc.exception_lookup(found, error_id=by_time.first()["error_id"])
+    return by_time.select(F.lit("group_time").alias("lookup"), *EXCEPTION_COLUMNS).unionByName(by_id.select(F.lit("error_id").alias("lookup"), *EXCEPTION_COLUMNS))
+
+
 def exception_neighbours(spark: SparkSession, base: str) -> DataFrame:
     return exc.exception_neighbours(exc.extract_exceptions(tables.spans(spark, base)))
 
@@ -243,3 +260,13 @@ def span_tag_filters(spark: SparkSession, base: str) -> DataFrame:
         counts.append(F.count_if(pred).alias(name))
     stack = ", ".join(f"'{n}', {n}" for n, *_ in SPAN_TAG_FILTERS)
     return spans.agg(*counts).selectExpr(f"stack({len(SPAN_TAG_FILTERS)}, {stack}) as (filter, matches)")
+
+
+def error_origins(spark: SparkSession, base: str) -> DataFrame:
+    """Failures by the operation where they began and the one where they surfaced."""
+    return hotspots.error_origins(tables.spans(spark, base))
+
+
+def operation_self_time(spark: SparkSession, base: str) -> DataFrame:
+    """Time of each operation that none of the calls it made covers."""
+    return hotspots.operation_self_time(tables.spans(spark, base))
