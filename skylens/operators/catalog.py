@@ -155,6 +155,23 @@ def filter_by_resources(df: DataFrame, resources: DataFrame, where: Column, grou
     return df.join(fps, "resource_fingerprint", "left_semi")
 
 
+#: So many resources at most are named in the scan's own filter.
+NAMED_RESOURCES = 1000
+
+
+def of_resources(df: DataFrame, resources: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``resources`` (one row per resource_fingerprint), rows of other resources left out.
+
+    These columns replace those of the same names. The label sets come from the resource index, so the scan needn't read the maps. If
+    few resources match, it gets their fingerprints as a filter and skips row groups without them.
+    """
+    few = [r[0] for r in resources.select("resource_fingerprint").limit(NAMED_RESOURCES + 1).collect()]
+    if len(few) <= NAMED_RESOURCES:
+        df = df.where(F.col("resource_fingerprint").isin(few))
+    own = [c for c in df.columns if c == "resource_fingerprint" or c not in resources.columns]
+    return df.select(own).join(resources, "resource_fingerprint")
+
+
 def metric_temporality(series: DataFrame) -> DataFrame:
     """Temporality chosen per metric (Delta if any registration says so, else Cumulative, else
     Unspecified) with the number of registrations of each kind, so disagreements are visible."""

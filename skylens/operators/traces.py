@@ -170,6 +170,10 @@ def trace_neighbourhood(
     the first ``budget`` are kept. Only the traces holding a target are
     walked; their spans are stored once for the walk. With ``tree`` (the
     output of :func:`trace_tree`) the absolute depth is added.
+
+    Each parent's children are ranked once, and only those that fit a budget are
+    joined to targets. So a parent of very many targets gives each of them a
+    budget of rows at most, not all of its children.
     """
     t = targets.select("trace_id", F.col("span_id").alias("target_span_id")).distinct()
     nodes = store(
@@ -179,6 +183,10 @@ def trace_neighbourhood(
     )
     links = nodes.select("trace_id", "span_id", "parent_span_id")
 
+    # One more than the budget, as the target or an ancestor of it is among the children.
+    place = F.row_number().over(Window.partitionBy("trace_id", "parent_span_id").orderBy("span_id"))
+    children = store(links.withColumn("_n", place).where(F.col("_n") <= budget + 1).drop("_n"), "children")
+
     # Walk up: level -1 is the parent, level -k the k-th ancestor.
     up_frames = []
     frontier = t.join(links.withColumnRenamed("span_id", "target_span_id"), ["trace_id", "target_span_id"]).select(
@@ -197,7 +205,7 @@ def trace_neighbourhood(
     # Children of every ancestor id, including a missing parent (the placeholder of the tree).
     siblings = (
         ancestors.select("trace_id", "target_span_id", F.col("span_id").alias("parent_span_id"), "level")
-        .join(links, ["trace_id", "parent_span_id"])
+        .join(children, ["trace_id", "parent_span_id"])
         .select("trace_id", "target_span_id", "span_id", (F.col("level") + 1).alias("level"))
         .withColumn("kind", F.lit(1))
     )
@@ -205,11 +213,14 @@ def trace_neighbourhood(
     ancestors = ancestors.join(links.select("trace_id", "span_id"), ["trace_id", "span_id"], "left_semi")
 
     down_frames = []
+    within = Window.partitionBy("trace_id", "target_span_id").orderBy("span_id")
     frontier = t.select("trace_id", "target_span_id", F.col("target_span_id").alias("parent_span_id"))
     for level in range(1, levels_down + 1):
-        found = frontier.join(links, ["trace_id", "parent_span_id"]).select(
+        found = frontier.join(children, ["trace_id", "parent_span_id"]).select(
             "trace_id", "target_span_id", "span_id", F.lit(level).alias("level")
         )
+        # A level that fills the budget leaves no room for deeper ones.
+        found = found.withColumn("_n", F.row_number().over(within)).where(F.col("_n") <= budget).drop("_n")
         down_frames.append(found)
         frontier = found.select("trace_id", "target_span_id", F.col("span_id").alias("parent_span_id"))
     descendants = down_frames[0]

@@ -5,7 +5,7 @@ Each function takes ``(spark, base)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylens.functions import json_fields as js
@@ -21,7 +21,7 @@ from skylens.functions.timefn import DAY_S, HOUR_S, SIX_HOURS_S, bucket_ms_of_ns
 from skylens.operators import logs as lg
 from skylens.operators import pipelines as pl
 from skylens.operators import tables_ops as to
-from skylens.session import scratch_dir
+from skylens.session import scratch_dir, store
 from skylens.sources import sinks, tables
 from skylens.sources.stored import in_range, publish
 
@@ -395,6 +395,29 @@ def build_resource_index(spark: SparkSession, base: str, out: str | None = None)
     return publish(found, "resource_index", out, day=F.to_date(F.timestamp_seconds("bucket_s")))
 
 
+def environment_errors(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Logs, error logs, calls and failed calls per pod of the production cluster from 8 to 14 March.
+
+    Resources are chosen in the stored resource index; logs and spans are counted per resource.
+    """
+    from skylens.operators.catalog import of_resources
+
+    label = lambda key: F.try_element_at("labels", F.lit(key))
+    text = lambda key: F.coalesce(label(key), F.lit(""))
+    chosen = build_resource_index(spark, base, out).where(
+        contains_ci(text("deployment.environment"), "prod") & (text("k8s.cluster.name") == "prod-eu-1") & (text("k8s.namespace.name") != "data"))
+    chosen = chosen.select("resource_fingerprint", label("service.name").alias("service"), label("k8s.pod.name").alias("pod"))
+    chosen = store(chosen.where("service is not null and pod is not null").dropDuplicates(["resource_fingerprint"]), "resources")
+
+    def counts(rows: DataFrame, bad: Column, names: tuple[str, str]) -> DataFrame:
+        rows = of_resources(in_range(rows, "ts_ns", epoch_ms("2026-03-08"), epoch_ms("2026-03-15")), chosen)
+        return rows.groupBy("service", "pod").agg(F.count(F.lit(1)).alias(names[0]), F.count_if(F.coalesce(bad, F.lit(False))).alias(names[1]))
+
+    logs = counts(tables.logs(spark, base), F.col("severity_number") >= 17, ("logs", "error_logs"))
+    calls = counts(tables.spans(spark, base), F.col("has_error"), ("calls", "failed_calls"))
+    return logs.join(calls, ["service", "pod"], "full").fillna(0)
+
+
 # A dashboard panel written in SQL: error logs per service and hour for the
 # services chosen in a variable, within the dashboard's time range.
 ERRORS_BY_SERVICE_PANEL = """

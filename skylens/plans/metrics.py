@@ -232,7 +232,14 @@ def series_collapse(spark: SparkSession, base: str) -> DataFrame:
 
 
 def value_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return sr.value_histogram(_hourly_base(spark, base, "k8s_pod_cpu_utilization", "avg"), 0.05)
+    return sr.value_histogram(_hourly_base(spark, base, "k8s_pod_cpu_utilization", "avg"), 0.05).drop("width")
+
+
+def memory_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """How pod memory use is spread in each namespace, in bins whose width follows from the data."""
+    used = _points(spark, base, "k8s_pod_memory_usage").select("fingerprint", "value")
+    labelled = mt.with_labels(used, _series(spark, base), ["k8s_namespace_name"], missing="")
+    return sr.value_histogram(labelled, by=["k8s_namespace_name"]).drop("bin_index")
 
 
 def rows_to_series(spark: SparkSession, base: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Grok, time layouts, severity ranges, presets, having, paging and exception lookups."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,12 +98,45 @@ def test_exception_count_and_lookup(spark):
     assert exc.exception_lookup(df, error_id="e3").first()["ts_ns"] == 30
 
 
-def test_value_histogram_default_width(spark):
-    s = spark.createDataFrame([(1, i, float(v)) for i, v in enumerate([0.0, 0.1, 0.2, 2.9, 3.0])], "fingerprint long, ts long, value double")
-    w = sr.default_bin_width(s).first()["width"]
-    assert w == pytest.approx(0.1)
+@pytest.mark.parametrize(("values", "width"), [
+    ([0.0, 0.1, 0.2, 2.9, 3.0], 0.2),  # the range over 30 is 0.1, and the width lies above it
+    ([0.0, 10.0, 300.0], 20.0),
+    ([0.0, 7.0], 10.0),  # not below the smallest gap
+    ([5.0, 5.0], 1e-9),
+    ([0.0, 70.0], 100.0),
+    ([0.0, 1e12], 5e9),
+])
+def test_value_histogram_default_width(spark, values, width):
+    s = spark.createDataFrame([(1, i, v) for i, v in enumerate([*values, float("nan"), float("inf"), None])], "fingerprint long, ts long, value double")
+    assert sr.default_bin_width(s) == pytest.approx(width)
     bins = {r["bin_index"]: r["count"] for r in sr.value_histogram(s).collect()}
-    assert sum(bins.values()) == 5 and bins[0] == 1
+    assert sum(bins.values()) == len(values)
+
+
+def test_smallest_gap_across_ranges(spark):
+    """Made-up values whose two closest neighbours can lie in different ranges."""
+    values = [i * 1.0 for i in range(0, 4000, 2)]
+    for odd in (1.25, 1999.5, 3997.75):
+        s = spark.createDataFrame([(v,) for v in [*values, odd, odd]], "value double").repartition(7)
+        assert sr.smallest_gap(s).first()[0] == min(abs(odd - v) for v in values)
+
+
+@pytest.mark.parametrize("alpha", [1 / 3, 0.9, 1.0, 0.05])
+def test_ewma_of_long_series(spark, alpha):
+    """Made-up series of several blocks with missing points, against the plain recurrence."""
+    rng = random.Random(8)
+    rows, want = [], {}
+    for name, n in (("long", 5000), ("short", 3), ("late", 200)):
+        state = None
+        for t in range(n):
+            x = None if rng.random() < 0.1 or (name == "late" and t < 5) else rng.uniform(-1, 1) * 10 ** rng.randint(-3, 6)
+            state = x if state is None else state if x is None else alpha * x + (1 - alpha) * state
+            rows.append((name, t, x))
+            want[name, t] = state
+    found = sr.ewma(spark.createDataFrame(rows, "name string, ts long, value double"), ["name"], alpha).collect()
+    assert len(found) == len(want)
+    for r in found:
+        assert r["value"] == want[r["name"], r["ts"]] or r["value"] == pytest.approx(want[r["name"], r["ts"]], rel=1e-9, abs=1e-6)
 
 
 def test_stream_tail_sample_matches_batch(spark, tmp_path):

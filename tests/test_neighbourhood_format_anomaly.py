@@ -25,6 +25,20 @@ def test_neighbourhood_ancestors_siblings_descendants(spark):
     assert sorted(r["rank"] for r in small) == [1, 2, 3]
 
 
+def test_a_parent_of_very_many_targets_stays_within_the_budget(spark):
+    """Made-up trace: 20,000 failed children of one span, one of which has 50 children with one child each."""
+    names = [f"c{i:05d}" for i in range(20_000)]
+    edges = [("top", ""), ("p", "top")] + [(c, "p") for c in names] + [(f"d{i:02d}", "c00007") for i in range(50)] + [(f"e{i:02d}", f"d{i:02d}") for i in range(50)]
+    spans = spark.createDataFrame([("t", s, p, "svc", s, 0, 1) for s, p in edges], SPANS)
+    targets = spark.createDataFrame([("t", c) for c in names], "trace_id string, span_id string")
+    found = tr.trace_neighbourhood(spans, targets, budget=8)
+    assert found.count() == 8 * len(names) and found.agg(F.max("rank")).first()[0] == 8
+    rows = found.where("target_span_id = 'c19999'").orderBy("rank").collect()
+    assert [r["span_id"] for r in rows] == ["c19999", "p", "top", *names[:5]]
+    alone = tr.trace_neighbourhood(spans, targets.where("span_id = 'c00007'"), levels_up=1, budget=20_040).orderBy("rank").collect()
+    assert [r["span_id"] for r in alone][-39:-37] == ["d00", "d01"] and len(alone) == 20_040
+
+
 @pytest.mark.parametrize(
     "value,unit,text",
     [(573.0, "ms", "573 ms"), (1.2 * 1024**3, "bytes", "1.2 GiB"), (90.0, "s", "1.5 min"), (2.5, "", "2.5"), (float("nan"), "ms", "NaN"), (2048.0, "Bps", "2 KiB/s")],
