@@ -7,7 +7,8 @@ from all positions that a later token can still follow meet in one boundary, the
 ids before it are final and leave the window.
 
 No piece spans the start of a word, so all paths meet there, and words that were
-seen before needn't be encoded again.
+seen before needn't be encoded again. New words are taken in order, as back pointers
+depend only on what comes before: a word goes on where it departs from the last one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ from pyspark.sql import DataFrame
 from skylens.llm.learning import with_results
 
 KEPT_WORDS = 800_000
+
+#: Characters of text whose words are encoded together.
+TOGETHER = 4_000_000
 _SPACE = "▁"
 _UNIT = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 
@@ -52,6 +57,9 @@ class Pieces(dict):
         for piece in self.ids:
             ends.setdefault(piece[-1], set()).add(len(piece))
         self.sizes = {c: sorted(sizes, reverse=True) for c, sizes in ends.items()}
+        self.ends: dict[str, list[int]] = {}  # lengths of the pieces that end in three characters
+        for size, end in sorted({(len(piece), piece[-3:]) for piece in self.ids if len(piece) > 2}, reverse=True):
+            self.ends.setdefault(end, []).append(size)
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids):
             raise ValueError("a piece of the model spans the start of a word")
         self.beside: dict[tuple[str, str], bool] = {}
@@ -116,14 +124,56 @@ class Pieces(dict):
             end -= len(last[end])
         return out[::-1]
 
+    def learn(self, words: Iterable[str]) -> None:
+        """Encodes words that weren't seen before, in order; long ones and those with single bytes come as streams."""
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        ids, ends, beside = self.ids, self.ends, self.beside
+        before, last = "", [""]
+        for word in sorted(w for w in set(words) if w not in self):
+            if len(word) > self.longest or not all(map(ids.__contains__, word)):
+                self[word]
+                continue
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                same += 1
+            del last[same + 1 :]
+            before = word
+            for n in range(same + 1, len(word) + 1):
+                for size in (*ends.get(word[n - 3 : n], ()), 2) if n > 2 else (2,) if n > 1 else ():
+                    if size <= n and (piece := word[n - size : n]) in ids:
+                        pair = last[n - size], piece
+                        stays = beside.get(pair)
+                        if self._stays(*pair) if stays is None else stays:
+                            last.append(piece)
+                            break
+                else:
+                    last.append(word[n - 1])
+            self[word] = np.array(self._path(word, last, len(word)), "<i4").tobytes()
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
         ids = self[word] = np.fromiter(self.stream(word), "<i4").tobytes()
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _UNIT.findall(self.normalize(text)))) if text else b""
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text; an empty one has none."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(_UNIT.findall(self.normalize(text)) if text else [])
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._joined(waiting)
+                waiting, size = [], 0
+        yield from self._joined(waiting)
+
+    def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
+        self.learn(chain.from_iterable(texts))
+        for words in texts:
+            yield b"".join(map(self.__getitem__, words))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids without the space that encoding puts before a text."""
@@ -144,7 +194,7 @@ class _Encoded:
     def __call__(self, column: pa.Array) -> list[pa.Array]:
         own = pieces(self.model)
         texts = [t.as_py() or "" for t in column]
-        ids = [np.frombuffer(own.encode(t), "<i4") for t in texts]
+        ids = [np.frombuffer(i, "<i4") for i in own.encode(texts)]
         same = [own.decode(i.tolist()) == t for i, t in zip(ids, texts, strict=True)]
         ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)]).astype(np.int32))), pa.array(np.diff(ends)), pa.array(same, pa.bool_())]

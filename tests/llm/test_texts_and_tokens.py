@@ -44,12 +44,22 @@ def test_token_ids_equal_the_tokenizer():
 def test_piece_ids_equal_the_library_and_decode():
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     own = pieces.pieces()
-    for text in [*ODD, *mixed(200)]:
-        ids = np.frombuffer(own.encode(text), "<i4").tolist()
+    texts = [*ODD, *mixed(200)]
+    for text, found in zip(texts, own.encode(texts), strict=True):
+        ids = np.frombuffer(found, "<i4").tolist()
         assert ids == library.encode(text)
         assert own.decode(ids) == text
 
 
+def test_words_learned_in_order_equal_streamed_ones():
+    """Made-up words with long common starts, so that most back pointers are taken over."""
+    rng = random.Random(9)
+    words = {"▁" + "".join(rng.choice(["th", "e", "ing", "ß", "un", "日"]) for _ in range(rng.randint(1, 9))) for _ in range(3000)}
+    own = pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    own.learn(words)
+    assert all(own[w] == np.fromiter(own.stream(w), "<i4").tobytes() for w in words)
+
+
 @pytest.mark.parametrize("score", ["residual", "dot"])
 @pytest.mark.parametrize("limits", [{}, {"max_documents": 3, "max_attention": 60_000}])
 def test_best_fit_keeps_every_limit(score, limits):
