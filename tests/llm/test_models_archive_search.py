@@ -1,3 +1,5 @@
+import hashlib
+import io
 import random
 
 import numpy as np
@@ -77,7 +79,7 @@ def test_archive_restores_pages(spark, tmp_path):
     assert {i: r["refers_to"] for i, r in rows.items()} == {9: 8, 8: None, 7: 6, 6: None, 5: None, 4: None}
     assert rows[9]["record_type"] == "revisit" and b"WARC-Type: revisit\r\n" in rows[9]["header"]
     with pytest.raises(ValueError, match="digest"):
-        list(web_archive.parse(b"".join(bytes(rows[8][c]) for c in ("header",)) + b"<p>b</p>\r\n\r\n"))
+        list(web_archive.parse(io.BytesIO(bytes(rows[8]["header"]) + b"<p>b</p>\r\n\r\n")))
 
 
 def test_top_products_equal_brute_force(spark, monkeypatch):
@@ -95,3 +97,26 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
         expected += [(q, r + 1, j, -s) for r, (s, j) in enumerate(order)]
     assert [tuple(r) for r in found] == expected
     assert nearest.top_products(table.where("false"), table).count() == 0
+
+
+def test_each_payload_is_stored_once(spark, tmp_path):
+    """Made-up pages: repeated page ids, rows without one, and short payloads below the limit."""
+    rng = random.Random(1)
+    rows = [(rng.choice([None, *range(6)]), f"u{i}", rng.choice(["", "x", "ab", "same", "other"])) for i in range(80)] + [(None, "v", "nameless"), (None, "w", "nameless"), (7, "v", "alone")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for least in (0, 2):
+        folder = str(tmp_path / f"archive-{least}")
+        web_archive.write_archive(pages, folder, least)
+        found = web_archive.read_archive(spark, folder).collect()
+        assert len(found) == len(rows)
+        for text in {html for *_, html in rows}:
+            digest = hashlib.sha256(text.encode()).hexdigest()
+            same = [r for r in found if r["payload_sha256"] == digest]
+            ids = sorted(r["page_id"] for r in same if r["page_id"] is not None)
+            responses = [r for r in same if r["record_type"] == "response"]
+            assert len(responses) == (len(same) if len(text) < least else 1)
+            if len(text) >= least:
+                first = ids[0] if ids else None
+                assert responses[0]["page_id"] == first and all(r["refers_to"] == first for r in same if r["record_type"] == "revisit")
+        restored = web_archive.restored(web_archive.read_archive(spark, folder)).collect()
+        assert sorted((str(r["page_id"]), bytes(r["payload"]).decode()) for r in restored) == sorted((str(i), html) for i, _, html in rows)
