@@ -146,7 +146,7 @@ def _nodes(shard: pa.Table) -> pa.Table:
     return pa.table({
         "key": binary(key[node]), "parent_key": binary(np.where(root, None, key[above])), "conv_id": first[node],
         "depth": np.repeat(np.arange(len(levels)), [len(x) for x in levels]),
-        "parent_conv_id": pa.array(first[above], mask=root | (key[above] != None)),  # noqa: E711
+        "parent_conv_id": pa.array(first[above], mask=root | pd.notna(key[above])),
         "n_convs": n_convs[node], "n_children": children[node], "n_leaves": leaves[node], "saved_tokens": saved[node], "ends": pa.array(ends[node], pa.string())})
 
 
