@@ -256,6 +256,22 @@ def firing_resolutions(history: DataFrame) -> DataFrame:
     return marked.where(F.col("_fire")).select("rule_id", F.col("ts_ms").alias("fired_ms"), "resolved_ms")
 
 
+def firing_trends(history: DataFrame, start_ms: int, days: int) -> DataFrame:
+    """Firings and mean seconds to resolve per rule and UTC day, next to those ``days`` days earlier.
+
+    Covers ``days`` days from ``start_ms`` (a midnight) on. A day appears if it or the
+    earlier one has a firing.
+    """
+    length = days * 86_400_000
+    fired = firing_resolutions(history).where((F.col("fired_ms") >= start_ms - length) & (F.col("fired_ms") < start_ms + length))
+    before = F.col("fired_ms") < start_ms
+    day = F.to_date(F.timestamp_millis(F.col("fired_ms") + F.when(before, length).otherwise(0)))
+    seconds = (F.col("resolved_ms") - F.col("fired_ms")) / 1000.0
+    return fired.groupBy("rule_id", day.alias("day")).agg(
+        F.count_if(~before).alias("firings"), F.avg(F.when(~before, seconds)).alias("avg_resolve_s"),
+        F.count_if(before).alias("prev_firings"), F.avg(F.when(before, seconds)).alias("prev_avg_resolve_s"))
+
+
 def related_logs(alerts: DataFrame, logs: DataFrame, window_s: int, label_key: str, where: Column) -> DataFrame:
     """Log rows behind each firing of a log-count rule.
 
@@ -313,18 +329,25 @@ DATA_RATE_UNITS = {
 }
 UNIT_FAMILIES = {"time": TIME_UNITS, "data": DATA_UNITS, "data_rate": DATA_RATE_UNITS}
 
+# Units of displayed values. Those of the last two families differ in how a number is written only.
+DISPLAY_FAMILIES = UNIT_FAMILIES | {
+    "percent": {"percent": 1.0, "percentunit": 100.0},
+    "bool": dict.fromkeys(("bool", "bool_yes_no", "bool_true_false", "bool_1_0"), 1.0),
+    "throughput": dict.fromkeys(("cps", "ops", "reqps", "rps", "wps", "iops", "cpm", "opm", "rpm", "wpm"), 1.0),
+}
+
 
-def _unit_map(kind: str) -> Column:
+def _unit_map(kind: str, families: dict[str, dict[str, float]] = UNIT_FAMILIES) -> Column:
     pairs = []
-    for family, units in UNIT_FAMILIES.items():
+    for family, units in families.items():
         for unit, factor in units.items():
             pairs += [F.lit(unit), F.lit(family if kind == "family" else factor)]
     return F.create_map(*pairs)
 
 
-def convert_unit(value: Column, src_unit: Column, dst_unit: Column) -> Column:
+def convert_unit(value: Column, src_unit: Column, dst_unit: Column, families: dict[str, dict[str, float]] = UNIT_FAMILIES) -> Column:
     """value * factor(src) / factor(dst) within one family; otherwise unchanged."""
-    fam, fac = _unit_map("family"), _unit_map("factor")
+    fam, fac = _unit_map("family", families), _unit_map("factor", families)
     fs, fd = F.try_element_at(fam, src_unit), F.try_element_at(fam, dst_unit)
     same = F.coalesce(fs == fd, F.lit(False))
     return F.when(same, value * F.try_element_at(fac, src_unit) / F.try_element_at(fac, dst_unit)).otherwise(value)

@@ -332,3 +332,49 @@ def coarser_index(index: DataFrame, grain: str, grain_s: int) -> DataFrame:
 def labels_fingerprint(metric: Column, labels: Column) -> Column:
     """Stable 64-bit id of a metric and label set (entry order ignored)."""
     return F.xxhash64(metric, F.array_sort(F.map_entries(labels)))
+
+
+def newest_values(smp: DataFrame) -> DataFrame:
+    """The newest sample of each series (ties: the greatest value): metric, fingerprint, ts_ms, value."""
+    newest = F.max(F.struct("ts_ms", "value")).alias("newest")
+    return smp.groupBy("metric", "fingerprint").agg(newest).select("metric", "fingerprint", "newest.*")
+
+
+def label_cardinality(series: DataFrame, points: DataFrame) -> DataFrame:
+    """How many series each label of a metric makes: metric, label, series, label_values, series_without, samples.
+
+    A series is a distinct label set. ``series_without`` counts the sets that are left
+    once the label is gone from all of them: what the sets with the label become, and
+    the sets without it that none of those turns into. Labels that start with '__' have no row.
+    """
+    sets = series.select("metric", F.array_sort(F.map_entries("labels")).alias("labels")).distinct()
+    label = F.explode("labels").alias("label")
+    rest = F.filter("labels", lambda e: e["key"] != F.col("label.key"))
+    carried = sets.select("metric", "labels", label).where("not startswith(label.key, '__')").select("metric", "label", rest.alias("labels"))
+    left = carried.groupBy("metric", F.col("label.key").alias("label"), "labels").agg(F.count(F.lit(1)).alias("carriers"))
+    merged = left.join(sets.withColumn("exists", F.lit(1)), ["metric", "labels"], "left")
+    without = merged.groupBy("metric", "label").agg(F.sum("carriers").alias("carriers"), F.count_if(F.col("exists").isNull()).alias("new"))
+    values = carried.select("metric", F.col("label.key").alias("label"), F.col("label.value").alias("value")).distinct().groupBy("metric", "label").agg(F.count(F.lit(1)).alias("label_values"))
+    total = sets.groupBy("metric").agg(F.count(F.lit(1)).alias("series"))
+    samples_of = points.groupBy("metric").agg(F.count(F.lit(1)).alias("samples"))
+    return without.join(values, ["metric", "label"]).join(total, "metric").join(samples_of, "metric", "left").select(
+        "metric", "label", "series", "label_values", (F.col("series") - F.col("carriers") + F.col("new")).alias("series_without"), F.coalesce("samples", F.lit(0)).alias("samples"))
+
+
+def time_left(smp: DataFrame, keys: Sequence[str], last_s: int = DAY_S) -> DataFrame:
+    """When what is free runs out, from the straight line through each group's last ``last_s`` seconds of samples.
+
+    Columns: keys, last_ms, free (the line at last_ms), per_day (its slope) and
+    days_left, which is 0 if nothing is free and NULL if free falls by less than 1 a
+    day. Samples of one time only have a mean and no slope.
+    """
+    last = smp.groupBy(*keys).agg(F.max("ts_ms").alias("last_ms"))
+    # Days before the last sample keep the sums small, so that no digits are lost.
+    days = (F.col("ts_ms") - F.col("last_ms")) / (DAY_S * 1000)
+    recent = smp.join(last, list(keys)).where(F.col("ts_ms") > F.col("last_ms") - last_s * 1000).withColumn("_days", days)
+    one_time = F.min("_days") == 0
+    line = recent.groupBy(*keys, "last_ms").agg(
+        F.when(one_time, F.avg("value")).otherwise(F.regr_intercept("value", "_days")).alias("free"),
+        F.when(~one_time, F.regr_slope("value", "_days")).alias("per_day"))
+    left = F.when(F.col("per_day").isNull(), None).when(F.col("free") <= 0, 0.0).when(F.col("per_day") <= -1, F.col("free") / -F.col("per_day"))
+    return line.withColumn("days_left", left)

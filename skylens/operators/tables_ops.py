@@ -53,3 +53,19 @@ def write_tiers(tiered: DataFrame, hot_path: str, cold_path: str) -> None:
     """Write the hot and cold rows to their tables, partitioned by date; deleted rows are not written."""
     for tier, path in (("hot", hot_path), ("cold", cold_path)):
         tiered.where(F.col("tier") == tier).drop("tier").write.mode("overwrite").partitionBy("date").parquet(path)
+
+
+def without_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of each set of rows with equal ``keys``, whole and unchanged, whatever the order of the input.
+
+    The earliest stays; of those, the one whose content hashes lowest. Copies meet
+    before the shuffle where they can, so a row that was sent very often is no hot spot.
+    """
+    content = [F.to_json(F.struct(name)) if "map<" in kind else F.col(name) for name, kind in df.dtypes]
+    order = F.struct("event_time", F.xxhash64(*content))
+    return df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min_by(F.struct(*df.columns), order).alias("row")).select("row.*")
+
+
+def rows_per_day(df: DataFrame, name: str) -> DataFrame:
+    """(day, ``name``): number of rows per UTC day of their event."""
+    return df.groupBy(F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias(name))

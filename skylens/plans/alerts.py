@@ -121,6 +121,11 @@ def alert_stats(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def alert_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Firings and time to resolve per rule and day of the current week, next to the same weekday a week earlier."""
+    return al.firing_trends(_history(spark, base), epoch_ms("2026-03-08"), days=7)
+
+
 def alert_related_rows(spark: SparkSession, base: str) -> DataFrame:
     """Log rows behind each firing of rule r-13 (ERROR logs per service, 5-minute window)."""
     h = _history(spark, base).where((F.col("rule_id") == "r-13") & (F.col("state") == "firing") & F.col("state_changed"))

@@ -19,8 +19,10 @@ from skylens.functions.fields import (
 )
 from skylens.functions.timefn import DAY_S, HOUR_S, SIX_HOURS_S, bucket_ms_of_ns, epoch_ms, idiv
 from skylens.operators import logs as lg
+from skylens.operators import patterns as pt
 from skylens.operators import pipelines as pl
 from skylens.operators import tables_ops as to
+from skylens.operators.database_logs import parse_database_logs
 from skylens.session import scratch_dir, store
 from skylens.sources import sinks, tables
 from skylens.sources.stored import in_range, publish
@@ -327,6 +329,23 @@ def apply_retention(spark: SparkSession, base: str, out: str | None = None) -> D
     return parts[0].unionByName(parts[1])
 
 
+def compact_signals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes logs and spans by day of their event with every copy removed, and tells how many rows each day lost."""
+    out = out or scratch_dir(spark, "tables")
+    parts = []
+    for signal, rows, keys in (("logs", tables.logs(spark, base), ["id"]), ("spans", tables.spans(spark, base), ["trace_id", "span_id"])):
+        clean = to.without_copies(rows, keys).withColumn("date", F.to_date("event_time"))
+        kept = to.rows_per_day(publish(clean, signal, out), "rows_kept")
+        days = to.rows_per_day(rows, "rows_in").join(kept, "day", "full").fillna(0, ["rows_in", "rows_kept"])
+        parts.append(days.select(F.lit(signal).alias("signal"), "day", "rows_in", "rows_kept", (F.col("rows_in") - F.col("rows_kept")).alias("removed")))
+    return parts[0].unionByName(parts[1])
+
+
+def log_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Log messages per service as patterns, with those flagged that first appeared in the week from 8 March."""
+    return pt.log_patterns(tables.logs(spark, base), {"service": log_service()}, epoch_ms("2026-03-08") * 1_000_000)
+
+
 def export_rows_csv(spark: SparkSession, base: str) -> DataFrame:
     """Error log rows written as a CSV file with a header, then read back."""
     logs = tables.logs(spark, base)
@@ -447,3 +466,9 @@ def log_known_formats(spark: SparkSession, base: str) -> DataFrame:
     rules = [r for fmt in ("nginx_access", "nginx_error", "postgresql", "redis") for r in pl.known_format_rules(fmt)]
     out = pl.run_rules(tables.logs(spark, base).unionByName(tables.server_logs(spark, base)), rules)
     return out.select("id", "ts_ns", "severity_text", "severity_number", "attrs_string", "attrs_number")
+
+
+def log_database_formats(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the log table of third-party servers with MongoDB and ClickHouse lines parsed."""
+    parsed = publish(parse_database_logs(tables.server_logs(spark, base)), "server_logs", out, balance=False)
+    return parsed.select("id", "ts_ns", "severity_text", "severity_number", "body", "component", "log_id", "thread_id", "query_id")

@@ -12,6 +12,7 @@ from skylens.functions.stats import exact_percentiles, join_on_keys
 from skylens.functions.timefn import HOUR_S, SIX_HOURS_S, bucket_ms_of_ns, epoch_ms
 from skylens.operators import metrics as mt
 from skylens.operators import series as sr
+from skylens.operators.alerts import DISPLAY_FAMILIES, convert_unit
 from skylens.operators.rollups import range_aggregates, roll_up, rolled_up
 from skylens.session import scratch_dir, store
 from skylens.sources import tables
@@ -242,6 +243,36 @@ def memory_histogram(spark: SparkSession, base: str) -> DataFrame:
     return sr.value_histogram(labelled, by=["k8s_namespace_name"]).drop("bin_index")
 
 
+def metric_cardinality(spark: SparkSession, base: str) -> DataFrame:
+    """How many series each label of a metric makes, and how many would remain without it."""
+    return mt.label_cardinality(_series(spark, base), tables.metric_points(spark, base))
+
+
+# The status board: metric, stored unit and shown unit.
+STATUS_BOARD = [
+    ("k8s_pod_cpu_utilization", "percentunit", "percent"),
+    ("k8s_pod_memory_usage", "bytes", "mbytes"),
+    ("kafka_producer_byte_rate", "Bps", "KBs"),
+    ("kafka_consumer_fetch_latency_avg", "ms", "s"),
+    ("k8s_node_condition_ready", "bool_1_0", "bool_yes_no"),
+    ("span_calls_total", "cpm", "rpm"),
+]
+
+
+def metric_display_values(spark: SparkSession, base: str) -> DataFrame:
+    """The newest value of every series on the status board, in the unit shown there."""
+    newest = mt.newest_values(_points(spark, base, [metric for metric, *_ in STATUS_BOARD]))
+    unit = lambda i: F.try_element_at(F.create_map(*[F.lit(x) for row in STATUS_BOARD for x in (row[0], row[i])]), F.col("metric"))
+    return newest.select("metric", "fingerprint", "ts_ms", convert_unit(F.col("value"), unit(1), unit(2), DISPLAY_FAMILIES).alias("value"), unit(2).alias("unit"))
+
+
+def volume_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """When each volume claim runs full, from the trend of its free space over its last day of data."""
+    claim = ["k8s_persistentvolumeclaim_name", "k8s_namespace_name", "k8s_cluster_name"]
+    free = mt.with_labels(_points(spark, base, "k8s_volume_available").select("fingerprint", "ts_ms", "value"), _series(spark, base), claim, missing="")
+    return mt.time_left(free, claim).withColumnsRenamed({"free": "free_bytes", "per_day": "bytes_per_day"})
+
+
 def rows_to_series(spark: SparkSession, base: str) -> DataFrame:
     """metric_points as a series frame: metric and fingerprint become labels."""
     from skylens.operators.tabular import rows_to_series as to_series

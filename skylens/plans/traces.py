@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skylens.functions.fields import contains_ci, map_filter_item
 from skylens.functions.timefn import DAY_S, SIX_HOURS_S, epoch_ms, ns_to_timestamp
 from skylens.operators import exceptions as exc
-from skylens.operators import hotspots
+from skylens.operators import hotspots, patterns
 from skylens.operators import services as svc
 from skylens.operators import traces as tr
 from skylens.session import scratch_dir, store
@@ -270,3 +270,8 @@ def error_origins(spark: SparkSession, base: str) -> DataFrame:
 def operation_self_time(spark: SparkSession, base: str) -> DataFrame:
     """Time of each operation that none of the calls it made covers."""
     return hotspots.operation_self_time(tables.spans(spark, base))
+
+
+def failure_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Attribute values that are more frequent among a service's failed spans than among its successful ones."""
+    return patterns.failure_drivers(tables.spans(spark, base))

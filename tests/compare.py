@@ -10,7 +10,7 @@ import duckdb
 
 SIGNAL_TABLES = (
     "logs", "spans", "metric_points", "metric_series", "sketch_bins", "raw_lines",
-    "otlp_batches", "alert_rules", "maintenance_windows", "alert_history",
+    "otlp_batches", "alert_rules", "maintenance_windows", "alert_history", "server_logs",
 )
 
 
