@@ -76,5 +76,6 @@ def within(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> Data
     left = queries.select("query").distinct().select("query", F.explode(F.concat(*map(keys, range(n)))).alias("key"))
     right = fingerprints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*(block("fingerprint", i) * n + i for i in range(n)))).alias("key"))
     first = F.coalesce(*(F.when(F.bit_count(block("query", i).bitwiseXOR(block("fingerprint", i))) <= 1, i) for i in range(n)))
-    found = left.join(right, "key").where((distance("query", "fingerprint") <= radius) & (F.col("key") % n == first))
+    # Both sides grow with the input, one much faster than Spark estimates: neither may be broadcast.
+    found = left.join(right.hint("merge"), "key").where((distance("query", "fingerprint") <= radius) & (F.col("key") % n == first))
     return found.select("query", "fingerprint", distance("query", "fingerprint").alias("distance"))

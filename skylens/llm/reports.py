@@ -83,6 +83,9 @@ def _with_next(docs: DataFrame) -> DataFrame:
 #: those of unrelated texts hardly ever come so near.
 NEAR_BITS = 11
 
+#: Keys over which the copies of one text are dealt.
+COPY_SALTS = 16
+
 
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy of it, and how near they are.
@@ -105,7 +108,11 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     near = fingerprints.within(found.where("doc_id % 50 = 0").select(F.col("fingerprint").alias("query")), found, NEAR_BITS)
     sizes = found.groupBy("fingerprint").agg(F.count("*").alias("n"))
     near = near.join(sizes, "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg(F.sum("n").alias("near_documents"))
-    found = found.alias("f").join(near.alias("n"), F.expr("f.fingerprint = n.fingerprint and doc_id % 50 = 0"), "left").select("f.*", "near_documents")
+    # One text may have very many copies, so these are dealt over several keys.
+    salts = F.explode(F.array(*map(F.lit, range(COPY_SALTS))))
+    asked = found.where("doc_id % 50 = 0").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SALTS)))
+    asked = asked.join(near.withColumn("salt", salts), ["fingerprint", "salt"]).select(*found.columns, "near_documents")
+    found = asked.unionByName(found.where("doc_id is null or doc_id % 50 <> 0"), allowMissingColumns=True)
     same = lambda a, b: (F.col(f"a.{a}").eqNullSafe(F.col(f"b.{b}")))
     rows = about.alias("a").join(found.alias("b"), same("doc_id", "doc_id") & same("row", "row")).select("a.*", "fingerprint", "edited_fingerprint", "near_documents")
     return rows.join(following, ["next_id", "next_row"], "left").select(
