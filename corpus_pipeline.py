@@ -7,6 +7,7 @@ works on everything that the stage before it kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylens.llm import near_duplicates, packing, quality, repeated_lines, toxicity
 from skylens.session import prepare, store
@@ -35,9 +36,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 % of its five-word shingles."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group that shares 80 % of its five-word shingles.
+
+    Documents go by id and text, so one that has the id of a copy stays.
+    """
+    row = F.xxhash64("doc_id", "text")
+    copies = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("_row"))
+    return docs.withColumn("_row", row).join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
