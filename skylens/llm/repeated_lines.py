@@ -4,7 +4,8 @@ A line ends at a line break, at a stop or comma, or after ``RUN`` words.
 Its key is the hash of ``RUN`` words from its start on, running over into the
 lines below, so that short lines that everyone uses don't make documents partners:
 keys are rare unless a whole passage repeats. The last ``RUN`` words of a document
-have a key too, so that its keys cover every word. Every document is aligned with the
+have a key too, so that its keys cover every word, and a shorter document has one key
+for all its words. Every document is aligned with the
 first document that has the key, never with all others, so the work grows with
 the number of lines. Patience diff keeps the longest run of shared lines that lie
 in the same order in both documents, and the later document loses them.
@@ -47,8 +48,9 @@ def _lines(part: texts.Slice) -> tuple[texts.Words, np.ndarray, np.ndarray]:
     at = np.arange(n)
     begins |= (at - np.maximum.accumulate(np.where(begins, at, 0))) % RUN == 0
     begins[(w.bounds[1:] - RUN)[np.diff(w.bounds) >= RUN]] = True  # so that keys cover a document to its end
-    start = np.flatnonzero(begins & (at + RUN <= w.bounds[w.document + 1]))
-    return w, start, texts.run_hashes(w.hash, start, start + RUN).view(np.int64)
+    first, after = w.bounds[w.document], w.bounds[w.document + 1]
+    start = np.flatnonzero(begins & (at + RUN <= after) | (at == first) & (after - first < RUN))
+    return w, start, texts.run_hashes(w.hash, start, np.minimum(start + RUN, after[start])).view(np.int64)
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +100,9 @@ def _without(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
                 for pairs in by_owner.values():
                     common.update(own[word] for word in aligned(pairs))
                 for word in lines[np.isin(found, list(common))]:
-                    gone[word + 1 : word + RUN + 1] = 1
+                    gone[word + 1 : min(word + RUN, b - a) + 1] = 1
                 edges = np.diff(gone)
-                blocks = [(x, y) for x, y in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1), strict=True) if y - x >= least]
+                blocks = [(x, y) for x, y in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1), strict=True) if y - x >= min(least, b - a)]
                 if blocks:
                     text, at, keep = part.data[part.bounds[d] : part.bounds[d + 1]].tobytes(), 0, []
                     for x, y in blocks:
@@ -118,8 +120,8 @@ def without_repeated_lines(docs: DataFrame, least: int = 2 * RUN) -> DataFrame:
     document of smaller doc_id; what an aligned line shares is known in steps of a
     line, so up to a line may stay at a block's edge. A line that the later document
     repeats goes each time. Texts without such blocks,
-    null texts and rows without doc_id come back as they are; a copy of ``least``
-    words or more comes back empty. Rows with the same doc_id aren't compared with each other.
+    null texts and rows without doc_id come back as they are; a copy of a whole
+    document comes back empty, however short. Rows with the same doc_id aren't compared with each other.
     """
     names = [c for c in docs.columns if c not in ("text", "words_removed")]
     keys = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_keys, "key long, doc_id long, word int")

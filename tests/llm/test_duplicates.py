@@ -66,6 +66,25 @@ def test_copies_leave_the_corpus(spark):
     assert [tuple(r) for r in rows] == list(enumerate(docs))
 
 
+def test_short_copies_leave_the_corpus(spark):
+    """Made-up texts of 1 to 30 words; those that only begin like another one stay."""
+    rng = random.Random(4)
+    docs = [prose(rng, n)[0] for n in range(1, 31)]
+    longer = [text + " " + prose(rng, 1)[0] for text in docs[:12]]
+    table = spark.createDataFrame(list(enumerate(docs + longer + docs)), "doc_id long, text string")
+    rows = corpus_pipeline.drop_repeated_lines(spark, table, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == list(enumerate(docs + longer))
+
+
+def test_a_text_with_the_id_of_a_near_copy_stays(spark):
+    """Made-up texts, one pair of which shares its id."""
+    rng = random.Random(3)
+    text, other = prose(rng, 80)[0], prose(rng, 80)[0]
+    near = text.rsplit(" ", 1)[0] + " changed"
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame([(1, text), (2, near), (2, other), (1, other + " x")], "doc_id long, text string"), "").collect()
+    assert len(kept) == 2 and {r.text in (text, near) for r in kept} == {True, False}
+
+
 def test_alignment_keeps_the_longest_ordered_run():
     assert repeated_lines.aligned([(0, 5), (1, 1), (2, 2), (3, 9), (4, 3)]) == [1, 2, 4]
     assert repeated_lines.aligned([]) == []
