@@ -142,7 +142,7 @@ def messaging_coverage(spans: DataFrame, points: DataFrame) -> DataFrame:
 
 def producer_consumer_breaches(spans: DataFrame, threshold_ms: float, worst_n: int = 10) -> DataFrame:
     """Producer-to-consumer delay per service pair: totals, breaches and the worst traces."""
-    nodes = distinct_spans(spans)
+    nodes = distinct_spans(spans.where(F.col("kind").isin(PRODUCER, CONSUMER)))
     prod = nodes.where(F.col("kind") == PRODUCER).select(
         "trace_id", F.col("span_id").alias("parent_span_id"), F.col("service").alias("producer_service"),
         F.col("ts_ns").alias("_pts"), F.col("duration_ns").alias("_pdur"),
