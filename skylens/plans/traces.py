@@ -18,6 +18,7 @@ from skylens.operators import exceptions as exc
 from skylens.operators import hotspots, patterns
 from skylens.operators import services as svc
 from skylens.operators import traces as tr
+from skylens.operators.incidents import compare_periods
 from skylens.session import scratch_dir, store
 from skylens.sources import tables
 from skylens.sources.stored import in_range, publish
@@ -275,3 +276,10 @@ def operation_self_time(spark: SparkSession, base: str) -> DataFrame:
 def failure_drivers(spark: SparkSession, base: str) -> DataFrame:
     """Attribute values that are more frequent among a service's failed spans than among its successful ones."""
     return patterns.failure_drivers(tables.spans(spark, base))
+
+
+def incident_report(spark: SparkSession, base: str) -> DataFrame:
+    """Six incident hours on 10 March next to the same hours a day earlier, per service and host."""
+    return compare_periods(
+        tables.spans(spark, base), tables.logs(spark, base), tables.metric_points(spark, base), tables.metric_series(spark, base),
+        epoch_ms("2026-03-10T06:00:00"), epoch_ms("2026-03-09T06:00:00"), SIX_HOURS_S)
