@@ -5,6 +5,8 @@ Each function takes ``(spark, base)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from skylens.operators import patterns as pt
 from skylens.operators import pipelines as pl
 from skylens.operators import tables_ops as to
 from skylens.operators.database_logs import parse_database_logs
+from skylens.operators.pseudonyms import pseudonymize, users
 from skylens.session import scratch_dir, store
 from skylens.sources import sinks, tables
 from skylens.sources.stored import in_range, publish
@@ -341,6 +344,19 @@ def compact_signals(spark: SparkSession, base: str, out: str | None = None) -> D
     return parts[0].unionByName(parts[1])
 
 
+def pseudonymize_users(spark: SparkSession, base: str, out: str | None = None, key: str | None = None) -> DataFrame:
+    """Writes logs and spans with a pseudonym for each user id, and tells in how many rows each one stands.
+
+    Runs with the same ``key`` give the same pseudonyms; without one, a new key is drawn and forgotten.
+    """
+    out, key = out or scratch_dir(spark, "tables"), key or secrets.token_hex(16)
+    found = []
+    for signal, name, rows in (("logs", "log_rows", tables.logs(spark, base)), ("spans", "span_rows", tables.spans(spark, base))):
+        publish(pseudonymize(rows, key), signal, out, balance=False)
+        found.append(users(rows, key, name))
+    return found[0].join(found[1], "pseudonym", "full").fillna(0)
+
+
 def log_patterns(spark: SparkSession, base: str) -> DataFrame:
     """Log messages per service as patterns, with those flagged that first appeared in the week from 8 March."""
     return pt.log_patterns(tables.logs(spark, base), {"service": log_service()}, epoch_ms("2026-03-08") * 1_000_000)
