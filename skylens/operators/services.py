@@ -223,18 +223,17 @@ def span_metrics_as_samples(metrics: DataFrame, bounds_ms: Sequence[float] = SPA
         F.lit("status_code"), F.col("status_code").cast("string"),
     )
     les = [str(b).rstrip("0").rstrip(".") if "." in str(b) else str(b) for b in bounds_ms] + ["+Inf"]
-    bucket_rows = F.arrays_zip(F.array(*[F.lit(x) for x in les]).alias("le"), F.col("bucket_counts").alias("c"))
-    base = metrics.select("minute_ms", labels.alias("labels"), "calls", "duration_sum_ms", "bucket_counts")
-    calls = base.select(F.lit("span_calls_total").alias("metric"), "labels", F.col("minute_ms").alias("ts_ms"), F.col("calls").cast("double").alias("value"))
-    total = base.select(F.lit("span_latency_sum").alias("metric"), "labels", F.col("minute_ms").alias("ts_ms"), F.col("duration_sum_ms").alias("value"))
-    count = base.select(F.lit("span_latency_count").alias("metric"), "labels", F.col("minute_ms").alias("ts_ms"), F.col("calls").cast("double").alias("value"))
-    hist = base.select("labels", "minute_ms", F.inline(bucket_rows)).select(
-        F.lit("span_latency_bucket").alias("metric"),
-        F.map_concat("labels", F.create_map(F.lit("le"), F.col("le"))).alias("labels"),
-        F.col("minute_ms").alias("ts_ms"),
-        F.col("c").cast("double").alias("value"),
+    sample = lambda metric, value, le=None: F.struct(F.lit(metric).alias("metric"), F.lit(le).cast("string").alias("le"), value.cast("double").alias("value"))
+    samples = [
+        sample("span_calls_total", F.col("calls")),
+        sample("span_latency_sum", F.col("duration_sum_ms")),
+        sample("span_latency_count", F.col("calls")),
+        *[sample("span_latency_bucket", F.get("bucket_counts", i), le) for i, le in enumerate(les)],
+    ]
+    with_le = F.map_concat("labels", F.create_map(F.lit("le"), F.col("le")))
+    out = metrics.select(F.col("minute_ms").alias("ts_ms"), labels.alias("labels"), F.inline(F.array(*samples))).select(
+        "metric", F.when(F.col("le").isNull(), F.col("labels")).otherwise(with_le).alias("labels"), "ts_ms", "value"
     )
-    out = calls.unionByName(total).unionByName(count).unionByName(hist)
     return out.withColumn(
         "fingerprint",
         F.xxhash64(F.col("metric"), F.array_sort(F.map_entries("labels"))),

@@ -29,6 +29,9 @@ RANGE_END = "2026-03-15"
 RANGE_S = (epoch_ms(RANGE_END) - epoch_ms(RANGE_START)) // 1000
 NOW = "2026-03-15"
 
+# Rows of span metrics that one task turns into samples and writes.
+METRICS_PER_TASK = 25_000
+
 
 def trace_summary(spark: SparkSession, base: str) -> DataFrame:
     return tr.trace_summary(tables.spans(spark, base))
@@ -129,7 +132,9 @@ def span_metrics(spark: SparkSession, base: str, out: str | None = None) -> Data
     """Per-minute calls and latency histograms, also written as delta samples."""
     out = out or scratch_dir(spark, "tables")
     found = publish(svc.span_metrics(tables.spans(spark, base)), "span_metrics", out, day=F.to_date(F.timestamp_millis("minute_ms")))
-    publish(svc.span_metrics_as_samples(found), "metric_points", out, "span-metrics", day=F.to_date(F.timestamp_millis("ts_ms")))
+    # A row becomes 21 samples, which their writer sorts by day in memory: rows are dealt out before that, few to each task.
+    few = found.repartitionByRange(found.count() // METRICS_PER_TASK + 1, "minute_ms", "service", "operation", "kind", "status_code")
+    publish(svc.span_metrics_as_samples(few), "metric_points", out, "span-metrics", day=F.to_date(F.timestamp_millis("ts_ms")), balance=False)
     return found
 
 

@@ -113,3 +113,12 @@ def test_rollups_answer_only_what_they_cover(spark, odd, tmp_path):
     rollups.roll_up(late, folder, start + 50 * hour, start + 100 * hour)
     fresh = compare.spark_rows(rollups.range_aggregates(late, str(tmp_path / "none"), start, end, 21_600))
     assert compare.same(answer(late), fresh)
+
+
+def test_few_span_metrics_for_each_task_that_writes_samples(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(traces, "METRICS_PER_TASK", 500, raising=False)
+    n = traces.span_metrics(spark, sf001, str(tmp_path)).count()
+    file = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    tasks = [r["count"] for r in stored(spark, str(tmp_path), "metric_points").groupBy(file).count().collect()]
+    assert n > 2000 and sum(tasks) == 21 * n
+    assert max(tasks) < 2 * 21 * 500
