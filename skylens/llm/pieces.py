@@ -7,8 +7,8 @@ from all positions that a later token can still follow meet in one boundary, the
 ids before it are final and leave the window.
 
 No piece spans the start of a word, so all paths meet there, and words that were
-seen before needn't be encoded again. New words are taken in order, as back pointers
-depend only on what comes before: a word goes on where it departs from the last one.
+seen before needn't be encoded again. New words are taken together: their back pointers
+are found position by position, each for all words at once.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ KEPT_WORDS = 800_000
 
 #: Characters of text whose words are encoded together.
 TOGETHER = 4_000_000
+
+#: New words whose back pointers are held at once.
+AT_ONCE = 100_000
 _SPACE = "▁"
 _UNIT = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 
@@ -57,23 +60,74 @@ class Pieces(dict):
         for piece in self.ids:
             ends.setdefault(piece[-1], set()).add(len(piece))
         self.sizes = {c: sorted(sizes, reverse=True) for c, sizes in ends.items()}
-        self.ends: dict[str, list[int]] = {}  # lengths of the pieces that end in three characters
-        for size, end in sorted({(len(piece), piece[-3:]) for piece in self.ids if len(piece) > 2}, reverse=True):
-            self.ends.setdefault(end, []).append(size)
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids):
             raise ValueError("a piece of the model spans the start of a word")
         self.beside: dict[tuple[str, str], bool] = {}
+        self.steps: dict[str, list[tuple[float, str, str]]] = {}
+        self._number()
+
+    def _number(self) -> None:
+        """Numbers pieces and characters, so that the pieces ending at a position of many words are found at once.
+
+        ``suffixes`` has for each length the ends of pieces: sorted keys, made of the place
+        of the end without its first character and that character's number, and the number
+        of the piece that equals the end, or 0.
+        """
+        characters = [c for c in self.ids if len(c) == 1]
+        self.numbers = np.zeros(0x110000, np.int64)  # 0: written as single bytes
+        self.numbers[list(map(ord, characters))] = np.arange(1, len(characters) + 1)
+        self.names = ["", *(piece for piece in self.ids if all(c in self.ids for c in piece))]
+        self.ids_of = np.array([0, *map(self.ids.__getitem__, self.names[1:])], "<i4")
+        self.sizes_of = np.array(list(map(len, self.names)))
+        known = re.escape("".join(characters))
+        self.alone, self.runs = re.compile(f"[^{known}]").search, re.compile(f"[{known}]+|[^{known}]").findall
+        self.base, self.suffixes = len(characters) + 1, []
+        left, place = np.arange(1, len(self.names)), np.zeros(len(self.names) - 1, np.int64)
+        for size in range(1, self.longest + 1):
+            first = self.numbers[[ord(self.names[i][-size]) for i in left]]
+            keys, place = np.unique(place * self.base + first, return_inverse=True)
+            equal, whole = np.zeros(len(keys), np.int64), self.sizes_of[left] == size
+            equal[place[whole]] = left[whole]
+            self.suffixes.append((keys, equal))
+            left, place = left[~whole], place[~whole]
+        self.pairs, self.staying = np.array([-1]), np.array([False])  # ``beside`` by numbers, sorted
+
+    def _merges(self, piece: str) -> list[tuple[float, str, str]]:
+        """How a piece comes about by merging the best pair again and again.
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text by merging the best pair again and again."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-            best = min(range(len(ranks)), key=ranks.__getitem__)
-            if ranks[best] == np.inf:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+        For each merge, and for the end, its rank and the first and last part before it.
+        Empty if merging doesn't lead to the whole piece.
+        """
+        if piece not in self.steps:
+            parts, steps = list(piece), []
+            while parts:
+                ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+                best = min(ranks, default=np.inf)
+                steps.append((best, parts[0], parts[-1]))
+                if best == np.inf:
+                    break
+                at = ranks.index(best)
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.steps[piece] = steps if len(parts) == 1 else []
+        return self.steps[piece]
+
+    def _apart(self, before: str, piece: str) -> bool:
+        """Whether no merge across their border comes first while both pieces are merged side by side."""
+        left, right = self._merges(before), self._merges(piece)
+        if not (left and right):
+            return bool(right) and not before
+        i = j = 0
+        while True:
+            (own, _, end), (other, begin, _) = left[i], right[j]
+            across = self.rank.get(end + begin, np.inf)
+            if across < own and across <= other:
+                return False
+            if own == other == np.inf:
+                return True
+            if own <= other:
+                i += 1
+            else:
+                j += 1
 
     def _stays(self, before: str, piece: str) -> bool:
         """Whether merging leaves ``piece`` as it is after ``before`` (or at the start, if that is empty)."""
@@ -81,9 +135,22 @@ class Pieces(dict):
         if pair not in self.beside:
             if len(self.beside) >= KEPT_WORDS:
                 self.beside.clear()
-            self.beside[pair] = self.merged(before + piece) == [p for p in pair if p]
+            self.beside[pair] = self._apart(before, piece)
         return self.beside[pair]
 
+    def _all_stay(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """``_stays`` for many pairs of numbered pieces; 0 before a piece is the start."""
+        pairs = before * len(self.names) + piece
+        at = np.searchsorted(self.pairs, pairs)
+        new = np.unique(pairs[self.pairs[at.clip(max=len(self.pairs) - 1)] != pairs])
+        if len(new):
+            both = [(self.names[a], self.names[b]) for a, b in zip(*map(np.ndarray.tolist, np.divmod(new, len(self.names))), strict=True)]
+            to = np.searchsorted(self.pairs, new)
+            self.pairs = np.insert(self.pairs, to, new)
+            self.staying = np.insert(self.staying, to, [self._apart(a, b) for a, b in both])
+            at = np.searchsorted(self.pairs, pairs)
+        return self.staying[at]
+
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of a text given character by character; holds a few times the longest piece."""
         text, last = "", [""]  # last[i]: the token that ends at text[:i]
@@ -125,37 +192,57 @@ class Pieces(dict):
         return out[::-1]
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encodes words that weren't seen before, in order; long ones and those with single bytes come as streams."""
+        """Encodes words that weren't seen before together; characters without a piece part them, very long runs come as streams."""
         if len(self) >= KEPT_WORDS:
             self.clear()
-        ids, ends, beside = self.ids, self.ends, self.beside
-        before, last = "", [""]
-        for word in sorted(w for w in set(words) if w not in self):
-            if len(word) > self.longest or not all(map(ids.__contains__, word)):
-                self[word]
-                continue
-            same = 0
-            for a, b in zip(before, word):
-                if a != b:
-                    break
-                same += 1
-            del last[same + 1 :]
-            before = word
-            for n in range(same + 1, len(word) + 1):
-                for size in (*ends.get(word[n - 3 : n], ()), 2) if n > 2 else (2,) if n > 1 else ():
-                    if size <= n and (piece := word[n - size : n]) in ids:
-                        pair = last[n - size], piece
-                        stays = beside.get(pair)
-                        if self._stays(*pair) if stays is None else stays:
-                            last.append(piece)
-                            break
+        if len(self.pairs) >= KEPT_WORDS:
+            self.pairs, self.staying = self.pairs[:1], self.staying[:1]
+        parted, runs = {}, set()
+        for word in set(words):
+            if word not in self:
+                if self.alone(word):
+                    parted[word] = self.runs(word)
+                    runs.update(parted[word])
                 else:
-                    last.append(word[n - 1])
-            self[word] = np.array(self._path(word, last, len(word)), "<i4").tobytes()
+                    runs.add(word)
+        together = [run for run in runs if len(run) <= 4 * self.longest and run[0] in self.ids and run not in self]
+        together.sort(key=len, reverse=True)
+        for i in range(0, len(together), AT_ONCE):
+            self._learn(together[i : i + AT_ONCE])
+        self.update([(word, b"".join(map(self.__getitem__, own))) for word, own in parted.items()])
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words that are given longest first."""
+        sizes = np.array(list(map(len, words)))
+        text = self.numbers[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+        start, most = np.cumsum(sizes) - sizes, sizes[0]
+        last = np.zeros((most + 1, len(words)), np.int64)  # last[i]: the piece that ends after i characters
+        for n in range(1, most + 1):
+            word = np.arange(np.searchsorted(-sizes, -n, "right"))
+            place, ending = np.zeros(len(word), np.int64), []
+            for size, (keys, equal) in enumerate(self.suffixes[:n], 1):
+                key = place * self.base + text[start[word] + n - size]
+                place = np.searchsorted(keys, key).clip(max=len(keys) - 1)
+                found = keys[place] == key
+                word, place = word[found], place[found]
+                whole = equal[place] > 0
+                ending.append((word[whole], equal[place[whole]], last[n - size, word[whole]]))
+            pieces, before = (np.concatenate([e[k] for e in ending[1:]] or [word[:0]]) for k in (1, 2))
+            stay = np.split(self._all_stay(before, pieces), np.cumsum([len(e[0]) for e in ending[1:]])[:-1])
+            last[n, ending[0][0]] = ending[0][1]  # one character, unless a longer piece stays
+            for (word, piece, _), kept in zip(ending[1:], stay, strict=False):
+                last[n, word[kept]] = piece[kept]
+        ids, counts, end, word = np.zeros((len(words), most), "<i4"), np.zeros(len(words), np.int64), sizes.copy(), np.arange(len(words))
+        while len(word):
+            piece = last[end[word], word]
+            counts[word] += 1
+            ids[word, most - counts[word]] = self.ids_of[piece]
+            end[word] -= self.sizes_of[piece]
+            word = word[end[word] > 0]
+        data, stop = ids.tobytes(), 4 * most * np.arange(1, len(words) + 1)
+        self.update((w, data[a:b]) for w, a, b in zip(words, (stop - 4 * counts).tolist(), stop.tolist(), strict=True))
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
         ids = self[word] = np.fromiter(self.stream(word), "<i4").tobytes()
         return ids
 

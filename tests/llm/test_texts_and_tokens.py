@@ -60,6 +60,19 @@ def test_words_learned_in_order_equal_streamed_ones():
     assert all(own[w] == np.fromiter(own.stream(w), "<i4").tobytes() for w in words)
 
 
+def test_only_lone_characters_and_very_long_words_come_as_streams(monkeypatch):
+    """Made-up words around a character that no piece has."""
+    own = pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    lone = next(c for c in map(chr, range(0x2600, 0x2700)) if c not in own.ids)
+    words = [f"▁th{lone}ing", f"▁un{lone}{lone}", f"{lone}", "▁internationalization", "▁" + "ing" * 40]
+    expected = {w: np.fromiter(own.stream(w), "<i4").tobytes() for w in words}
+    streamed, stream = [], own.stream
+    monkeypatch.setattr(own, "stream", lambda text: streamed.append(text) or stream(text))
+    own.learn(words)
+    assert {w: own[w] for w in words} == expected
+    assert sorted(streamed) == sorted([lone, words[-1]])
+
+
 @pytest.mark.parametrize("score", ["residual", "dot"])
 @pytest.mark.parametrize("limits", [{}, {"max_documents": 3, "max_attention": 60_000}])
 def test_best_fit_keeps_every_limit(score, limits):
