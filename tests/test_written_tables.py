@@ -115,10 +115,15 @@ def test_rollups_answer_only_what_they_cover(spark, odd, tmp_path):
     assert compare.same(answer(late), fresh)
 
 
-def test_few_span_metrics_for_each_task_that_writes_samples(spark, sf001, tmp_path, monkeypatch):
+def test_few_span_metrics_for_each_task_that_writes_samples(spark, tmp_path, monkeypatch):
+    """Made-up spans, each in a minute of its own."""
+    base, out, n = str(tmp_path / "in"), str(tmp_path / "out"), 4000
+    ts = F.lit(epoch_ms("2026-03-01") * 1_000_000) + F.col("id") * 60_000_000_000
+    columns = [ts.alias("ts_ns"), F.lit("shop").alias("service"), F.lit("GET /").alias("name"), F.lit(2).alias("kind"), F.lit(0).alias("status_code"), F.col("id").alias("duration_ns")]
+    spark.range(n).select(*columns).write.parquet(f"{base}/spans.parquet")
     monkeypatch.setattr(traces, "METRICS_PER_TASK", 500, raising=False)
-    n = traces.span_metrics(spark, sf001, str(tmp_path)).count()
-    file = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
-    tasks = [r["count"] for r in stored(spark, str(tmp_path), "metric_points").groupBy(file).count().collect()]
-    assert n > 2000 and sum(tasks) == 21 * n
-    assert max(tasks) < 2 * 21 * 500
+    assert traces.span_metrics(spark, base, out).count() == n
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    samples = [r["count"] for r in stored(spark, out, "metric_points").groupBy(task).count().collect()]
+    assert sum(samples) == 21 * n
+    assert max(samples) < 2 * 21 * 500
