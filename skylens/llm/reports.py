@@ -60,10 +60,11 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with next_id and next_text, the document after it by doc_id; the first follows the last.
+    """(range, doc_id, text) with next_id and next_text, the document after it by doc_id; the first follows the last.
 
     Ranges of ids are ordered each by itself. The first document of each range is
-    also given to the range before, so that no range needs another.
+    also given to the range before, so that no range needs another. The rows lie
+    dealt out by ``range``, so grouping by it and other columns moves none of them.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(ranges)], 100 * ranges)).first()[0]
@@ -75,7 +76,7 @@ def _with_next(docs: DataFrame) -> DataFrame:
         places.append(F.when(F.col("doc_id") == first[0], F.struct(F.lit(len(first)).alias("range"), F.lit(True).alias("copy"))))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(F.array_compact(F.array(*places))).alias("place")).select("doc_id", "text", "place.*")
     order = Window.partitionBy("range").orderBy("copy", "doc_id", "text")
-    found = rows.select("doc_id", "text", "copy", F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"))
+    found = rows.select("range", "doc_id", "text", "copy", F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"))
     return found.where("not copy").drop("copy")
 
 
@@ -98,23 +99,26 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    docs = docs.select("doc_id", F.xxhash64("text").alias("row"), "text", edited.alias("edited"), "next_id", F.xxhash64("next_text").alias("next_row"))
-    both = docs.select("doc_id", "row", F.explode(F.array(F.struct(F.lit(0).alias("side"), "text"), F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))).alias("x")).select("doc_id", "row", "x.*")
-    found = fingerprints.fingerprints(both, ["doc_id", "row", "side"])
+    docs = docs.select("range", "doc_id", F.xxhash64("text").alias("row"), "text", edited.alias("edited"), "next_id", F.xxhash64("next_text").alias("next_row"))
+    both = docs.select("range", "doc_id", "row", F.explode(F.array(F.struct(F.lit(0).alias("side"), "text"), F.struct(F.lit(1).alias("side"), F.col("edited").alias("text")))).alias("x")).select("range", "doc_id", "row", "x.*")
+    codes = fingerprints.fingerprints(both, ["range", "doc_id", "row", "side"])
     pick = lambda side, name: F.max(F.when(F.col("side") == side, F.col("fingerprint"))).alias(name)
-    found = store(found.groupBy("doc_id", "row").agg(pick(0, "fingerprint"), pick(1, "edited_fingerprint")), "fingerprints")
+    codes = codes.groupBy("range", "doc_id", "row").agg(pick(0, "fingerprint"), pick(1, "edited_fingerprint"))
     about = docs.select("doc_id", "row", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "next_id", "next_row")
+    same = lambda a, b: (F.col(f"a.{a}").eqNullSafe(F.col(f"b.{b}")))
+    # All that needs the texts is in this one table, so that they are shuffled once.
+    rows = about.alias("a").join(codes.alias("b"), same("doc_id", "doc_id") & same("row", "row")).select("a.*", "fingerprint", "edited_fingerprint")
+    rows = store(rows, "fingerprints")
+    found = rows.select("doc_id", "row", "fingerprint").dropDuplicates(["doc_id", "row"])
     following = found.select(F.col("doc_id").alias("next_id"), F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
-    near = fingerprints.within(found.where("doc_id % 50 = 0").select(F.col("fingerprint").alias("query")), found, NEAR_BITS)
+    near = fingerprints.within(rows.where("doc_id % 50 = 0").select(F.col("fingerprint").alias("query")), rows, NEAR_BITS)
     sizes = found.groupBy("fingerprint").agg(F.count("*").alias("n"))
     near = near.join(sizes, "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg(F.sum("n").alias("near_documents"))
     # One text may have very many copies, so these are dealt over several keys.
     salts = F.explode(F.array(*map(F.lit, range(COPY_SALTS))))
-    asked = found.where("doc_id % 50 = 0").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SALTS)))
-    asked = asked.join(near.withColumn("salt", salts), ["fingerprint", "salt"]).select(*found.columns, "near_documents")
-    found = asked.unionByName(found.where("doc_id is null or doc_id % 50 <> 0"), allowMissingColumns=True)
-    same = lambda a, b: (F.col(f"a.{a}").eqNullSafe(F.col(f"b.{b}")))
-    rows = about.alias("a").join(found.alias("b"), same("doc_id", "doc_id") & same("row", "row")).select("a.*", "fingerprint", "edited_fingerprint", "near_documents")
+    asked = rows.where("doc_id % 50 = 0").withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SALTS)))
+    asked = asked.join(near.withColumn("salt", salts), ["fingerprint", "salt"]).select(*rows.columns, "near_documents")
+    rows = asked.unionByName(rows.where("doc_id is null or doc_id % 50 <> 0"), allowMissingColumns=True)
     return rows.join(following, ["next_id", "next_row"], "left").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),

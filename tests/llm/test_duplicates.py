@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -129,3 +130,22 @@ def test_copies_with_a_changed_word_are_near(spark, tmp_path):
     spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     near = [r["near_documents"] for r in reports.text_fingerprints(spark, str(tmp_path)).where("doc_id % 50 = 0").collect()]
     assert set(near) <= {1, 2} and near.count(2) >= 17
+
+
+def test_texts_are_shuffled_once_for_fingerprints(spark, tmp_path, monkeypatch):
+    """Made-up texts, one of them empty and one row given twice."""
+    rng, stored = random.Random(13), []
+    docs = [(i, prose(rng, rng.randint(1, 40))[0]) for i in range(60)] + [(60, None)]
+    spark.createDataFrame([*docs, docs[7]], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    keep = reports.store
+    monkeypatch.setattr(reports, "store", lambda df, name: (stored.append(df), keep(df, name))[1])
+    result = reports.text_fingerprints(spark, str(tmp_path))
+    rows = {(r["doc_id"], r["n_chars"], r["edited_sha256"]) for r in result.collect()}
+    texts = [text or "" for _, text in docs]
+    edit = lambda text, after: text[: len(text) - len(text) // 4] + after[: len(text) // 4]
+    wanted = {(i, len(text), hashlib.sha256(edit(text, after).encode()).hexdigest()) for i, (text, after) in enumerate(zip(texts, texts[1:] + texts[:1]))}
+    assert rows == wanted | {(7, len(texts[7]), hashlib.sha256(edit(texts[7], texts[7]).encode()).hexdigest())}
+    for df in stored:
+        df.collect()
+    plans = [df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0] for df in [*stored, result]]
+    assert sum(plan.count("ReadSchema: struct<doc_id:bigint,text:string>") for plan in plans) == 1
