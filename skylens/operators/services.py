@@ -216,12 +216,13 @@ def span_metrics(spans: DataFrame, bounds_ms: Sequence[float] = SPAN_LATENCY_BOU
 
 def span_metrics_as_samples(metrics: DataFrame, bounds_ms: Sequence[float] = SPAN_LATENCY_BOUNDS_MS) -> DataFrame:
     """Span metrics as delta samples: calls, latency sum and one bucket series per bound."""
-    labels = F.create_map(
-        F.lit("service_name"), F.col("service"),
-        F.lit("operation"), F.col("operation"),
-        F.lit("span_kind"), F.col("kind").cast("string"),
-        F.lit("status_code"), F.col("status_code").cast("string"),
-    )
+    labels = {
+        "service_name": F.col("service"),
+        "operation": F.col("operation"),
+        "span_kind": F.col("kind").cast("string"),
+        "status_code": F.col("status_code").cast("string"),
+    }
+    pairs = lambda names: [part for name in names for part in (F.lit(name), labels[name])]
     les = [str(b).rstrip("0").rstrip(".") if "." in str(b) else str(b) for b in bounds_ms] + ["+Inf"]
     sample = lambda metric, value, le=None: F.struct(F.lit(metric).alias("metric"), F.lit(le).cast("string").alias("le"), value.cast("double").alias("value"))
     samples = [
@@ -230,14 +231,18 @@ def span_metrics_as_samples(metrics: DataFrame, bounds_ms: Sequence[float] = SPA
         sample("span_latency_count", F.col("calls")),
         *[sample("span_latency_bucket", F.get("bucket_counts", i), le) for i, le in enumerate(les)],
     ]
-    with_le = F.map_concat("labels", F.create_map(F.lit("le"), F.col("le")))
-    out = metrics.select(F.col("minute_ms").alias("ts_ms"), labels.alias("labels"), F.inline(F.array(*samples))).select(
-        "metric", F.when(F.col("le").isNull(), F.col("labels")).otherwise(with_le).alias("labels"), "ts_ms", "value"
+    has_le = F.col("le").isNotNull()
+    # The same number as xxhash64(metric, array_sort(map_entries(labels))), without sorting labels for each sample:
+    # nested values hash like a flat list, nulls add nothing, and "le" comes first in order.
+    fingerprint = F.xxhash64("metric", F.when(has_le, F.lit("le")), "le", *pairs(sorted(labels)))
+    return metrics.select("minute_ms", "service", "operation", "kind", "status_code", F.inline(F.array(*samples))).select(
+        "metric",
+        F.when(has_le, F.create_map(*pairs(labels), F.lit("le"), F.col("le"))).otherwise(F.create_map(*pairs(labels))).alias("labels"),
+        F.col("minute_ms").alias("ts_ms"),
+        "value",
+        fingerprint.alias("fingerprint"),
+        F.lit("Delta").alias("temporality"),
     )
-    return out.withColumn(
-        "fingerprint",
-        F.xxhash64(F.col("metric"), F.array_sort(F.map_entries("labels"))),
-    ).withColumn("temporality", F.lit("Delta"))
 
 
 def span_latency_approx(spans: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -133,6 +133,22 @@ def test_span_metrics_as_delta_samples(spark, sf001):
     assert per_fp.where(F.col("n") > 1).count() == 0
 
 
+def test_fingerprints_of_span_samples(spark):
+    """They hash the metric and its sorted labels, also where labels are missing, but no labels are sorted row by row."""
+    rows = [(60_000, "shop", "GET /", 2, 0, 3, 1.5, [1, 2, 3]), (60_000, None, None, None, None, 1, None, [0, 1]), (None, "", "é", -1, 2, 0, 0.0, None)]
+    schema = "minute_ms long, service string, operation string, kind int, status_code int, calls long, duration_sum_ms double, bucket_counts array<long>"
+    samples = svc.span_metrics_as_samples(spark.createDataFrame(rows, schema), [0.1, 1])
+    assert "array_sort" not in samples._jdf.queryExecution().optimizedPlan().toString()
+    by_labels = F.xxhash64("metric", F.array_sort(F.map_entries("labels")))
+    assert samples.where(F.col("fingerprint") == by_labels).count() == samples.count() == 6 * len(rows)
+    found = {(r["metric"], r["labels"].get("le")): r for r in samples.where("labels['service_name'] = 'shop'").collect()}
+    labels = {"service_name": "shop", "operation": "GET /", "span_kind": "2", "status_code": "0"}
+    assert {k: r["value"] for k, r in found.items()} == {
+        ("span_calls_total", None): 3.0, ("span_latency_sum", None): 1.5, ("span_latency_count", None): 3.0,
+        ("span_latency_bucket", "0.1"): 1.0, ("span_latency_bucket", "1"): 2.0, ("span_latency_bucket", "+Inf"): 3.0}
+    assert all(r["labels"] == labels | ({"le": le} if le else {}) for (_, le), r in found.items())
+
+
 def test_series_from_ingested_samples(spark, sf001):
     from skylens.sources import otlp
 
